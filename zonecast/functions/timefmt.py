@@ -40,3 +40,21 @@ def parse_instant(value: str | datetime) -> datetime:
 def instant_text(value: datetime) -> str:
     """Canonical 'yyyy-MM-dd HH:mm:ss' text of a parameter time."""
     return value.strftime("%Y-%m-%d %H:%M:%S")
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def epoch_micros(name: str) -> Column:
+    """Microseconds of a wall-clock column since 1970-01-01 00:00, time-zone free."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{name}`)")
+
+
+def from_epoch_micros(name: str) -> Column:
+    """Wall-clock TIMESTAMP_NTZ from microseconds since 1970-01-01 00:00."""
+    return F.expr(f"timestampadd(MICROSECOND, `{name}`, {_EPOCH})")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """(end - start) in seconds as a double, fractions kept."""
+    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / F.lit(1_000_000.0)

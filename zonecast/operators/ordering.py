@@ -61,3 +61,26 @@ def successive_pairs(df: DataFrame, group: Sequence[str], order: str, value: str
     for g in group:
         same = same & F.col(f"_zc_l_{g}").eqNullSafe(F.col(g))
     return joined.where(same).select(*group, prev_name, next_name)
+
+
+def with_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, name: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Add the inclusive running sum of ``value`` over the global ``order``.
+
+    Rows are range-partitioned on the sort key, so every task holds a balanced
+    slice even when one group dominates. Each slice is summed locally and
+    shifted by the totals of the slices before it (one row per slice, so the
+    broadcast is bounded by the partition count).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = _cols(order)
+    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn(_PID, F.spark_partition_id()))
+    local = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.withColumn(_LOCAL, F.sum(value).over(local))
+    totals = tagged.groupBy(_PID).agg(F.sum(value).alias("_zc_t"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, F.coalesce(F.sum("_zc_t").over(before), F.lit(0)).alias(_OFF))
+    out = summed.join(F.broadcast(offsets), _PID)
+    return out.withColumn(name, F.col(_OFF) + F.col(_LOCAL)).drop(_PID, _LOCAL, _OFF)
