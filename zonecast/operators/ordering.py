@@ -6,6 +6,12 @@ the key to balance partitions, so a hot key is split across tasks), numbers rows
 inside each partition in sort order, and adds each partition's offset. The
 offsets table has one row per partition, so broadcasting it is bounded by the
 partition count, not by the data.
+
+The partition id and local index are stored by a reliable checkpoint before the
+offsets are computed. Range bounds come from sampling seeded per shuffle, so two
+evaluations of the same range repartition may cut the data differently; reading
+both the counts and the rows from one checkpoint keeps them consistent, also
+when a lost executor forces recomputation.
 """
 
 from __future__ import annotations
@@ -22,6 +28,14 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's checkpoint folder."""
+    from zonecast.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Add a 1-based, gap-free position in ``order`` (ties in arbitrary order)."""
@@ -33,7 +47,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()))
     # monotonically_increasing_id = (partition id << 33) + row index in the partition
-    tagged = tagged.withColumn(_LOCAL, F.col(_LOCAL) - F.shiftleft(F.col(_PID).cast("long"), 33))
+    tagged = _stored(tagged.withColumn(_LOCAL, F.col(_LOCAL) - F.shiftleft(F.col(_PID).cast("long"), 33)))
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_zc_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("_zc_n").over(before), F.lit(0)).alias(_OFF))
@@ -75,8 +89,8 @@ def with_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, n
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order)
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn(_PID, F.spark_partition_id()))
+    tagged = _stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                     .withColumn(_PID, F.spark_partition_id()))
     local = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = tagged.withColumn(_LOCAL, F.sum(value).over(local))
     totals = tagged.groupBy(_PID).agg(F.sum(value).alias("_zc_t"))

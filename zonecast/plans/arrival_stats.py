@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.text import canonical_name, line_label, strip_space
+from zonecast.functions.text import LINE_LABELS, canonical_name, line_label, strip_space
 from zonecast.functions.timefmt import epoch_micros, seconds_between
 from zonecast.operators.dedup import exact_distinct
 from zonecast.operators.ordering import successive_pairs, with_running_sum
@@ -245,3 +245,167 @@ def train_sessions(log: DataFrame, gap_minutes: int = 20) -> DataFrame:
         F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
         F.count(F.lit(1)).alias("sightings"), F.count_distinct("station").alias("stations"),
     ).drop("_session")
+
+
+# DuckDB expression of the canonical station name (NFC, surrounding space removed).
+STATION_SQL = r"regexp_replace(nfc_normalize(statn_nm), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')"
+_DISTINCT_SQL = f"(select distinct *, {STATION_SQL} as station, cast(event_at as date) as day from subway_arrival)"
+
+# DuckDB statement of the status-code shares per station.
+ARRIVAL_CODE_BREAKDOWN_SQL = f"""
+select station, arvl_cd, count(*) as rows,
+       count(*) / sum(count(*)) over (partition by station) as share
+from {_DISTINCT_SQL} d group by 1, 2
+"""
+
+# DuckDB statement of the five busiest stations per day.
+BUSIEST_STATIONS_DAILY_SQL = f"""
+select day, rank, station, trains from (
+  select day, station, count(*) as trains,
+         cast(row_number() over (partition by day order by count(*) desc, station) as integer) as rank
+  from {_DISTINCT_SQL} d group by 1, 2) where rank <= 5
+"""
+
+# DuckDB statement of the gaps between consecutive run starts.
+COLLECTION_GAPS_SQL = """
+with s as (select distinct min(event_at) as st from subway_arrival group by dag_run_id),
+p as (select st as gap_start, lead(st) over (order by st) as gap_end from s)
+select gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 as gap_minutes
+from p where gap_end is not null and (epoch_us(gap_end) - epoch_us(gap_start)) / 60e6 > 10
+"""
+
+# DuckDB statement of the destination shares.
+DESTINATION_SHARE_SQL = f"""
+select station, subway_id, updn_line, dest, count(*) as rows,
+       count(*) / sum(count(*)) over (partition by station, subway_id, updn_line) as share
+from (select *, regexp_replace(terminal_statn_nm, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') as dest
+      from {_DISTINCT_SQL} d) x
+group by 1, 2, 3, 4
+"""
+
+# DuckDB statement of the exact distinct trains per station and day.
+DISTINCT_TRAINS_PER_STATION_DAY_SQL = f"""
+select {STATION_SQL} as station, cast(event_at as date) as day,
+       count(distinct (coalesce(subway_id, chr(1)), btrain_no)) as trains
+from subway_arrival where btrain_no is not null group by 1, 2
+"""
+
+# DuckDB statement of the repeated polls.
+DUPLICATE_POLL_REPORT_SQL = """
+select dag_run_id, statn_nm, sum(n) as rows, count(*) as distinct_rows, sum(n) - count(*) as repeated
+from (select *, count(*) as n from subway_arrival group by all) g
+group by 1, 2 having sum(n) > count(*)
+"""
+
+# DuckDB statement of the arrival-time error, by brute force over all later arrivals.
+ETA_ERROR_BY_STATION_SQL = f"""
+with d as {_DISTINCT_SQL},
+p as (select * from d where btrain_no is not null and barvl_dt_sec > 0),
+a as (select distinct station, subway_id, btrain_no, event_at as actual from d
+      where arvl_cd = 1 and btrain_no is not null),
+m as (select p.station, p.subway_id, p.event_at, p.barvl_dt_sec,
+             (select min(a.actual) from a where a.station = p.station and a.subway_id = p.subway_id
+                and a.btrain_no = p.btrain_no and a.actual > p.event_at
+                and a.actual <= p.event_at + interval 1 hour) as actual
+      from p)
+select station, subway_id, count(*) as n,
+       avg((epoch_us(actual) - epoch_us(event_at)) / 1e6 - barvl_dt_sec) as mean_error_s,
+       avg(abs((epoch_us(actual) - epoch_us(event_at)) / 1e6 - barvl_dt_sec)) as mean_abs_error_s
+from m where actual is not null group by 1, 2
+"""
+
+# DuckDB statement of the seconds-until-arrival summary.
+ETA_STATS_BY_STATION_LINE_SQL = f"""
+select station, subway_id, updn_line, count(*) as trains, count(barvl_dt_sec) as eta_n,
+       avg(barvl_dt_sec) as eta_mean, min(barvl_dt_sec) as eta_min, max(barvl_dt_sec) as eta_max,
+       case when count(barvl_dt_sec) > 0
+            then count(case when barvl_dt_sec = 0 then 1 end) / count(barvl_dt_sec) end as zero_share
+from {_DISTINCT_SQL} d group by 1, 2, 3
+"""
+
+# DuckDB statement of the headways between successive arrivals.
+HEADWAY_BY_STATION_LINE_SQL = f"""
+with a as (select distinct {STATION_SQL} as station, subway_id, updn_line, event_at
+           from subway_arrival where arvl_cd = 1),
+g as (select station, subway_id, updn_line,
+             (epoch_us(event_at) - epoch_us(lag(event_at) over (partition by station, subway_id, updn_line
+                                                                 order by event_at))) / 1e6 as gap
+      from a)
+select station, subway_id, updn_line, count(*) as gaps, avg(gap) as mean_gap_s,
+       min(gap) as min_gap_s, max(gap) as max_gap_s
+from g where gap is not null and gap <= 3600 group by 1, 2, 3
+"""
+
+# DuckDB statement of the load lag per poll day.
+INGEST_LAG_REPORT_SQL = """
+select cast(event_at as date) as day, count(*) as rows,
+       count(case when epoch_us(ingested_at) - epoch_us(event_at) > 3600e6 then 1 end) as late_rows,
+       cast(floor(max(epoch_us(ingested_at) - epoch_us(event_at)) / 60e6) as bigint) as max_lag_minutes
+from subway_arrival group by 1
+"""
+
+# DuckDB statement of the last-train sightings.
+LAST_TRAIN_SIGHTINGS_SQL = f"""
+select station, subway_id, updn_line, day, min(event_at) as first_seen, max(event_at) as last_seen,
+       count(*) as sightings
+from {_DISTINCT_SQL} d where is_last_train group by 1, 2, 3, 4
+"""
+
+# DuckDB statement of the line label coverage; the labels are the display map.
+LINE_LABEL_COVERAGE_SQL = f"""
+select subway_id, coalesce(case subway_id {' '.join(f"when '{k}' then '{v}'" for k, v in LINE_LABELS.items())} end, '')
+         as label,
+       count(*) as rows, count(distinct station) as stations
+from {_DISTINCT_SQL} d group by 1
+"""
+
+# DuckDB statement of the per-run health figures.
+RUN_HEALTH_SQL = f"""
+select dag_run_id, count(*) as rows,
+       (select count(*) from (select distinct * from subway_arrival x where x.dag_run_id = a.dag_run_id)) as distinct_rows,
+       count(distinct {STATION_SQL}) as stations, min(event_at) as first_event, max(event_at) as last_event,
+       (epoch_us(max(event_at)) - epoch_us(min(event_at))) / 1e6 as spread_s,
+       max(epoch_us(ingested_at) - epoch_us(event_at)) / 1e6 as max_lag_s
+from subway_arrival a group by 1
+"""
+
+# DuckDB statement of the stale feed rows.
+STALE_FEED_ROWS_SQL = f"""
+select station, day, count(*) as rows,
+       count(case when epoch_us(event_at) - epoch_us(recptn_dt) > 300e6 then 1 end) as stale,
+       count(case when recptn_dt is null then 1 end) as no_feed_time
+from {_DISTINCT_SQL} d group by 1, 2
+"""
+
+# DuckDB statement of the hour-of-day wait profile per station.
+STATION_HOUR_WAIT_PROFILE_SQL = f"""
+select station, cast(hour(event_at) as integer) as hour, avg(barvl_dt_sec) as mean_eta, count(*) as n,
+       count(distinct day) as days
+from {_DISTINCT_SQL} d where barvl_dt_sec is not null group by 1, 2
+"""
+
+# DuckDB statement of the canonical station names.
+STATION_NAME_CANONICAL_SQL = f"""
+select statn_nm as raw_name, {STATION_SQL} as station, count(*) as rows from subway_arrival group by 1, 2
+"""
+
+# DuckDB statement of the daily polls and trains per station.
+STATION_POLL_COUNTS_SQL = f"""
+select station, day, count(distinct dag_run_id) as polls, count(*) as trains from {_DISTINCT_SQL} d group by 1, 2
+"""
+
+# DuckDB statement of the train sessions, with ordinary windows.
+TRAIN_SESSIONS_SQL = f"""
+with d as (select * from {_DISTINCT_SQL} x where btrain_no is not null),
+t as (select distinct btrain_no, subway_id, updn_line, event_at from d),
+f as (select *, case when lag(event_at) over w is null
+                      or epoch_us(event_at) - epoch_us(lag(event_at) over w) > 1200e6 then 1 else 0 end as st
+      from t window w as (partition by btrain_no, subway_id, updn_line order by event_at)),
+s as (select *, sum(st) over (partition by btrain_no, subway_id, updn_line order by event_at
+                              rows between unbounded preceding and current row) as sid from f)
+select s.btrain_no, s.subway_id, s.updn_line, min(d.event_at) as session_start, max(d.event_at) as session_end,
+       count(*) as sightings, count(distinct d.station) as stations
+from d join s on d.btrain_no = s.btrain_no and d.subway_id is not distinct from s.subway_id
+     and d.updn_line is not distinct from s.updn_line and d.event_at = s.event_at
+group by s.btrain_no, s.subway_id, s.updn_line, s.sid
+"""

@@ -145,3 +145,89 @@ def restated_hours_report(facts: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
         (F.count_distinct(values) > 1).alias("changed"))
     return g.where(F.col("rows") > 1)
+
+
+# DuckDB statement of the current state: latest load per zone-hour, null-code rows once each.
+HOURLY_FACTS_UPSERT_SQL = """
+select * exclude (rk) from (
+  select *, row_number() over (partition by admin_dong_code, hour_at order by loaded_at desc,
+           bus_congestion_avg desc nulls last, subway_wait_avg_s desc nulls last,
+           parking_occupancy_avg desc nulls last, bus_obs_cnt desc nulls last,
+           subway_obs_cnt desc nulls last, parking_obs_cnt desc nulls last) as rk
+  from transit_dong_hourly where admin_dong_code is not null) where rk = 1
+union all
+select distinct * from transit_dong_hourly where admin_dong_code is null
+"""
+
+# DuckDB statement of the facts as of the default load time.
+HOURLY_FACTS_ASOF_LOAD_SQL = """
+select * exclude (rk) from (
+  select *, row_number() over (partition by admin_dong_code, hour_at order by loaded_at desc,
+           bus_congestion_avg desc nulls last, subway_wait_avg_s desc nulls last,
+           parking_occupancy_avg desc nulls last, bus_obs_cnt desc nulls last,
+           subway_obs_cnt desc nulls last, parking_obs_cnt desc nulls last) as rk
+  from transit_dong_hourly where admin_dong_code is not null
+   and loaded_at <= timestamp '2026-07-10 00:00:00') where rk = 1
+union all
+select distinct * from transit_dong_hourly where admin_dong_code is null
+   and loaded_at <= timestamp '2026-07-10 00:00:00'
+"""
+
+# DuckDB statement of the quarantined rows with their first failed check.
+HOURLY_FACTS_INGEST_SQL = """
+select * from (
+  select *, case
+    when hour_at is null then 'null_hour'
+    when date_trunc('hour', hour_at) <> hour_at then 'not_on_hour'
+    when bus_congestion_avg < 3 or bus_congestion_avg > 5 then 'bus_range'
+    when bus_congestion_avg < 0 or subway_wait_avg_s < 0 or parking_occupancy_avg < 0 then 'negative'
+    when (bus_congestion_avg is null) <> (bus_obs_cnt is null)
+      or (subway_wait_avg_s is null) <> (subway_obs_cnt is null)
+      or (parking_occupancy_avg is null) <> (parking_obs_cnt is null)
+      or bus_obs_cnt < 1 or subway_obs_cnt < 1 or parking_obs_cnt < 1 then 'count_mismatch'
+  end as reason from transit_dong_hourly) where reason is not null
+"""
+
+# DuckDB statement of the hourly gaps per zone.
+HOURLY_GAP_REPORT_SQL = """
+with p as (select cast(floor((epoch_us(max(hour_at)) - epoch_us(min(hour_at))) / 3600e6) as bigint) + 1 as expected
+           from transit_dong_hourly)
+select admin_dong_code, min(hour_at) as first_hour, max(hour_at) as last_hour,
+       count(distinct hour_at) as present, any_value(p.expected) as expected,
+       any_value(p.expected) - count(distinct hour_at) as missing
+from transit_dong_hourly, p where admin_dong_code is not null group by 1
+"""
+
+# DuckDB statement of the metric quality profile.
+HOURLY_METRIC_QUALITY_SQL = """
+select 'bus' as metric, count(*) as rows, count(*) - count(bus_congestion_avg) as nulls,
+       count(case when bus_congestion_avg < 3 then 1 end) as below,
+       count(case when bus_congestion_avg > 5 then 1 end) as above,
+       min(bus_congestion_avg) as min_value, max(bus_congestion_avg) as max_value from transit_dong_hourly
+union all
+select 'subway', count(*), count(*) - count(subway_wait_avg_s), count(case when subway_wait_avg_s < 0 then 1 end), 0,
+       min(subway_wait_avg_s), max(subway_wait_avg_s) from transit_dong_hourly
+union all
+select 'parking', count(*), count(*) - count(parking_occupancy_avg),
+       count(case when parking_occupancy_avg < 0 then 1 end), count(case when parking_occupancy_avg > 1 then 1 end),
+       min(parking_occupancy_avg), max(parking_occupancy_avg) from transit_dong_hourly
+"""
+
+# DuckDB statement of the late loads per data day.
+LATE_LOAD_REPORT_SQL = """
+select cast(hour_at as date) as day, count(*) as rows,
+       count(case when epoch_us(loaded_at) - epoch_us(hour_at) > 6 * 3600e6 then 1 end) as late_rows,
+       cast(floor(max(epoch_us(loaded_at) - epoch_us(hour_at)) / 60e6) as bigint) as max_lag_minutes
+from transit_dong_hourly group by 1
+"""
+
+# DuckDB statement of the restated zone-hours.
+RESTATED_HOURS_REPORT_SQL = """
+select admin_dong_code, hour_at, count(*) as rows,
+       count(distinct (admin_dong_code, hour_at, bus_congestion_avg, subway_wait_avg_s, parking_occupancy_avg,
+                       bus_obs_cnt, subway_obs_cnt, parking_obs_cnt, loaded_at)) as distinct_rows,
+       count(distinct loaded_at) as loads, min(loaded_at) as first_loaded, max(loaded_at) as last_loaded,
+       count(distinct (bus_congestion_avg, subway_wait_avg_s, parking_occupancy_avg,
+                       bus_obs_cnt, subway_obs_cnt, parking_obs_cnt)) > 1 as changed
+from transit_dong_hourly where admin_dong_code is not null group by 1, 2 having count(*) > 1
+"""

@@ -172,3 +172,132 @@ def boundary_name_mismatch(dim: DataFrame, boundaries: DataFrame) -> DataFrame:
     j = b.join(names, "code")
     return j.where(~F.col("dong").eqNullSafe(F.col("name")) | ~F.col("sigungu").eqNullSafe(F.col("gu"))) \
         .select("code", "dong", "sigungu", "name", "gu")
+
+
+def _means_sql(keys: str, extra: str = "", where: str = "") -> str:
+    cols = ", ".join(f"avg({v}) as {n}" for n, v, _ in METRICS)
+    cnts = ", ".join(f"count({v}) as {n}_days" for n, v, _ in METRICS)
+    return (f"select {keys}, {cols}, {cnts} from (select *, admin_dong_code as code, "
+            f"cast(hour(hour_at) as integer) as hour{extra} from transit_dong_hourly "
+            f"where admin_dong_code is not null {where}) z group by all")
+
+
+# DuckDB statement of the weekday/weekend split profile.
+WEEKDAY_WEEKEND_PROFILE_SQL = _means_sql(
+    "code, day_type, hour", ", case when dayofweek(hour_at) in (0, 6) then 'weekend' else 'weekday' end as day_type")
+
+# DuckDB statement of the daily zone means.
+ZONE_DAILY_METRICS_SQL = (_means_sql("code, day", ", cast(hour_at as date) as day")
+                          .replace("_days", "_n"))
+
+# DuckDB statement of the mean readings per zone-hour.
+ZONE_HOUR_OBS_MEAN_SQL = """
+select admin_dong_code as code, cast(hour(hour_at) as integer) as hour, avg(bus_obs_cnt) as bus_obs_mean,
+       avg(subway_obs_cnt) as subway_obs_mean, avg(parking_obs_cnt) as parking_obs_mean
+from transit_dong_hourly where admin_dong_code is not null group by 1, 2
+"""
+
+# DuckDB statement of the reading-weighted and plain means per zone-hour.
+ZONE_HOUR_WEIGHTED_MEANS_SQL = "select admin_dong_code as code, cast(hour(hour_at) as integer) as hour, " + ", ".join(
+    f"sum(case when {v} is not null and {c} > 0 then {v} * {c} end) / "
+    f"sum(case when {v} is not null and {c} > 0 then {c} end) as {n}_weighted, avg({v}) as {n}_plain"
+    for n, v, c in METRICS) + " from transit_dong_hourly where admin_dong_code is not null group by 1, 2"
+
+# DuckDB statement of the peak and low hour per zone and metric.
+ZONE_PEAK_HOUR_SQL = """
+with m as (
+  select admin_dong_code as code, cast(hour(hour_at) as integer) as hour,
+         avg(bus_congestion_avg) as bus, avg(subway_wait_avg_s) as subway, avg(parking_occupancy_avg) as parking
+  from transit_dong_hourly where admin_dong_code is not null group by 1, 2),
+s as (unpivot m on bus, subway, parking into name metric value value)
+select code, metric,
+       arg_max(hour, (value, -hour)) as peak_hour, max(value) as peak_value,
+       arg_min(hour, (value, hour)) as low_hour, min(value) as low_value, count(*) as hours
+from s where value is not null group by 1, 2
+"""
+
+# DuckDB statement of the two-period comparison.
+PROFILE_PERIOD_CHANGE_SQL = """
+with z as (
+  select admin_dong_code as code, cast(hour(hour_at) as integer) as hour,
+         case when hour_at >= timestamp '2026-06-15' and hour_at < timestamp '2026-06-30' then 1
+              when hour_at >= timestamp '2026-06-30' and hour_at < timestamp '2026-07-15' then 2 end as p,
+         bus_congestion_avg as bus, subway_wait_avg_s as subway, parking_occupancy_avg as parking
+  from transit_dong_hourly where admin_dong_code is not null),
+s as (unpivot (select * from z where p is not null) on bus, subway, parking into name metric value value)
+select code, hour, metric, avg(case when p = 1 then value end) as mean_1, avg(case when p = 2 then value end) as mean_2,
+       count(case when p = 1 then value end) as n_1, count(case when p = 2 then value end) as n_2,
+       avg(case when p = 2 then value end) - avg(case when p = 1 then value end) as delta
+from s group by 1, 2, 3 having count(value) > 0
+"""
+
+# DuckDB statement of the parking anomalies.
+PARKING_ANOMALIES_SQL = """
+with z as (select *, cast(hour(hour_at) as integer) as hour from transit_dong_hourly
+           where admin_dong_code is not null and parking_occupancy_avg is not null),
+g as (select admin_dong_code, hour, avg(parking_occupancy_avg) as group_mean,
+             stddev_pop(parking_occupancy_avg) as group_std, count(*) as n from z group by 1, 2)
+select z.admin_dong_code, z.hour_at, z.loaded_at, z.parking_occupancy_avg, g.group_mean, g.group_std,
+       (z.parking_occupancy_avg - g.group_mean) / g.group_std as z
+from z join g using (admin_dong_code, hour)
+where g.n >= 5 and g.group_std > 0 and abs(z.parking_occupancy_avg - g.group_mean) > 3 * g.group_std
+"""
+
+# DuckDB statement of the district profile.
+DISTRICT_HOUR_PROFILE_SQL = """
+with m as (
+  select admin_dong_code as code, cast(hour(hour_at) as integer) as hour,
+         avg(bus_congestion_avg) as bus, avg(subway_wait_avg_s) as subway, avg(parking_occupancy_avg) as parking
+  from transit_dong_hourly where admin_dong_code is not null group by 1, 2),
+d as (select admin_dong_code as code, arg_max(gu, (admin_dong is not null, admin_dong, gu is not null, gu)) as gu
+      from admin_dong group by 1)
+select coalesce(d.gu, '') as gu, hour, avg(bus) as bus, avg(subway) as subway, avg(parking) as parking,
+       count(bus) as bus_zones, count(subway) as subway_zones, count(parking) as parking_zones
+from m left join d using (code) group by 1, 2
+"""
+
+# DuckDB statement of the zone name conflicts.
+ZONE_NAME_CONFLICTS_SQL = """
+select admin_dong_code as code, count(distinct (admin_dong, gu)) as variants,
+       arg_max(admin_dong, (admin_dong is not null, admin_dong, gu is not null, gu)) as chosen_name,
+       arg_max(gu, (admin_dong is not null, admin_dong, gu is not null, gu)) as chosen_gu
+from admin_dong group by 1 having count(distinct (admin_dong, gu)) > 1
+"""
+
+# DuckDB statement of the zone coverage report.
+ZONE_COVERAGE_REPORT_SQL = """
+with u as (
+  select admin_dong_code as code, 1 as f, 0 as d, 0 as s, 0 as n from transit_dong_hourly
+  union all select admin_dong_code, 0, 1, 0, 0 from admin_dong
+  union all select admin_dong_code, 0, 0, case when boundary_wkt is not null then 1 else 0 end,
+                   case when boundary_wkt is null then 1 else 0 end from admin_dong_boundary)
+select code, sum(f) as fact_rows, sum(d) as dim_rows, sum(s) as shapes, sum(n) as null_shapes
+from u where code is not null group by 1
+"""
+
+# DuckDB statement of the choropleth layer at 08:00.
+CHOROPLETH_HOUR_LAYER_SQL = """
+with s as (select distinct admin_dong_code as code from admin_dong_boundary
+           where admin_dong_code is not null and boundary_wkt is not null),
+m as (select admin_dong_code as code,
+             cast(printf('%.3f', avg(bus_congestion_avg)) as double) as bus,
+             cast(printf('%.3f', avg(subway_wait_avg_s)) as double) as subway,
+             cast(printf('%.3f', avg(parking_occupancy_avg)) as double) as parking,
+             count(bus_congestion_avg) as bus_days, count(subway_wait_avg_s) as subway_days,
+             count(parking_occupancy_avg) as parking_days
+      from transit_dong_hourly where admin_dong_code is not null and hour(hour_at) = 8 group by 1)
+select s.code, bus, subway, parking, coalesce(bus_days, 0) as bus_days, coalesce(subway_days, 0) as subway_days,
+       coalesce(parking_days, 0) as parking_days
+from s left join m using (code)
+"""
+
+# DuckDB statement of the boundary name mismatches.
+BOUNDARY_NAME_MISMATCH_SQL = """
+with d as (select admin_dong_code as code,
+                  arg_max(admin_dong, (admin_dong is not null, admin_dong, gu is not null, gu)) as name,
+                  arg_max(gu, (admin_dong is not null, admin_dong, gu is not null, gu)) as gu
+           from admin_dong group by 1)
+select b.admin_dong_code as code, b.dong, b.sigungu, d.name, d.gu
+from admin_dong_boundary b join d on b.admin_dong_code = d.code
+where b.dong is distinct from d.name or b.sigungu is distinct from d.gu
+"""
