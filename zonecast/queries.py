@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.plans import arrival_ingest as AI
 from zonecast.plans import arrival_stats as AS
 from zonecast.plans import arrivals as A
 from zonecast.plans import boundary as B
@@ -21,6 +22,10 @@ from zonecast.plans import zones as Z
 from zonecast.plans.metrics import zone_hour_means as _zone_hour_means
 from zonecast.session import scratch_folder
 from zonecast.sources import read_arrival_log, read_boundaries, read_hourly_facts, read_zone_dimension
+from zonecast.sources.tables import ARRIVAL_LOG, HOURLY_FACTS, TABLE_NAMES
+from zonecast.streaming import arrival_streams as AST
+from zonecast.streaming import hourly_streams as HST
+from zonecast.streaming.io import run_to_completion, stream_table
 
 
 # Profile product
@@ -259,3 +264,57 @@ def choropleth_hour_layer(spark: SparkSession, location: str) -> DataFrame:
 
 def boundary_name_mismatch(spark: SparkSession, location: str) -> DataFrame:
     return Z.boundary_name_mismatch(read_zone_dimension(spark, location), read_boundaries(spark, location))
+
+
+# Streaming jobs: each runs its stream over the table until all available files
+# are processed (a restart resumes from the checkpoint) and returns the result.
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = scratch_folder(spark, purpose)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def arrival_log_stream_dedup(spark: SparkSession, location: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "log-dedup-stream")
+    source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
+    run_to_completion(AST.dedup_log_stream(source, table, ckpt))
+    return AST.read_log_table(spark, table)
+
+
+def late_rows_quarantine_stream(spark: SparkSession, location: str) -> DataFrame:
+    root = scratch_folder(spark, "late-rows-stream")
+    source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
+    for q in AST.quarantine_late_stream(source, f"{root}/main", f"{root}/quarantine", f"{root}/checkpoint"):
+        run_to_completion(q)
+    return spark.read.schema(ARRIVAL_LOG).parquet(f"{root}/quarantine")
+
+
+def station_window_counts_stream(spark: SparkSession, location: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "window-counts-stream")
+    source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
+    run_to_completion(AST.window_counts_stream(source, table, ckpt))
+    return AST.read_window_counts(spark, table)
+
+
+def station_latest_poll_stream(spark: SparkSession, location: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "latest-poll-stream")
+    source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
+    run_to_completion(AST.latest_poll_stream(source, table, ckpt))
+    return AST.read_latest_board(spark, table)
+
+
+def profile_stream(spark: SparkSession, location: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "profile-stream")
+    source = stream_table(spark, location, TABLE_NAMES["hourly_facts"], HOURLY_FACTS)
+    run_to_completion(HST.profile_stream(source, table, ckpt))
+    return HST.read_profile(spark, table)
+
+
+def hourly_upsert_stream(spark: SparkSession, location: str) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, "upsert-stream")
+    source = stream_table(spark, location, TABLE_NAMES["hourly_facts"], HOURLY_FACTS)
+    run_to_completion(HST.upsert_stream(source, table, ckpt))
+    return HST.read_current_state(spark, table)
+
+
+def arrival_log_ingest(spark: SparkSession, location: str) -> DataFrame:
+    return AI.valid_arrival_rows(read_arrival_log(spark, location))
