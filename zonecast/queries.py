@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.plans import arrival_ingest as AI
+from zonecast.plans import board_changes as BC
+from zonecast.plans import clusters as CL
+from zonecast.plans import forecast as FC
+from zonecast.plans import network as NW
 from zonecast.plans import arrival_stats as AS
 from zonecast.plans import arrivals as A
 from zonecast.plans import boundary as B
@@ -318,3 +322,19 @@ def hourly_upsert_stream(spark: SparkSession, location: str) -> DataFrame:
 
 def arrival_log_ingest(spark: SparkSession, location: str) -> DataFrame:
     return AI.valid_arrival_rows(read_arrival_log(spark, location))
+
+
+def station_link_components(spark: SparkSession, location: str) -> DataFrame:
+    return NW.station_link_components(read_arrival_log(spark, location))
+
+
+def bus_congestion_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return FC.bus_congestion_forecast(read_hourly_facts(spark, location))
+
+
+def zone_profile_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return CL.zone_profile_clusters(read_hourly_facts(spark, location))
+
+
+def board_change_feed(spark: SparkSession, location: str) -> DataFrame:
+    return BC.board_change_feed(read_arrival_log(spark, location))
