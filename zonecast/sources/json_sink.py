@@ -47,13 +47,14 @@ class Written:
 def write_lines(product: DataFrame, path: str) -> Written:
     """Overwrite ``path`` with the product's lines in order and measure them."""
     obs = Observation()
-    measured = product.observe(
+    # Observed above the sort: the range shuffle's sampling pass runs the plan
+    # below it once more, which would count the lines twice.
+    measured = product.orderBy("kind", "sort_key").observe(
         obs,
         F.count(F.when(F.col("kind") == ENTITY, 1)).alias("items"),
         F.coalesce(F.sum("detail"), F.lit(0)).alias("detail"),
         F.coalesce(F.sum(F.octet_length("value") + 1), F.lit(0)).alias("bytes"),
     )
-    (measured.orderBy("kind", "sort_key").select("value")
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+    measured.select("value").write.mode("overwrite").option("lineSep", "\n").text(path)
     m = obs.get
     return Written(int(m["items"]), int(m["detail"]), int(m["bytes"]))
