@@ -18,13 +18,25 @@ from zonecast.operators.dedup import exact_distinct
 from zonecast.operators.ordering import successive_pairs, with_running_sum
 
 
-def with_station(log: DataFrame) -> DataFrame:
-    return log.withColumn("station", canonical_name("statn_nm"))
+def canonical_stations(log: DataFrame, raw: str = "statn_nm", out: str = "station") -> DataFrame:
+    """Raw name -> canonical name, computed once per distinct raw name.
+
+    Normalising through ICU costs a reflective call per value; the distinct
+    names are few (one per station spelling), so they are normalised once and
+    joined back. Adaptive execution broadcasts the name table after measuring it.
+    """
+    return log.select(raw).distinct().where(F.col(raw).isNotNull()).select(raw, canonical_name(raw).alias(out))
+
+
+def with_station(df: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
+    """Add ``station``; names are taken from ``names_from`` (a cheap scan) when given."""
+    names = canonical_stations(names_from if names_from is not None else df)
+    return df.join(names, "statn_nm", "left").select(*df.columns, "station")
 
 
 def distinct_rows(log: DataFrame) -> DataFrame:
     """Each distinct log row once, with its canonical ``station`` and ``day``."""
-    return with_station(exact_distinct(log)).withColumn("day", F.to_date("event_at"))
+    return with_station(exact_distinct(log), log).withColumn("day", F.to_date("event_at"))
 
 
 def station_name_canonical(log: DataFrame) -> DataFrame:
@@ -185,7 +197,7 @@ def line_label_coverage(log: DataFrame) -> DataFrame:
 def run_health(log: DataFrame) -> DataFrame:
     """Per run: size, replayed rows, stations, poll time spread and worst load delay."""
     per_row = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_row = with_station(per_row).withColumn("_lag", seconds_between("event_at", "ingested_at"))
+    per_row = with_station(per_row, log).withColumn("_lag", seconds_between("event_at", "ingested_at"))
     g = per_row.groupBy("dag_run_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("station").alias("stations"),

@@ -14,7 +14,8 @@ SERVICE_PATTERN = r"^(.+)행 - (.+)방면$"
 
 def station_links(log: DataFrame) -> DataFrame:
     """Distinct undirected (station, next station) links and all vertices."""
-    rows = log.select(canonical_name("statn_nm").alias("station"),
+    pairs = log.select("statn_nm", "train_line_nm").distinct()
+    rows = pairs.select(canonical_name("statn_nm").alias("station"),
                       F.regexp_extract("train_line_nm", SERVICE_PATTERN, 2).alias("_b"),
                       F.col("train_line_nm").rlike(SERVICE_PATTERN).alias("_ok"))
     rows = rows.withColumn("next", F.when(F.coalesce("_ok", F.lit(False)), canonical_name("_b")))
