@@ -1,13 +1,14 @@
 """Operators against brute-force Python versions, on skewed and odd inputs."""
 
 import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from zonecast.operators.components import connected_components
 from zonecast.operators.dedup import latest_per_key
 from zonecast.operators.dense import dense_slots
-from zonecast.operators.ordering import successive_pairs, with_global_position, with_running_sum
+from zonecast.operators.ordering import successive_pairs, with_global_position, with_running_sum, with_sessions
 
 
 def skewed(spark, n=3000, seed=1):
@@ -90,3 +91,19 @@ def test_connected_components_match_a_graph_search(spark):
         for m in members:
             expected[m] = min(members)
     assert comp == expected
+
+
+def test_sessions_match_a_sorted_scan(spark):
+    rnd = random.Random(9)
+    rows = sorted({("hot" if i % 3 == 0 else (None if i % 13 == 0 else f"g{i % 17}"), rnd.randint(0, 4000))
+                   for i in range(2500)}, key=lambda r: ((r[0] is not None, r[0] or ""), r[1]))
+    df = spark.createDataFrame([(g, datetime(2026, 7, 1) + timedelta(minutes=m)) for g, m in rows],
+                               "g string, t timestamp_ntz")
+    got = {(r["g"], r["t"]): r["s"] for r in with_sessions(df, ["g"], "t", 20 * 60, "s").collect()}
+    expected, sid, prev = {}, 0, None
+    for g, m in rows:
+        if prev is None or prev[0] != g or m - prev[1] > 20:
+            sid += 1
+        expected[(g, datetime(2026, 7, 1) + timedelta(minutes=m))] = sid
+        prev = (g, m)
+    assert got == expected

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:
-    """Each distinct row once (a hash aggregate on all columns, combined map-side)."""
-    return df.dropDuplicates()
+    """Each distinct row once.
+
+    Exact repeats are rare (a replayed poll), so a map-side combine would hash
+    every row to remove almost nothing. Rows are instead hash-partitioned on the
+    whole row (no key can be hot: the key is the row) and de-duplicated in
+    parallel after that single shuffle.
+    """
+    return df.repartition(*[F.col(c) for c in df.columns]).dropDuplicates()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.text import LINE_LABELS, canonical_name, line_label, strip_space
 from zonecast.functions.timefmt import epoch_micros, seconds_between
 from zonecast.operators.dedup import exact_distinct
-from zonecast.operators.ordering import successive_pairs, with_running_sum
+from zonecast.operators.ordering import successive_pairs, with_sessions
 
 
 def canonical_stations(log: DataFrame, raw: str = "statn_nm", out: str = "station") -> DataFrame:
@@ -234,22 +234,14 @@ def station_poll_counts(log: DataFrame) -> DataFrame:
 def train_sessions(log: DataFrame, gap_minutes: int = 20) -> DataFrame:
     """Sessions of each train number: split wherever it goes unseen for over ``gap_minutes``.
 
-    A session starts at a group's first sighting or after a longer gap; a
-    running sum of start flags over the global (group, time) order numbers the
-    sessions. Both steps use range partitioning, so one busy train number is
+    Session numbers come from :func:`with_sessions` over the distinct sighting
+    times, which range-partitions on (group, time), so one busy train number is
     spread over many tasks rather than gathered into one window.
     """
     group = ["btrain_no", "subway_id", "updn_line"]
     d = distinct_rows(log).where(F.col("btrain_no").isNotNull()).select(*group, "event_at", "station")
     times = d.select(*group, "event_at").distinct()
-    pairs = successive_pairs(times, group, "event_at")
-    cont = (pairs.where(seconds_between("prev", "next") <= gap_minutes * 60)
-            .select(*[F.col(g).alias(f"_c_{g}") for g in group], F.col("next").alias("_c_at"),
-                    F.lit(0).alias("_start")))
-    same = [F.col(g).eqNullSafe(F.col(f"_c_{g}")) for g in group] + [F.col("event_at") == F.col("_c_at")]
-    flagged = (times.join(cont, same, "left")
-               .select(*group, "event_at", F.coalesce("_start", F.lit(1)).alias("_start")))
-    numbered = with_running_sum(flagged, [*group, "event_at"], "_start", "_session").select(
+    numbered = with_sessions(times, group, "event_at", gap_minutes * 60, "_session").select(
         *[F.col(g).alias(f"_n_{g}") for g in group], F.col("event_at").alias("_n_at"), "_session")
     on = [F.col(g).eqNullSafe(F.col(f"_n_{g}")) for g in group] + [F.col("event_at") == F.col("_n_at")]
     rows = d.join(numbered, on).select(*group, "event_at", "station", "_session")
