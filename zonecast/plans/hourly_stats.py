@@ -231,3 +231,25 @@ select admin_dong_code, hour_at, count(*) as rows,
                        bus_obs_cnt, subway_obs_cnt, parking_obs_cnt)) > 1 as changed
 from transit_dong_hourly where admin_dong_code is not null group by 1, 2 having count(*) > 1
 """
+
+
+def upsert_into_table(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Merge one load batch into the current-state table at ``table``.
+
+    The batch is reduced to its latest row per zone-hour and appended to the
+    table's change log under ``batch_id``; :func:`read_current_facts` applies the
+    same commutative reduction over all batches. Rerunning a batch, or loading
+    batches in any order, gives the same state, and a job stopped midway is
+    simply rerun.
+    """
+    from zonecast.streaming.io import append_batch
+
+    append_batch(hourly_facts_upsert(batch.select(*FACT_COLUMNS)), table, batch_id)
+
+
+def read_current_facts(spark, table: str) -> DataFrame:
+    """Current state of a table written by :func:`upsert_into_table`."""
+    from zonecast.sources.tables import HOURLY_FACTS
+    from zonecast.streaming.io import read_changelog
+
+    return hourly_facts_upsert(read_changelog(spark, table, HOURLY_FACTS).select(*FACT_COLUMNS))
