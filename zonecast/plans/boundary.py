@@ -15,7 +15,6 @@ from zonecast.functions import wkt as W
 from zonecast.operators.ordering import with_global_position
 
 COORD_PLACES = 5
-LAYER_COLUMNS = ["position", "code", "name", "gu", "geometry_type", "coordinates"]
 
 
 def usable_shapes(boundaries: DataFrame) -> DataFrame:

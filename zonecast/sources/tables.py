@@ -15,7 +15,6 @@ reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Hourly zone facts: one row per zone and clock hour as loaded.
@@ -120,7 +119,3 @@ def read_boundaries(spark: SparkSession, location: str, name: str = TABLE_NAMES[
 
 def read_arrival_log(spark: SparkSession, location: str, name: str = TABLE_NAMES["arrival_log"]) -> DataFrame:
     return read_declared(spark, location, name, ARRIVAL_LOG)
-
-
-def all_columns(df: DataFrame) -> list:
-    return [F.col(c) for c in df.columns]
