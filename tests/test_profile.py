@@ -107,3 +107,10 @@ def test_result_does_not_depend_on_input_partitioning(spark):
     a = sorted(zone_hour_means(f).collect())
     b = sorted(zone_hour_means(f.repartition(11).orderBy(F.rand(3))).collect())
     assert a == b
+
+
+def test_rows_without_an_hour_are_left_out(spark):
+    f = facts(spark, [{"admin_dong_code": Z1, "hour_at": None, "bus_congestion_avg": 3.0},
+                      {"admin_dong_code": Z1, "hour_at": "2026-07-01 02:00:00", "bus_congestion_avg": 4.0}])
+    z = by_code(P.zone_hour_profile(f, dims(spark, [])))[Z1]
+    assert z["m_bus"][2] == 4.0 and sum(z["obs_bus"]) == 1

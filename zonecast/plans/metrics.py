@@ -17,8 +17,11 @@ PROFILE_PLACES = 3
 
 
 def zoned(facts: DataFrame) -> DataFrame:
-    """Facts with a zone code, plus ``code`` and wall-clock ``hour`` columns."""
-    return (facts.where(F.col("admin_dong_code").isNotNull())
+    """Facts with a zone code, plus ``code`` and wall-clock ``hour`` columns.
+
+    A row without ``hour_at`` has no hour slot and is left out.
+    """
+    return (facts.where(F.col("admin_dong_code").isNotNull() & F.col("hour_at").isNotNull())
             .withColumn("code", F.col("admin_dong_code"))
             .withColumn("hour", F.hour("hour_at").cast("int")))
 
