@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import dims, facts
+from tests.rows import dims, facts, ts
 from zonecast.functions.rounding import round_half_even
 from zonecast.plans import profile as P
 from zonecast.plans.metrics import zone_hour_means
@@ -114,3 +114,17 @@ def test_rows_without_an_hour_are_left_out(spark):
                       {"admin_dong_code": Z1, "hour_at": "2026-07-01 02:00:00", "bus_congestion_avg": 4.0}])
     z = by_code(P.zone_hour_profile(f, dims(spark, [])))[Z1]
     assert z["m_bus"][2] == 4.0 and sum(z["obs_bus"]) == 1
+
+
+def test_durations_ignore_daylight_saving_of_the_session_zone(spark):
+    from zonecast.functions.timefmt import epoch_micros, from_epoch_micros, seconds_between
+
+    df = spark.createDataFrame([(ts("2026-03-08 01:30:00"), ts("2026-03-08 03:30:00.250000"))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = df.select(seconds_between("a", "b").alias("d"), epoch_micros("b").alias("us")).select(
+            "d", "us", from_epoch_micros("us").alias("back")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert r["d"] == 7200.25 and r["back"] == ts("2026-03-08 03:30:00.250000")

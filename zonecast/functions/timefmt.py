@@ -43,11 +43,20 @@ def instant_text(value: datetime) -> str:
 
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_DAY_US = 86_400_000_000
 
 
 def epoch_micros(name: str) -> Column:
-    """Microseconds of a wall-clock column since 1970-01-01 00:00, time-zone free."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{name}`)")
+    """Microseconds of a wall-clock column since 1970-01-01 00:00.
+
+    Built from the date, hour, minute and fractional second of the naive value,
+    so no session time zone (and no daylight-saving shift) is ever applied.
+    """
+    c = F.col(name)
+    return (F.unix_date(F.to_date(c)).cast("long") * _DAY_US
+            + F.hour(c).cast("long") * 3_600_000_000
+            + F.minute(c).cast("long") * 60_000_000
+            + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long"))
 
 
 def from_epoch_micros(name: str) -> Column:
@@ -57,4 +66,4 @@ def from_epoch_micros(name: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """(end - start) in seconds as a double, fractions kept."""
-    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)") / F.lit(1_000_000.0)
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)

@@ -51,7 +51,7 @@ def hourly_facts_asof_load(facts: DataFrame, load_time: str | datetime = DEFAULT
 def classify_hourly_facts(facts: DataFrame) -> DataFrame:
     """Add ``reason``: the first failed check, or null for a valid row."""
     h = F.col("hour_at")
-    on_hour = (F.minute(h) == 0) & (F.second(h) == 0) & (F.date_trunc("second", h).cast("timestamp_ntz") == h)
+    on_hour = (F.minute(h) == 0) & (F.extract(F.lit("SECOND"), h) == 0)
     negative = F.lit(False)
     mismatch = F.lit(False)
     for _, value, count in METRICS:
