@@ -41,12 +41,17 @@ def bus_observations(facts: DataFrame) -> DataFrame:
     return _features(cur.select("admin_dong_code", "hour_at", F.col("bus_congestion_avg").alias("y")))
 
 
+def _median() -> Column:
+    """Median from a bounded-size quantile sketch (groups such as 'all zones at
+    08:00' grow with the data, so an exact median would hold all their values)."""
+    return F.percentile_approx("y", 0.5, 10_000)
+
+
 def _fit(train: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
     """Grouped statistics of the training rows, keyed by their grouping columns."""
     def stats(keys: list[str], prefix: str) -> tuple[list[str], DataFrame]:
-        return keys, train.groupBy(*keys).agg(F.avg("y").alias(f"{prefix}_mean"),
-                                              F.median("y").alias(f"{prefix}_median"))
-    zh = train.groupBy("admin_dong_code", "hour").agg(F.avg("y").alias("zh_mean"), F.median("y").alias("zh_median"),
+        return keys, train.groupBy(*keys).agg(F.avg("y").alias(f"{prefix}_mean"), _median().alias(f"{prefix}_median"))
+    zh = train.groupBy("admin_dong_code", "hour").agg(F.avg("y").alias("zh_mean"), _median().alias("zh_median"),
                                                       F.count(F.lit(1)).alias("zh_n"))
     overall = train.agg(F.avg("y").alias("_all"))
     zone = (train.groupBy("admin_dong_code").agg(F.avg("y").alias("_z")).withColumn("_k", F.lit(1))
