@@ -1,4 +1,4 @@
-"""Log and zone analytics without a SQL statement: brute-force checks and acceptance."""
+"""Log and zone analytics without a SQL statement: brute-force checks and acceptance (inputs made up for the tests)."""
 
 import tempfile
 from collections import defaultdict

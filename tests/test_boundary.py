@@ -1,4 +1,4 @@
-"""WKT to GeoJSON conversion, validation and shape statistics on hand-built shapes."""
+"""WKT to GeoJSON conversion, validation and shape statistics on hand-built shapes (made up for the tests)."""
 
 import json
 
@@ -55,6 +55,7 @@ def test_rows_without_code_or_wkt_are_dropped_and_positions_follow_code_then_wkt
         (1, "1100000001", "MultiPolygon"), (2, "1100000001", "Polygon"), (3, "1100000003", "Polygon")]
 
 
+# Deliberately broken or unsupported WKT, made up for the test.
 @pytest.mark.parametrize("bad", ["POLYGON ((1 1, 2 1, 2 2", "GEOMETRYCOLLECTION (POINT (1 1))",
                                  "POLYGON EMPTY", "POLYGON Z ((1 1 1, 2 1 1, 2 2 1, 1 1 1))",
                                  "POLYGON ((1 1 1, 2 1 1, 2 2 1, 1 1 1))"])

@@ -1,4 +1,4 @@
-"""Operators against brute-force Python versions, on skewed and odd inputs."""
+"""Operators against brute-force Python versions, on skewed and odd inputs (inputs made up for the tests)."""
 
 import random
 from datetime import datetime, timedelta

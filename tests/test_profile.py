@@ -1,4 +1,4 @@
-"""Hour-of-day profile, header, dimension lookup and rounding on hand-built rows."""
+"""Hour-of-day profile, header, dimension lookup and rounding on hand-built rows (inputs made up for the tests)."""
 
 import pytest
 from pyspark.sql import functions as F

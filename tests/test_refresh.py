@@ -78,7 +78,7 @@ def test_arrivals_only_refresh_leaves_other_products_untouched(spark, inputs):
 def test_failed_build_writes_nothing(spark, inputs):
     out = tempfile.mkdtemp(prefix="zonecast-refresh-")
     f, d, _, log = inputs
-    bad = shapes(spark, [("1100000001", "가동", "나구", "POLYGON ((1 1, 2 1")])
+    bad = shapes(spark, [("1100000001", "가동", "나구", "POLYGON ((1 1, 2 1")])  # truncated WKT, made up
     with pytest.raises(Exception):
         R.full_refresh(spark, f, d, bad, log, out).collect()
     assert os.listdir(out) == []

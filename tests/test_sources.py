@@ -28,6 +28,7 @@ def test_missing_column_fails(spark):
 def test_uncastable_value_fails(spark):
     folder = tempfile.mkdtemp(prefix="zonecast-src-")
     f = facts(spark, [{"admin_dong_code": "z", "hour_at": "2026-07-01 01:00:00"}])
+    # a text value in a numeric column, made up for the test
     f.withColumn("bus_congestion_avg", f["admin_dong_code"]).write.parquet(f"{folder}/transit_dong_hourly.parquet")
     with pytest.raises(Exception):
         read_declared(spark, folder, "transit_dong_hourly", HOURLY_FACTS).collect()

@@ -1,5 +1,5 @@
 """Streaming jobs: the final state equals the batch result for any batch split,
-and a restart from the checkpoint neither loses nor repeats output."""
+and a restart from the checkpoint neither loses nor repeats output (inputs made up for the tests)."""
 
 import os
 import tempfile
