@@ -28,6 +28,17 @@ def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _ranged(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition and sort on ``keys``.
+
+    Without an explicit count, adaptive execution may merge neighbouring small
+    ranges (the shuffle-partition setting is the upper bound); the merged slices
+    are still in key order, and their ids are stored before use.
+    """
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the session's checkpoint folder."""
     from zonecast.session import checkpoint_root
@@ -39,11 +50,8 @@ def _stored(df: DataFrame) -> DataFrame:
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Add a 1-based, gap-free position in ``order`` (ties in arbitrary order)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = (ranged
+    tagged = (_ranged(df, keys, partitions)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()))
     # monotonically_increasing_id = (partition id << 33) + row index in the partition
@@ -86,11 +94,8 @@ def with_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, n
     shifted by the totals of the slices before it (one row per slice, so the
     broadcast is bounded by the partition count).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order)
-    tagged = _stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                     .withColumn(_PID, F.spark_partition_id()))
+    tagged = _stored(_ranged(df, keys, partitions).withColumn(_PID, F.spark_partition_id()))
     local = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = tagged.withColumn(_LOCAL, F.sum(value).over(local))
     totals = tagged.groupBy(_PID).agg(F.sum(value).alias("_zc_t"))
@@ -104,19 +109,17 @@ def with_sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_second
                   name: str = "session", partitions: int | None = None) -> DataFrame:
     """Number sessions: a new one starts at a group's first row or after a longer gap.
 
-    ``df`` holds distinct (group..., time) rows. Rows are range-partitioned on
+    Rows sharing a group and time are in one session (their gap is 0); all
+    columns of ``df`` are kept. Rows are range-partitioned on
     (group, time) and stored once; inside each slice a window gives every row
     its predecessor, the slice's first row takes the last row of the slice
     before it (a table of one row per slice), and a running sum of start flags
     shifted by the earlier slices' totals numbers the sessions globally. A
     group that dominates the data is spread over many slices.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, time_col]
     key_cols = _cols(keys)
-    tagged = _stored(df.select(*keys).repartitionByRange(n, *key_cols).sortWithinPartitions(*key_cols)
-                     .withColumn(_PID, F.spark_partition_id()))
+    tagged = _stored(_ranged(df, key_cols, partitions).withColumn(_PID, F.spark_partition_id()))
     row = F.struct(*key_cols)
     last = tagged.groupBy(_PID).agg(F.max(row).alias("_zc_last"))
     carry = last.select(_PID, F.lag("_zc_last").over(Window.orderBy(_PID)).alias("_zc_carry"))
@@ -133,4 +136,4 @@ def with_sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_second
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, F.coalesce(F.sum("_zc_t").over(before), F.lit(0)).alias(_OFF))
     out = local.join(F.broadcast(offsets), _PID)
-    return out.select(*keys, (F.col(_OFF) + F.col(_LOCAL)).alias(name))
+    return out.select(*df.columns, (F.col(_OFF) + F.col(_LOCAL)).alias(name))

@@ -234,17 +234,13 @@ def station_poll_counts(log: DataFrame) -> DataFrame:
 def train_sessions(log: DataFrame, gap_minutes: int = 20) -> DataFrame:
     """Sessions of each train number: split wherever it goes unseen for over ``gap_minutes``.
 
-    Session numbers come from :func:`with_sessions` over the distinct sighting
-    times, which range-partitions on (group, time), so one busy train number is
-    spread over many tasks rather than gathered into one window.
+    Session numbers come from :func:`with_sessions` over the distinct rows,
+    which range-partitions on (group, time), so one busy train number is spread
+    over many tasks rather than gathered into one window.
     """
     group = ["btrain_no", "subway_id", "updn_line"]
     d = distinct_rows(log).where(F.col("btrain_no").isNotNull()).select(*group, "event_at", "station")
-    times = d.select(*group, "event_at").distinct()
-    numbered = with_sessions(times, group, "event_at", gap_minutes * 60, "_session").select(
-        *[F.col(g).alias(f"_n_{g}") for g in group], F.col("event_at").alias("_n_at"), "_session")
-    on = [F.col(g).eqNullSafe(F.col(f"_n_{g}")) for g in group] + [F.col("event_at") == F.col("_n_at")]
-    rows = d.join(numbered, on).select(*group, "event_at", "station", "_session")
+    rows = with_sessions(d, group, "event_at", gap_minutes * 60, "_session")
     return rows.groupBy("_session", *group).agg(
         F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
         F.count(F.lit(1)).alias("sightings"), F.count_distinct("station").alias("stations"),
