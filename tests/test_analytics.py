@@ -167,3 +167,14 @@ def test_gap_report_counts_missing_hours(spark, shift):
                       {"admin_dong_code": None, "hour_at": "2026-07-01 09:00:00"}])
     got = {r["admin_dong_code"]: (r["present"], r["expected"], r["missing"]) for r in H.hourly_gap_report(f).collect()}
     assert got == {"1": (1, 10, 9), "2": (1, 10, 9)}
+
+
+def test_large_loads_deduplicate_through_a_join(spark, monkeypatch):
+    from zonecast.streaming import arrival_streams as AST
+
+    monkeypatch.setattr(AST, "RUN_FILTER_LIMIT", 0)
+    log = arrivals(spark, [{"event_at": f"2026-07-13 10:0{i}:00", "dag_run_id": f"r{i}"} for i in range(4)])
+    folder = tempfile.mkdtemp(prefix="zonecast-ingest-") + "/log"
+    assert AST.append_new_rows(spark, log, folder) == 4
+    assert AST.append_new_rows(spark, log.union(log), folder) == 0
+    assert spark.read.parquet(folder).count() == 4

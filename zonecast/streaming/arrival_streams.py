@@ -23,23 +23,37 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> list:
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
+# Most run ids a load may list in a pushed-down filter; larger loads use a join.
+RUN_FILTER_LIMIT = 10_000
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append the distinct rows not yet in ``table`` (laid out by event date).
 
-    Only the table partitions of the batch's own dates are read for the
-    anti-join, so the cost follows the batch, not the table. Rerunning with
-    the same input appends nothing.
+    A repeat has the same run id and poll date as its original, so only the
+    table rows of the load's own (date, run) pairs are compared. When the load
+    names few runs, the ids become a filter pushed to the Parquet scan (files
+    are written sorted by run id, so row-group statistics skip the rest);
+    otherwise a semi-join on the runs does the same without collecting them.
+    Rerunning with the same input appends nothing.
     """
     fresh = rows.dropDuplicates(LOG_COLUMNS).withColumn("event_date", F.to_date("event_at"))
     if path_exists(spark, table):
-        days = [r[0] for r in fresh.select("event_date").distinct().collect()]
-        if days:
-            have = spark.read.parquet(table).where(F.col("event_date").isin(days)).select(*LOG_COLUMNS)
-            fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
+        keys = fresh.select("event_date", "dag_run_id").distinct()
+        have = spark.read.parquet(table)
+        if keys.count() <= RUN_FILTER_LIMIT:
+            pairs = keys.collect()
+            days = sorted({k["event_date"] for k in pairs})
+            runs = sorted({k["dag_run_id"] for k in pairs})
+            have = have.where(F.col("event_date").isin(days) & F.col("dag_run_id").isin(runs))
+        else:
+            have = have.join(keys, ["event_date", "dag_run_id"], "left_semi")
+        have = have.select(*LOG_COLUMNS)
+        fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
     fresh = fresh.persist()
     n = fresh.count()
     if n:
-        fresh.write.mode("append").partitionBy("event_date").parquet(table)
+        fresh.sortWithinPartitions("dag_run_id").write.mode("append").partitionBy("event_date").parquet(table)
     fresh.unpersist()
     return n
 
