@@ -90,8 +90,7 @@ def distinct_trains_per_station_day(log: DataFrame) -> DataFrame:
 
 def distinct_trains_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct trains per station and day."""
-    t = _trains(log).withColumn("train", F.concat_ws("\u0000", F.coalesce("train.subway_id", F.lit("\u0001")),
-                                                       "train.btrain_no"))
+    t = _trains(log)
     return t.groupBy("station", "day").agg(F.approx_count_distinct("train", rsd).alias("trains_approx"))
 
 
@@ -117,8 +116,8 @@ def eta_error_by_station(log: DataFrame, horizon_minutes: int = 60) -> DataFrame
     bucket_us = horizon_minutes * 60 * 1_000_000
     preds = (d.where(F.col("btrain_no").isNotNull() & (F.col("barvl_dt_sec") > 0))
              .withColumn("_us", epoch_micros("event_at"))
-             .withColumn("_pid", F.xxhash64(*[F.col(c) for c in log.columns]))
-             .select("_pid", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us",
+             .withColumn("_row", F.struct(*[F.col(c) for c in log.columns]))
+             .select("_row", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us",
                      F.explode(F.array(F.floor(F.col("_us") / bucket_us),
                                        F.floor(F.col("_us") / bucket_us) + 1)).alias("_bk")))
     arrived = (d.where((F.col("arvl_cd") == 1) & F.col("btrain_no").isNotNull())
@@ -128,7 +127,7 @@ def eta_error_by_station(log: DataFrame, horizon_minutes: int = 60) -> DataFrame
                .withColumn("_bk", F.floor(F.col("_aus") / bucket_us)))
     j = preds.join(arrived, ["station", "subway_id", "btrain_no", "_bk"])
     j = j.where((F.col("_aus") > F.col("_us")) & (F.col("_aus") <= F.col("_us") + bucket_us))
-    ident = ["_pid", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us"]
+    ident = ["_row", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us"]
     first = j.groupBy(*ident).agg(F.min("_aus").alias("_aus"))
     err = (F.col("_aus") - F.col("_us")) / 1_000_000.0 - F.col("barvl_dt_sec")
     e = first.select("station", "subway_id", err.alias("e"))
