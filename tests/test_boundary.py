@@ -91,3 +91,24 @@ def test_document_is_a_feature_collection_in_position_order(spark):
     assert [f["properties"]["code"] for f in feats] == ["1100000001", "1100000002"]
     assert feats[1]["properties"] == {"code": "1100000002", "name": "나동", "gu": None}
     assert feats[0]["type"] == "Feature" and feats[0]["geometry"]["type"] == "Polygon"
+
+
+def _python_coordinates(wkt: str):
+    """Independent parse: nested lists from the parenthesised text, numbers rounded."""
+    import re
+
+    body = re.sub(r"^\s*[A-Za-z]+\s*", "", wkt)
+    text = re.sub(r"(-?[0-9.eE+]+)\s+(-?[0-9.eE+]+)", lambda m: f"[{round(float(m[1]), 5)!r},{round(float(m[2]), 5)!r}]", body)
+    return json.loads(text.replace("(", "[").replace(")", "]"))
+
+
+def test_layer_matches_an_independent_parse_of_the_tables(spark, sf001):
+    from zonecast.sources import read_boundaries
+
+    b = read_boundaries(spark, sf001)
+    rows = b.where("admin_dong_code is not null and boundary_wkt is not null").collect()
+    expected = sorted(((r["admin_dong_code"], r["boundary_wkt"]), _python_coordinates(r["boundary_wkt"])) for r in rows)
+    layer = B.boundary_layer(b).orderBy("position").collect()
+    assert [r["position"] for r in layer] == list(range(1, len(rows) + 1))
+    assert [json.loads(r["coordinates"]) for r in layer] == [e[1] for e in expected]
+    assert [r["code"] for r in layer] == [e[0][0] for e in expected]

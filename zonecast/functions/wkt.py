@@ -2,9 +2,10 @@
 
 Spark has no geometry type here, so a 2-D WKT string is handled as text in the
 JVM: a grammar check per geometry type (``rlike``), a rewrite of ``x y`` pairs
-into JSON arrays, and ``from_json`` at the nesting depth of its type. One column
-cannot hold two nesting depths, so typed arrays exist per branch and the
-published coordinates are JSON text.
+and parentheses into JSON brackets, and rounding of each number spliced back
+into that text. One column cannot hold two nesting depths, so the published
+coordinates are JSON text; ring and polygon counts parse the text with
+``from_json`` at the depth of its type.
 
 Supported: Point, LineString, Polygon, MultiPoint, MultiLineString,
 MultiPolygon, keyword in any case with any spacing. EMPTY, 3-D/measured shapes,
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.rounding import round_half_even
 
-# WKT keyword -> GeoJSON type name, and the nesting depth of its coordinates.
+# WKT keyword -> GeoJSON type name.
 GEOJSON_TYPES = {
     "POINT": "Point",
     "LINESTRING": "LineString",
@@ -27,6 +28,7 @@ GEOJSON_TYPES = {
     "MULTILINESTRING": "MultiLineString",
     "MULTIPOLYGON": "MultiPolygon",
 }
+# Nesting depth of the GeoJSON coordinates of each type.
 DEPTH = {"Point": 1, "LineString": 2, "MultiPoint": 2, "Polygon": 3, "MultiLineString": 3, "MultiPolygon": 4}
 
 _NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
@@ -89,45 +91,37 @@ def _typed(text: Column, depth: int) -> Column:
     return F.from_json(text, schema)
 
 
-def _map_numbers(arr: Column, depth: int, fn) -> Column:
-    if depth == 1:
-        return F.transform(arr, fn)
-    return F.transform(arr, lambda x: _map_numbers(x, depth - 1, fn))
-
-
 def coordinates(wkt: Column | str, gtype: Column, places: int | None = None) -> Column:
-    """GeoJSON coordinates JSON text, numbers rounded to ``places`` if given."""
+    """GeoJSON coordinates JSON text, numbers rounded to ``places`` if given.
+
+    The bracketed text from the WKT keeps ring and vertex order; each quoted
+    number is read as a double, rounded, and spliced back between the
+    unchanged brackets and commas, so no JSON is parsed per shape.
+    """
     w = _c(wkt)
     text = _json_text(w, gtype)
+    quoted = r'"[^"]*"'
+    nums = F.regexp_extract_all(text, F.lit(r'"([^"]*)"'), F.lit(1))
+    glue = F.split(text, quoted)
 
     def number(s: Column) -> Column:
         d = s.cast("double")
-        return d if places is None else round_half_even(d, places)
+        return (d if places is None else round_half_even(d, places)).cast("string")
 
-    out = F.lit(None).cast("string")
-    for name, depth in DEPTH.items():
-        arr = _map_numbers(_typed(text, depth), depth, number)
-        out = F.when(gtype == name, F.to_json(arr)).otherwise(out)
-    return out
+    values = F.transform(nums, number)
+    body = F.concat(glue[0], F.array_join(
+        F.zip_with(values, F.slice(glue, 2, F.greatest(F.size(glue) - 1, F.lit(1))), lambda v, g: F.concat(v, g)), ""))
+    # A Point's text is one pair inside one list: drop the outer brackets.
+    return F.when(gtype == "Point", body.substr(F.lit(2), F.length(body) - 2)).otherwise(body)
 
 
 def vertices(wkt: Column | str, gtype: Column) -> Column:
     """All coordinate pairs of a shape, unrounded, as array<array<double>>."""
     w = _c(wkt)
-    text = _json_text(w, gtype)
-
-    def as_pairs(depth: int) -> Column:
-        arr = _map_numbers(_typed(text, depth), depth, lambda s: s.cast("double"))
-        if depth == 1:
-            return F.array(arr)
-        for _ in range(depth - 2):
-            arr = F.flatten(arr)
-        return arr
-
-    out = F.lit(None).cast("array<array<double>>")
-    for name, depth in DEPTH.items():
-        out = F.when(gtype == name, as_pairs(depth)).otherwise(out)
-    return out
+    pair = rf"({_NUM})\s+({_NUM})"
+    xs = F.regexp_extract_all(w, F.lit(pair), F.lit(1))
+    ys = F.regexp_extract_all(w, F.lit(pair), F.lit(2))
+    return F.zip_with(xs, ys, lambda x, y: F.array(x.cast("double"), y.cast("double")))
 
 
 def _total(a: Column) -> Column:
