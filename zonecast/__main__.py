@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(args.master)
     if args.command == "refresh":
-        log = read_arrival_log(spark, args.tables)
+        log = read_arrival_log(spark, args.tables, layout=True)
         if args.arrivals_only:
             report = R.arrivals_only_refresh(spark, log, args.out, t=args.t)
         else:

@@ -62,3 +62,17 @@ def station_rank(col: Column | str) -> Column:
     """0-based rank of a priority station, 99 for every other (or null) name."""
     pos = F.array_position(F.array(*[F.lit(s) for s in STATION_PRIORITY]), _c(col))
     return F.when(pos > 0, (pos - 1).cast("int")).otherwise(F.lit(OTHER_STATION_RANK))
+
+
+# Run ids carry the run's (UTC) date: 'scheduled__2026-07-13T09:20:00...' or 'manual__...'.
+RUN_DAY_PATTERN = r"__(\d{4}-\d{2}-\d{2})T"
+
+
+def run_day(col: Column | str) -> Column:
+    """Date embedded in a collection run id; 1970-01-01 when the id carries none.
+
+    Never null, so it can be a partition column joined with plain equality.
+    """
+    text = F.regexp_extract(_c(col), RUN_DAY_PATTERN, 1)
+    parsed = F.when(text != "", F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.coalesce(parsed, F.lit("1970-01-01").cast("date"))

@@ -76,15 +76,15 @@ def boundary_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
 
 # Arrival product
 def arrival_board(spark: SparkSession, location: str) -> DataFrame:
-    return A.arrival_board(read_arrival_log(spark, location))
+    return A.arrival_board(read_arrival_log(spark, location, layout=True))
 
 
 def arrival_board_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    return A.arrival_board_snapshot(read_arrival_log(spark, location))
+    return A.arrival_board_snapshot(read_arrival_log(spark, location, layout=True))
 
 
 def arrival_board_document(spark: SparkSession, location: str) -> DataFrame:
-    return A.arrival_board_document(read_arrival_log(spark, location))
+    return A.arrival_board_document(read_arrival_log(spark, location, layout=True))
 
 
 def station_asof_board(spark: SparkSession, location: str) -> DataFrame:
@@ -98,12 +98,13 @@ def asof_run_series(spark: SparkSession, location: str) -> DataFrame:
 # Publication
 def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     return R.full_refresh(spark, read_hourly_facts(spark, location), read_zone_dimension(spark, location),
-                          read_boundaries(spark, location), read_arrival_log(spark, location),
+                          read_boundaries(spark, location), read_arrival_log(spark, location, layout=True),
                           scratch_folder(spark, "full-refresh"))
 
 
 def arrivals_only_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return R.arrivals_only_refresh(spark, read_arrival_log(spark, location), scratch_folder(spark, "arrivals-refresh"))
+    return R.arrivals_only_refresh(spark, read_arrival_log(spark, location, layout=True),
+                                   scratch_folder(spark, "arrivals-refresh"))
 
 
 # Arrival log analytics

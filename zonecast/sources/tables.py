@@ -82,8 +82,17 @@ def table_location(location: str, name: str) -> str:
     return f"{location}.{name}"
 
 
-def bind_schema(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFrame:
-    """Select the declared columns by name and cast them to the declared types."""
+# Layout column of an arrival log written by the ingest jobs: the run's date as
+# embedded in its run id. Kept on read when present, so joins on it can prune.
+RUN_DAY = "run_day"
+
+
+def bind_schema(df: DataFrame, schema: T.StructType, what: str = "table",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the declared columns by name and cast them to the declared types.
+
+    Columns named in ``keep`` (such as a partition column) follow when present.
+    """
     present = {c.lower(): c for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
@@ -93,16 +102,18 @@ def bind_schema(df: DataFrame, schema: T.StructType, what: str = "table") -> Dat
         src = df[present[f.name.lower()]]
         dtype = dict((x.name.lower(), x.dataType) for x in df.schema.fields)[f.name.lower()]
         cols.append((src if dtype == f.dataType else src.cast(f.dataType)).alias(f.name))
+    cols += [df[present[k.lower()]].alias(k) for k in keep if k.lower() in present]
     return df.select(*cols)
 
 
-def read_declared(spark: SparkSession, location: str, name: str, schema: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, location: str, name: str, schema: T.StructType,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Read table ``name`` from ``location`` bound by name to ``schema``."""
     if _is_path(location):
         raw = spark.read.parquet(table_location(location, name))
     else:
         raw = spark.read.table(table_location(location, name))
-    return bind_schema(raw, schema, name)
+    return bind_schema(raw, schema, name, keep)
 
 
 def read_hourly_facts(spark: SparkSession, location: str, name: str = TABLE_NAMES["hourly_facts"]) -> DataFrame:
@@ -117,5 +128,7 @@ def read_boundaries(spark: SparkSession, location: str, name: str = TABLE_NAMES[
     return read_declared(spark, location, name, BOUNDARIES)
 
 
-def read_arrival_log(spark: SparkSession, location: str, name: str = TABLE_NAMES["arrival_log"]) -> DataFrame:
-    return read_declared(spark, location, name, ARRIVAL_LOG)
+def read_arrival_log(spark: SparkSession, location: str, name: str = TABLE_NAMES["arrival_log"],
+                     layout: bool = False) -> DataFrame:
+    """The arrival log; with ``layout``, a ``run_day`` partition column is kept when present."""
+    return read_declared(spark, location, name, ARRIVAL_LOG, keep=(RUN_DAY,) if layout else ())

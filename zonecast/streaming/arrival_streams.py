@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.text import canonical_name
+from zonecast.functions.text import canonical_name, run_day
 from zonecast.functions.timefmt import from_epoch_micros, minute_text, seconds_between
 from zonecast.plans.arrivals import train_columns, train_order
-from zonecast.sources.tables import ARRIVAL_LOG
+from zonecast.sources.tables import ARRIVAL_LOG, RUN_DAY
 from zonecast.streaming.io import BATCH_COLUMN, append_batch, event_time, path_exists, read_changelog
 
 LOG_COLUMNS = [f.name for f in ARRIVAL_LOG.fields]
@@ -28,32 +28,33 @@ RUN_FILTER_LIMIT = 10_000
 
 
 def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
-    """Append the distinct rows not yet in ``table`` (laid out by event date).
+    """Append the distinct rows not yet in ``table``, laid out by ``run_day``.
 
-    A repeat has the same run id and poll date as its original, so only the
-    table rows of the load's own (date, run) pairs are compared. When the load
+    The layout column is the date embedded in the run id, so the arrival board
+    can prune partitions when it reads one run. A repeat has the same run id as
+    its original, so only the table rows of the load's own runs are compared. When the load
     names few runs, the ids become a filter pushed to the Parquet scan (files
     are written sorted by run id, so row-group statistics skip the rest);
     otherwise a semi-join on the runs does the same without collecting them.
     Rerunning with the same input appends nothing.
     """
-    fresh = rows.dropDuplicates(LOG_COLUMNS).withColumn("event_date", F.to_date("event_at"))
+    fresh = rows.select(*LOG_COLUMNS).dropDuplicates(LOG_COLUMNS).withColumn(RUN_DAY, run_day("dag_run_id"))
     if path_exists(spark, table):
-        keys = fresh.select("event_date", "dag_run_id").distinct()
+        keys = fresh.select(RUN_DAY, "dag_run_id").distinct()
         have = spark.read.parquet(table)
         if keys.count() <= RUN_FILTER_LIMIT:
             pairs = keys.collect()
-            days = sorted({k["event_date"] for k in pairs})
+            days = sorted({k[RUN_DAY] for k in pairs})
             runs = sorted({k["dag_run_id"] for k in pairs})
-            have = have.where(F.col("event_date").isin(days) & F.col("dag_run_id").isin(runs))
+            have = have.where(F.col(RUN_DAY).isin(days) & F.col("dag_run_id").isin(runs))
         else:
-            have = have.join(keys, ["event_date", "dag_run_id"], "left_semi")
+            have = have.join(keys, [RUN_DAY, "dag_run_id"], "left_semi")
         have = have.select(*LOG_COLUMNS)
         fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
     fresh = fresh.persist()
     n = fresh.count()
     if n:
-        fresh.sortWithinPartitions("dag_run_id").write.mode("append").partitionBy("event_date").parquet(table)
+        fresh.sortWithinPartitions("dag_run_id").write.mode("append").partitionBy(RUN_DAY).parquet(table)
     fresh.unpersist()
     return n
 
