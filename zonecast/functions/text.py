@@ -36,11 +36,20 @@ def strip_space(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), _EDGE_SPACE, "")
 
 
+# Printable ASCII and precomposed Hangul syllables: text made only of these is
+# already in NFC (nothing in the set decomposes, and only conjoining jamo, which
+# are outside it, compose with a syllable).
+_NFC_STABLE = r"^[\x{20}-\x{7E}\x{AC00}-\x{D7A3}]*$"
+
+
 def nfc(col: Column | str) -> Column:
-    """Unicode NFC of a string column, null-safe, evaluated in the JVM (ICU)."""
+    """Unicode NFC of a string column, null-safe, evaluated in the JVM (ICU).
+
+    Text that is NFC by construction skips the reflective ICU call.
+    """
     c = _c(col)
-    return F.when(c.isNotNull(), F.call_function(
-        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)))
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.rlike(_NFC_STABLE), c).when(c.isNotNull(), composed)
 
 
 def canonical_name(col: Column | str) -> Column:

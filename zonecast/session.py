@@ -47,8 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="zonecast-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.getCheckpointDir().isPresent() is False:
+    if not spark.sparkContext._jsc.getCheckpointDir().isPresent():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
