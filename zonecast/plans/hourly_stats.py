@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.timefmt import parse_instant, seconds_between
 from zonecast.operators.dedup import latest_per_key
 from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.metrics import METRICS
+from zonecast.session import checkpoint_root
+from zonecast.sources.tables import HOURLY_FACTS
+from zonecast.streaming.io import append_batch, read_changelog
 
 FACT_COLUMNS = ["admin_dong_code", "hour_at", "bus_congestion_avg", "subway_wait_avg_s", "parking_occupancy_avg",
                 "bus_obs_cnt", "subway_obs_cnt", "parking_obs_cnt", "loaded_at"]
@@ -79,8 +82,6 @@ def ingest_hourly_facts(facts: DataFrame, facts_path: str, quarantine_path: str)
     tables. Rows are classified once and the classified set is checkpointed so
     the two writes read the same result.
     """
-    from zonecast.session import checkpoint_root
-
     checkpoint_root(facts.sparkSession)
     classified = classify_hourly_facts(facts).checkpoint(eager=True)
     good = classified.where(F.col("reason").isNull()).drop("reason")
@@ -242,14 +243,9 @@ def upsert_into_table(batch: DataFrame, table: str, batch_id: int) -> None:
     batches in any order, gives the same state, and a job stopped midway is
     simply rerun.
     """
-    from zonecast.streaming.io import append_batch
-
     append_batch(hourly_facts_upsert(batch.select(*FACT_COLUMNS)), table, batch_id)
 
 
-def read_current_facts(spark, table: str) -> DataFrame:
+def read_current_facts(spark: SparkSession, table: str) -> DataFrame:
     """Current state of a table written by :func:`upsert_into_table`."""
-    from zonecast.sources.tables import HOURLY_FACTS
-    from zonecast.streaming.io import read_changelog
-
     return hourly_facts_upsert(read_changelog(spark, table, HOURLY_FACTS).select(*FACT_COLUMNS))
