@@ -128,3 +128,28 @@ select strftime(min(cast(hour_at as date)), '%Y-%m-%d') as range_start,
        count(distinct cast(hour_at as date)) as days
 from transit_dong_hourly
 """
+
+
+def profile_cell_coverage(facts: DataFrame) -> DataFrame:
+    """Per zone and metric: hour slots of the published profile that hold a value.
+
+    filled_hours = slots with a day-average (the rest show as no data on the
+    map); observations = values behind all slots. Built from the zone-hour
+    aggregate, so it agrees with the profile by construction.
+    """
+    agg = zone_hour_means(facts)
+    items = [F.struct(F.lit(n).alias("metric"), F.col(f"{n}_days").alias("n")) for n, _, _ in METRICS]
+    stacked = agg.select("code", F.explode(F.array(*items)).alias("_s")).select("code", "_s.*")
+    return stacked.groupBy("code", "metric").agg(
+        F.count(F.when(F.col("n") > 0, 1)).alias("filled_hours"), F.sum("n").alias("observations"))
+
+
+# DuckDB statement of the profile cell coverage.
+PROFILE_CELL_COVERAGE_SQL = """
+with m as (select admin_dong_code as code, hour(hour_at) as hour, count(bus_congestion_avg) as bus,
+                  count(subway_wait_avg_s) as subway, count(parking_occupancy_avg) as parking
+           from transit_dong_hourly where admin_dong_code is not null and hour_at is not null group by 1, 2),
+s as (unpivot m on bus, subway, parking into name metric value n)
+select code, metric, count(case when n > 0 then 1 end) as filled_hours, sum(n) as observations
+from s group by 1, 2
+"""

@@ -339,3 +339,7 @@ def zone_profile_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 def board_change_feed(spark: SparkSession, location: str) -> DataFrame:
     return BC.board_change_feed(read_arrival_log(spark, location))
+
+
+def profile_cell_coverage(spark: SparkSession, location: str) -> DataFrame:
+    return P.profile_cell_coverage(read_hourly_facts(spark, location))
