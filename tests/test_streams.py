@@ -136,3 +136,28 @@ def test_merging_in_any_batches_gives_the_same_state(spark, hourly):
     for p in (parts[1], parts[0], parts[1]):
         state = H.merge_hourly_facts(state, p)
     assert not mismatches(state, H.hourly_facts_upsert(hourly).toPandas())
+
+
+def test_upsert_stream_resumes_from_its_checkpoint(spark, hourly):
+    folder = tempfile.mkdtemp(prefix="zonecast-landing-")
+    first, second = hourly.randomSplit([0.5, 0.5], seed=11)
+    first.coalesce(2).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="zonecast-out-")
+    run_to_completion(HST.upsert_stream(stream(spark, folder, HOURLY_FACTS), f"{out}/t", f"{out}/ck"))
+    assert not mismatches(HST.read_current_state(spark, f"{out}/t"), H.hourly_facts_upsert(first).toPandas())
+    second.coalesce(2).write.mode("append").parquet(folder)  # later loads land while the job is stopped
+    run_to_completion(HST.upsert_stream(stream(spark, folder, HOURLY_FACTS), f"{out}/t", f"{out}/ck"))
+    assert not mismatches(HST.read_current_state(spark, f"{out}/t"), H.hourly_facts_upsert(hourly).toPandas())
+
+
+def test_profile_stream_resumes_without_double_counting(spark, hourly):
+    folder = tempfile.mkdtemp(prefix="zonecast-landing-")
+    first, second = hourly.randomSplit([0.6, 0.4], seed=3)
+    first.write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="zonecast-out-")
+    run_to_completion(HST.profile_stream(stream(spark, folder, HOURLY_FACTS, 2), f"{out}/t", f"{out}/ck"))
+    run_to_completion(HST.profile_stream(stream(spark, folder, HOURLY_FACTS, 2), f"{out}/t", f"{out}/ck"))
+    second.write.mode("append").parquet(folder)
+    run_to_completion(HST.profile_stream(stream(spark, folder, HOURLY_FACTS, 2), f"{out}/t", f"{out}/ck"))
+    assert not mismatches(HST.read_profile(spark, f"{out}/t"), zone_hour_means(hourly).toPandas(),
+                          rounded={"bus": 0.001, "parking": 0.001})
