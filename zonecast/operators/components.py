@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.session import checkpoint_root
+from zonecast.session import durable
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,17 +22,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (direction
     ignored, repeats and self-loops allowed).
     """
-    checkpoint_root(vertices.sparkSession)
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = vertices.select("v").distinct().select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    both = durable(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                   .where(F.col("src") != F.col("dst")).distinct())
+    labels = durable(vertices.select("v").distinct().select("v", F.col("v").alias("label")))
     while True:
         spread = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
         stepped = labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label"))
         hop = stepped.select(F.col("v").alias("label"), F.col("label").alias("_hop"))
         jumped = (stepped.join(hop, "label", "left")
                   .select("v", F.least(F.col("label"), F.coalesce("_hop", F.col("label"))).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = durable(jumped)
         changed = (jumped.join(labels.select("v", F.col("label").alias("_old")), "v")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

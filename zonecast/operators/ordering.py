@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.session import checkpoint_root
+from zonecast.session import durable
 
 _PID, _LOCAL, _OFF = "_zc_pid", "_zc_local", "_zc_off"
 
@@ -43,8 +43,7 @@ def _ranged(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFr
 
 def _stored(df: DataFrame) -> DataFrame:
     """Reliable checkpoint in the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return durable(df)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "position",

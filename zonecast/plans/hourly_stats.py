@@ -17,7 +17,7 @@ from zonecast.functions.timefmt import parse_instant, seconds_between
 from zonecast.operators.dedup import latest_per_key
 from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.metrics import METRICS
-from zonecast.session import checkpoint_root
+from zonecast.session import durable
 from zonecast.sources.tables import HOURLY_FACTS
 from zonecast.streaming.io import append_batch, read_changelog
 
@@ -82,8 +82,7 @@ def ingest_hourly_facts(facts: DataFrame, facts_path: str, quarantine_path: str)
     tables. Rows are classified once and the classified set is checkpointed so
     the two writes read the same result.
     """
-    checkpoint_root(facts.sparkSession)
-    classified = classify_hourly_facts(facts).checkpoint(eager=True)
+    classified = durable(classify_hourly_facts(facts))
     good = classified.where(F.col("reason").isNull()).drop("reason")
     bad = classified.where(F.col("reason").isNotNull())
     good.write.mode("overwrite").parquet(facts_path)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from zonecast.plans import arrivals as A
 from zonecast.plans import boundary as B
 from zonecast.plans import profile as P
-from zonecast.session import checkpoint_root
+from zonecast.session import durable
 from zonecast.sources import json_sink as S
 
 REPORT_SCHEMA = T.StructType([
@@ -61,15 +61,15 @@ def arrival_lines(log: DataFrame, t: str | datetime = A.DEFAULT_T, source: str =
     return S.lines(head, st)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialise(lines: DataFrame) -> DataFrame:
+    """Sort the lines for publication and store them (reliable checkpoint)."""
+    return durable(S.in_order(lines))
 
 
 def _publish(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
     rows = []
     for product, lines_df in built.items():
-        w = S.write_lines(lines_df, f"{out_dir.rstrip('/')}/{product}")
+        w = S.write_lines(lines_df, f"{out_dir.rstrip('/')}/{product}", ordered=True)
         rows.append((product, w.items, w.detail if product != "boundary" else 0, w.bytes))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 

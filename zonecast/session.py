@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,3 +57,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    The rows are cached for the duration of the checkpoint: writing the
+    checkpoint files runs a second job over the same plan, which would
+    otherwise compute it again. The cache is released once the files exist;
+    later reads (and recovery after a lost executor) use the files.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored

@@ -44,12 +44,21 @@ class Written:
     bytes: int
 
 
-def write_lines(product: DataFrame, path: str) -> Written:
-    """Overwrite ``path`` with the product's lines in order and measure them."""
+def in_order(product: DataFrame) -> DataFrame:
+    """The product's lines sorted for publication (header first)."""
+    return product.orderBy("kind", "sort_key")
+
+
+def write_lines(product: DataFrame, path: str, ordered: bool = False) -> Written:
+    """Overwrite ``path`` with the product's lines in order and measure them.
+
+    ``ordered`` says the lines are already stored in publication order (sorted,
+    then checkpointed), so no second sort is needed.
+    """
     obs = Observation()
     # Observed above the sort: the range shuffle's sampling pass runs the plan
     # below it once more, which would count the lines twice.
-    measured = product.orderBy("kind", "sort_key").observe(
+    measured = (product if ordered else in_order(product)).observe(
         obs,
         F.count(F.when(F.col("kind") == ENTITY, 1)).alias("items"),
         F.coalesce(F.sum("detail"), F.lit(0)).alias("detail"),
