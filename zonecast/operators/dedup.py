@@ -33,3 +33,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
                       *[F.col(c) for c in rest])
     best = df.groupBy(*keys).agg(F.max(packed).alias("_zc_best"))
     return best.select(*keys, *[F.col("_zc_best")[c].alias(c) for c in rest]).select(*df.columns)
+
+
+def row_counts(df: DataFrame, name: str = "n") -> DataFrame:
+    """Each distinct row once with the number of times it occurs.
+
+    Shuffled on the whole row first, for the same reason as
+    :func:`exact_distinct`: repeats are rare, so a map-side combine saves little.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.text import LINE_LABELS, canonical_name, line_label, strip_space
 from zonecast.functions.timefmt import epoch_micros, seconds_between
-from zonecast.operators.dedup import exact_distinct
+from zonecast.operators.dedup import exact_distinct, row_counts
 from zonecast.operators.ordering import successive_pairs, with_sessions
 
 
@@ -96,7 +96,7 @@ def distinct_trains_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def duplicate_poll_report(log: DataFrame) -> DataFrame:
     """(run, station as stored) polls whose rows contain exact repeats."""
-    per_row = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = row_counts(log, "_n")
     g = per_row.groupBy("dag_run_id", "statn_nm").agg(F.sum("_n").alias("rows"),
                                                       F.count(F.lit(1)).alias("distinct_rows"))
     return (g.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
@@ -195,7 +195,7 @@ def line_label_coverage(log: DataFrame) -> DataFrame:
 
 def run_health(log: DataFrame) -> DataFrame:
     """Per run: size, replayed rows, stations, poll time spread and worst load delay."""
-    per_row = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = row_counts(log, "_n")
     per_row = with_station(per_row, log).withColumn("_lag", seconds_between("event_at", "ingested_at"))
     g = per_row.groupBy("dag_run_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
