@@ -161,3 +161,37 @@ def test_profile_stream_resumes_without_double_counting(spark, hourly):
     run_to_completion(HST.profile_stream(stream(spark, folder, HOURLY_FACTS, 2), f"{out}/t", f"{out}/ck"))
     assert not mismatches(HST.read_profile(spark, f"{out}/t"), zone_hour_means(hourly).toPandas(),
                           rounded={"bus": 0.001, "parking": 0.001})
+
+
+def test_compacted_change_logs_give_the_same_results(spark, hourly):
+    log = log_rows(spark)
+    first, second = log.randomSplit([0.5, 0.5], seed=2)
+    h1, h2 = hourly.randomSplit([0.5, 0.5], seed=4)
+    landing_log, landing_hourly = tempfile.mkdtemp(prefix="zonecast-landing-"), tempfile.mkdtemp(prefix="zonecast-landing-")
+    out = tempfile.mkdtemp(prefix="zonecast-out-")
+    jobs = [
+        (landing_log, ARRIVAL_LOG, AST.window_counts_stream, AST.compact_window_counts, "w"),
+        (landing_log, ARRIVAL_LOG, AST.latest_poll_stream, AST.compact_latest_polls, "p"),
+        (landing_hourly, HOURLY_FACTS, HST.profile_stream, HST.compact_profile, "m"),
+        (landing_hourly, HOURLY_FACTS, HST.upsert_stream, HST.compact_state, "u"),
+    ]
+    first.write.mode("append").parquet(landing_log)
+    h1.write.mode("append").parquet(landing_hourly)
+    for folder, schema, start, compact, key in jobs:
+        run_to_completion(start(stream(spark, folder, schema), f"{out}/{key}", f"{out}/{key}-ck"))
+        assert compact(spark, f"{out}/{key}") is not None
+    second.write.mode("append").parquet(landing_log)
+    h2.write.mode("append").parquet(landing_hourly)
+    for folder, schema, start, _, key in jobs:
+        run_to_completion(start(stream(spark, folder, schema), f"{out}/{key}", f"{out}/{key}-ck"))
+
+    ref_w = f"{out}/ref-w"
+    run_to_completion(AST.window_counts_stream(stream(spark, landing_log, ARRIVAL_LOG), ref_w, f"{ref_w}-ck"))
+    assert not mismatches(AST.read_window_counts(spark, f"{out}/w"), AST.read_window_counts(spark, ref_w).toPandas())
+    batch_board = AST.read_latest_board(spark, f"{out}/p")
+    ref_p = f"{out}/ref-p"
+    run_to_completion(AST.latest_poll_stream(stream(spark, landing_log, ARRIVAL_LOG), ref_p, f"{ref_p}-ck"))
+    assert not mismatches(batch_board, AST.read_latest_board(spark, ref_p).toPandas())
+    assert not mismatches(HST.read_profile(spark, f"{out}/m"), zone_hour_means(hourly).toPandas(),
+                          rounded={"bus": 0.001, "parking": 0.001})
+    assert not mismatches(HST.read_current_state(spark, f"{out}/u"), H.hourly_facts_upsert(hourly).toPandas())

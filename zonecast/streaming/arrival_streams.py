@@ -11,7 +11,8 @@ from zonecast.functions.text import canonical_name, run_day
 from zonecast.functions.timefmt import from_epoch_micros, minute_text, seconds_between
 from zonecast.plans.arrivals import train_columns, train_order
 from zonecast.sources.tables import ARRIVAL_LOG, RUN_DAY
-from zonecast.streaming.io import BATCH_COLUMN, append_batch, event_time, path_exists, read_changelog
+from zonecast.streaming.io import (BATCH_COLUMN, append_batch, compact_changelog, event_time, path_exists,
+                                   read_changelog)
 
 LOG_COLUMNS = [f.name for f in ARRIVAL_LOG.fields]
 LATE_AFTER_S = 3600
@@ -136,6 +137,11 @@ def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
                        F.col("_b.polls").alias("polls"), F.col("_b.trains").alias("trains"))
 
 
+def compact_window_counts(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the current window counts so later reads skip the batches before it."""
+    return compact_changelog(spark, table, read_window_counts(spark, table))
+
+
 def newest_poll_rows(rows: DataFrame) -> DataFrame:
     """Rows of each station's newest (event_at, run) poll; stations as stored."""
     newest = rows.groupBy("statn_nm").agg(F.max(F.struct("event_at", "dag_run_id")).alias("_p")).select(
@@ -158,6 +164,12 @@ def latest_poll_stream(source: DataFrame, table: str, checkpoint: str) -> Stream
             .trigger(availableNow=True).start())
 
 
+def compact_latest_polls(spark: SparkSession, table: str) -> int | None:
+    """Snapshot each station's newest poll so later reads skip the batches before it."""
+    rows = newest_poll_rows(read_changelog(spark, table, ARRIVAL_LOG).select(*LOG_COLUMNS)).dropDuplicates()
+    return compact_changelog(spark, table, rows)
+
+
 def read_latest_board(spark: SparkSession, table: str) -> DataFrame:
     """The current board: distinct rows of each station's newest poll, positioned."""
     rows = newest_poll_rows(read_changelog(spark, table, ARRIVAL_LOG).select(*LOG_COLUMNS)).dropDuplicates()

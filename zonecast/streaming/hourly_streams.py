@@ -11,7 +11,7 @@ from zonecast.functions.rounding import round_half_even
 from zonecast.plans.hourly_stats import FACT_COLUMNS, hourly_facts_upsert
 from zonecast.plans.metrics import METRICS, PROFILE_PLACES, zoned
 from zonecast.sources.tables import HOURLY_FACTS
-from zonecast.streaming.io import BATCH_COLUMN, append_batch, read_changelog
+from zonecast.streaming.io import BATCH_COLUMN, append_batch, compact_changelog, read_changelog
 
 MEANS_STATE = T.StructType([
     T.StructField("code", T.StringType()),
@@ -39,14 +39,23 @@ def profile_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQ
             .trigger(availableNow=True).start())
 
 
-def read_profile(spark: SparkSession, table: str, places: int = PROFILE_PLACES) -> DataFrame:
-    """Latest means per zone-hour from the change log, rounded for publication."""
+def _latest_means(spark: SparkSession, table: str) -> DataFrame:
     log = read_changelog(spark, table, MEANS_STATE)
     rest = [f.name for f in MEANS_STATE.fields if f.name not in ("code", "hour")]
     best = log.groupBy("code", "hour").agg(F.max(F.struct(F.col(BATCH_COLUMN), *rest)).alias("_b"))
-    return best.select("code", "hour",
-                       *[round_half_even(F.col(f"_b.{n}"), places).alias(n) for n, _, _ in METRICS],
-                       *[F.col(f"_b.{n}_days").alias(f"{n}_days") for n, _, _ in METRICS])
+    return best.select("code", "hour", *[F.col(f"_b.{c}").alias(c) for c in rest])
+
+
+def read_profile(spark: SparkSession, table: str, places: int = PROFILE_PLACES) -> DataFrame:
+    """Latest means per zone-hour from the change log, rounded for publication."""
+    m = _latest_means(spark, table)
+    return m.select("code", "hour", *[round_half_even(n, places).alias(n) for n, _, _ in METRICS],
+                    *[f"{n}_days" for n, _, _ in METRICS])
+
+
+def compact_profile(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the unrounded means so later reads skip the batches before it."""
+    return compact_changelog(spark, table, _latest_means(spark, table))
 
 
 def upsert_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -66,3 +75,8 @@ def upsert_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQu
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     """Current facts: one row per zone-hour (latest load), null-code rows once each."""
     return hourly_facts_upsert(read_changelog(spark, table, HOURLY_FACTS).select(*FACT_COLUMNS))
+
+
+def compact_state(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the current facts so later reads skip the batches before it."""
+    return compact_changelog(spark, table, read_current_state(spark, table))

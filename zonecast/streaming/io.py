@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,12 +64,68 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
 
+def snapshot_folder(table: str) -> str:
+    return f"{table.rstrip('/')}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    folder = snapshot_folder(table)
+    if not path_exists(spark, folder):
+        return None
+    fs, p = _fs_status(spark, folder)
+    done = {}
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{BATCH_COLUMN}=") and \
+                path_exists(spark, f"{st.getPath().toString()}/_SUCCESS"):
+            done.setdefault(int(name.split("=", 1)[1].split(".", 1)[0]), name)
+    if not done:
+        return None
+    top = max(done)
+    return top, f"{folder}/{done[top]}"
+
+
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All change-log rows (an empty frame with ``schema`` if nothing was written)."""
+    """Change-log rows to reduce: the latest snapshot plus the batches after it.
+
+    Without a snapshot that is the whole log; an empty frame with ``schema`` if
+    nothing was written. Each log file holds one batch id, so the filter on
+    newer batches skips older files by their statistics.
+    """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    if not path_exists(spark, table):
+    parts = []
+    latest = _latest_snapshot(spark, table)
+    snap = None
+    if latest is not None:
+        snap, path = latest
+        parts.append(spark.read.schema(schema).parquet(path).withColumn(BATCH_COLUMN, F.lit(snap).cast("long")))
+    if path_exists(spark, table):
+        log = spark.read.schema(full).parquet(table)
+        parts.append(log if snap is None else log.where(F.col(BATCH_COLUMN) > snap))
+    if not parts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact_changelog(spark: SparkSession, table: str, state: DataFrame) -> int | None:
+    """Store ``state`` (the reduced change log) as a snapshot of the newest batch.
+
+    ``state`` must have the change log's columns without the batch id and be
+    computed from the log as it stands. Nothing is deleted or overwritten: each
+    snapshot gets a folder of its own, and readers start from the newest
+    complete one, skipping the batches it covers. Returns the batch id covered,
+    or None when the log is empty.
+    """
+    if not path_exists(spark, table):
+        return None
+    top = spark.read.parquet(table).agg(F.max(BATCH_COLUMN)).first()[0]
+    if top is None:
+        return None
+    state.write.parquet(f"{snapshot_folder(table)}/{BATCH_COLUMN}={int(top)}.{uuid.uuid4().hex[:12]}")
+    return int(top)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
