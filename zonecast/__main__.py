@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--tables", required=True)
     j.add_argument("--out", default=None, help="write the result here instead of printing it")
     j.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    j.add_argument("--overwrite", action="store_true", help="replace an existing result folder")
     j.add_argument("--show", type=int, default=20)
     sub.add_parser("list", help="list the jobs")
     args = p.parse_args(argv)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     df = getattr(queries, args.job)(spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").format(args.format).save(args.out)
+        df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0
