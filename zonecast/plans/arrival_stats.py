@@ -291,7 +291,8 @@ from subway_arrival where btrain_no is not null group by 1, 2
 
 # DuckDB statement of the repeated polls.
 DUPLICATE_POLL_REPORT_SQL = """
-select dag_run_id, statn_nm, sum(n) as rows, count(*) as distinct_rows, sum(n) - count(*) as repeated
+select dag_run_id, statn_nm, cast(sum(n) as bigint) as rows, count(*) as distinct_rows,
+       cast(sum(n) - count(*) as bigint) as repeated
 from (select *, count(*) as n from subway_arrival group by all) g
 group by 1, 2 having sum(n) > count(*)
 """

@@ -150,6 +150,6 @@ with m as (select admin_dong_code as code, hour(hour_at) as hour, count(bus_cong
                   count(subway_wait_avg_s) as subway, count(parking_occupancy_avg) as parking
            from transit_dong_hourly where admin_dong_code is not null and hour_at is not null group by 1, 2),
 s as (unpivot m on bus, subway, parking into name metric value n)
-select code, metric, count(case when n > 0 then 1 end) as filled_hours, sum(n) as observations
+select code, metric, count(case when n > 0 then 1 end) as filled_hours, cast(sum(n) as bigint) as observations
 from s group by 1, 2
 """

@@ -271,7 +271,8 @@ with u as (
   union all select admin_dong_code, 0, 1, 0, 0 from admin_dong
   union all select admin_dong_code, 0, 0, case when boundary_wkt is not null then 1 else 0 end,
                    case when boundary_wkt is null then 1 else 0 end from admin_dong_boundary)
-select code, sum(f) as fact_rows, sum(d) as dim_rows, sum(s) as shapes, sum(n) as null_shapes
+select code, cast(sum(f) as bigint) as fact_rows, cast(sum(d) as bigint) as dim_rows,
+       cast(sum(s) as bigint) as shapes, cast(sum(n) as bigint) as null_shapes
 from u where code is not null group by 1
 """
 
