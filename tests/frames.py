@@ -9,6 +9,8 @@ import pandas as pd
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim == 1):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):

@@ -125,3 +125,25 @@ select p.code, min(cast(x as double)) as min_lon, max(cast(x as double)) as max_
 from pts p
 group by p.code
 """
+
+
+# DuckDB statement of the shape sizes, counting separators of the parenthesised text.
+BOUNDARY_SHAPE_STATS_SQL = r"""
+with u as (
+  select admin_dong_code as code, boundary_wkt as w,
+         row_number() over (order by admin_dong_code, boundary_wkt) as position,
+         upper(regexp_extract(boundary_wkt, '^\s*([A-Za-z]+)', 1)) as kw,
+         regexp_replace(boundary_wkt, '\s+', '', 'g') as c
+  from admin_dong_boundary where admin_dong_code is not null and boundary_wkt is not null)
+select position, code,
+       case kw when 'POLYGON' then 'Polygon' when 'MULTIPOLYGON' then 'MultiPolygon' when 'POINT' then 'Point'
+               when 'LINESTRING' then 'LineString' when 'MULTIPOINT' then 'MultiPoint'
+               when 'MULTILINESTRING' then 'MultiLineString' end as geometry_type,
+       cast(case kw when 'POLYGON' then 1
+                    when 'MULTIPOLYGON' then (length(c) - length(replace(c, ')),((', ''))) / 5 + 1
+                    else 0 end as integer) as polygons,
+       cast(case when kw in ('POLYGON', 'MULTIPOLYGON')
+                 then (length(c) - length(replace(c, '),(', ''))) / 3 + 1 else 0 end as integer) as rings,
+       cast(len(regexp_extract_all(w, '(-?[0-9.]+)\s+(-?[0-9.]+)')) as integer) as vertices
+from u
+"""

@@ -153,3 +153,31 @@ s as (unpivot m on bus, subway, parking into name metric value n)
 select code, metric, count(case when n > 0 then 1 end) as filled_hours, cast(sum(n) as bigint) as observations
 from s group by 1, 2
 """
+
+
+# DuckDB statement of the 24-slot zone profile with names.
+ZONE_HOUR_PROFILE_SQL = """
+with m as (
+  select admin_dong_code as code, cast(hour(hour_at) as integer) as hour,
+         cast(printf('%.3f', avg(bus_congestion_avg)) as double) as bus,
+         cast(printf('%.3f', avg(subway_wait_avg_s)) as double) as subway,
+         cast(printf('%.3f', avg(parking_occupancy_avg)) as double) as parking,
+         count(bus_congestion_avg) as bus_n, count(subway_wait_avg_s) as subway_n,
+         count(parking_occupancy_avg) as parking_n
+  from transit_dong_hourly where admin_dong_code is not null and hour_at is not null group by 1, 2),
+z as (select code, map(list(hour), list(struct_pack(bus, subway, parking, bus_n, subway_n, parking_n))) as s
+      from m group by code),
+d as (select admin_dong_code as code,
+             arg_max(admin_dong, (admin_dong is not null, admin_dong, gu is not null, gu)) as name,
+             arg_max(gu, (admin_dong is not null, admin_dong, gu is not null, gu)) as gu
+      from admin_dong group by 1)
+select z.code, case when d.code is null then z.code else d.name end as name,
+       case when d.code is null then '' else d.gu end as gu,
+       [s[h].bus for h in range(24)] as m_bus,
+       [s[h].subway for h in range(24)] as m_subway,
+       [s[h].parking for h in range(24)] as m_parking,
+       [coalesce(s[h].bus_n, 0) for h in range(24)] as obs_bus,
+       [coalesce(s[h].subway_n, 0) for h in range(24)] as obs_subway,
+       [coalesce(s[h].parking_n, 0) for h in range(24)] as obs_parking
+from z left join d using (code)
+"""
