@@ -227,8 +227,10 @@ def train_sessions(spark: SparkSession, location: str) -> DataFrame:
 
 # Hourly facts ingest, merge and quality
 def hourly_facts_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """Current state: one row per (zone, hour) from the latest load; null-code rows once each."""
-    return H.hourly_facts_upsert(read_hourly_facts(spark, location))
+    """Merge the loads into a current-state table (one row per zone and hour) and return its state."""
+    table = f"{scratch_folder(spark, 'hourly-upsert')}/facts"
+    H.upsert_into_table(read_hourly_facts(spark, location), table, 0)
+    return H.read_current_facts(spark, table)
 
 
 def hourly_facts_asof_load(spark: SparkSession, location: str) -> DataFrame:
@@ -237,8 +239,10 @@ def hourly_facts_asof_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def hourly_facts_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Rows failing a check, unchanged, with the reason; repeats kept."""
-    return H.hourly_facts_quarantine(read_hourly_facts(spark, location))
+    """Check each row, write passing rows to the facts table and failing rows to quarantine; return the quarantine."""
+    root = scratch_folder(spark, "hourly-ingest")
+    H.ingest_hourly_facts(read_hourly_facts(spark, location), f"{root}/facts", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def hourly_gap_report(spark: SparkSession, location: str) -> DataFrame:
@@ -385,8 +389,10 @@ def hourly_upsert_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def arrival_log_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Valid rows, each distinct row once, all columns unchanged."""
-    return AI.valid_arrival_rows(read_arrival_log(spark, location))
+    """Append valid, de-duplicated rows to a log table laid out by run day; return the table."""
+    root = scratch_folder(spark, "arrival-ingest")
+    AI.ingest_arrival_log(spark, read_arrival_log(spark, location), f"{root}/log", f"{root}/quarantine")
+    return AST.read_log_table(spark, f"{root}/log")
 
 
 def station_link_components(spark: SparkSession, location: str) -> DataFrame:
