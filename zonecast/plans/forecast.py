@@ -55,7 +55,7 @@ def _fit(train: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
                                                       F.count(F.lit(1)).alias("zh_n"))
     overall = train.agg(F.avg("y").alias("_all"))
     zone = (train.groupBy("admin_dong_code").agg(F.avg("y").alias("_z")).withColumn("_k", F.lit(1))
-            .join(overall.withColumn("_k", F.lit(1)), "_k")
+            .join(F.broadcast(overall.withColumn("_k", F.lit(1))), "_k")
             .select("admin_dong_code", (F.col("_z") - F.col("_all")).alias("zone_offset")))
     return {
         "zh": (["admin_dong_code", "hour"], zh),
