@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import language_id, mixing, packing, sharding, toxicity
+from zonecast.llm import fingerprints, language_id, mixing, near_duplicates, packing, secrets, sharding, toxicity
 
 #: Tokenizer of packed sequences, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -46,6 +46,34 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document: numbers by known form, a digest of those, and all spans."""
+    found = secrets.scan(table(spark, location, "documents"))
+    known = [f.kind for f in secrets.FORMS]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(known))
+    return found.select("doc_id", *map(number, known), F.sha2(secrets.written(base).cast("binary"), 256).alias("base_sha256"),
+                        secrets.written(F.col("secrets")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Fingerprint of every document, and how like it an edited text and the next document are."""
+    compared = fingerprints.compare_with_edit(table(spark, location, "documents"))
+    return compared.select("doc_id", "n_chars", "edited_sha256", fingerprints.text_of(F.col("own")).alias("fingerprint"),
+                           fingerprints.text_of(F.col("edited")).alias("edited_fingerprint"),
+                           fingerprints.likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+                           fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """SimHash of every document over three-word shingles and its group within two bits."""
+    return near_duplicates.near_duplicate_groups(table(spark, location, "documents"), words_in_shingle=3, radius=2).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return packing.pack(table(spark, location, "documents"), vocabulary_file()).select(
