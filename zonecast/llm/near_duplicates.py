@@ -186,3 +186,14 @@ def near_duplicate_groups(docs: DataFrame, words_in_shingle: int = 3, radius: in
     smallest = known.groupBy("group").agg(F.min("first").alias("component_id"))
     named = known.join(smallest, "group").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, words_in_shingle: int = 3, radius: int = 2, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """One document of each group of near-duplicates, that with the smallest id, with all its columns.
+
+    Rows with equal ids count as one document, of which one row stays.
+    """
+    groups = near_duplicate_groups(docs, words_in_shingle, radius, id_col, text_col)
+    first = groups.select(F.col("component_id").alias("_first")).distinct()
+    return docs.join(first, quoted(id_col).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col])

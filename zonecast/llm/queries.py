@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import fingerprints, language_id, mixing, near_duplicates, packing, secrets, sharding, toxicity
+from zonecast.llm import fingerprints, language_id, mixing, near_duplicates, neighbours, packing, repeated_passages, secrets, sharding, toxicity
 
 #: Tokenizer of packed sequences, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -74,6 +74,20 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, to every twentieth vector."""
+    vectors = table(spark, location, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document holds."""
+    left = repeated_passages.remove_repeated(table(spark, location, "documents"))
+    spans = (F.size("removed") / 2).cast("long")
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), spans.alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return packing.pack(table(spark, location, "documents"), vocabulary_file()).select(

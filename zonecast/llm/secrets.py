@@ -157,3 +157,9 @@ def redacted(text: Column, spans: Column) -> Column:
     after = F.concat(F.transform(F.slice(merged, 2, F.size(merged)), lambda s: s["start"]), F.array(F.char_length(text)))
     kept = F.zip_with(merged, after, lambda s, end: F.substring(text, F.greatest(s["end"], F.lit(0)) + 1, end - F.greatest(s["end"], F.lit(0))))
     return F.when(F.size(spans) > 0, F.array_join(kept, REDACTED)).otherwise(text)
+
+
+def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with the secrets in its text replaced by a marker; null texts stay null."""
+    found = docs.withColumn("_secrets", find(F.coalesce(quoted(text_col).cast("string"), F.lit(""))))
+    return found.withColumn(text_col, redacted(quoted(text_col), F.col("_secrets"))).drop("_secrets")

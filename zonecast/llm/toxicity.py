@@ -8,13 +8,14 @@ exactly zero, so the model is a short list that every task can hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.llm.frames import quoted
 
@@ -141,21 +142,23 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(fitted["slot"][own].to_numpy(), fitted["weight"][own].to_numpy(), float(fitted["weight"][~own].iloc[0]), settings.bits)
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(row id, score): how likely each whole text is toxic, from 0 to 1.
+def score(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row and ``score``: how likely its whole text is toxic, from 0 to 1.
 
-    Null and empty texts get the score of a text without features.
+    Null and empty texts get the score of a text without features. A kept
+    column named ``score`` is replaced.
     """
-    rows = docs.select(quoted(id_col).alias("id"), word_hashes(quoted(text_col)).alias("words"))
+    kept = [quoted(c) for c in keep if c.lower() != "score"]
+    rows = docs.select(*kept, word_hashes(quoted(text_col)).alias("score"))
 
     def apply(batches):
         weights = model.dense()
         for b in batches:
             scores = []
-            for words in _texts(b, 1):
+            for words in _texts(b, b.num_columns - 1):
                 slots = features(words, model.bits)
                 slots = distinct(slots[weights[slots] != 0])
                 scores.append(_sigmoid(float(weights[slots].sum(dtype="float64")) + model.intercept))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(scores, pa.float64())], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(scores, pa.float64())], b.schema.names)
 
-    return rows.mapInArrow(apply, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(apply, StructType([*rows.schema.fields[:-1], StructField("score", DoubleType())]))
