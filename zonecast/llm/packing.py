@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,6 +28,8 @@ from zonecast.llm.frames import quoted
 GROUP_DOCS = 8192
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+#: A word of plain letters with what follows them.
+LETTERS_FIRST = re.compile(rb"([a-z]+)([^a-z'\x80-\xff]*)")
 #: Bytes of a text that are tokenised at a time.
 CHUNK = 4 << 20
 
@@ -34,26 +38,50 @@ class WordTokenizer:
     """Token ids of whole texts for tokenizers that never join words across white space.
 
     The ids of a text are then those of its words in a row, so a word is
-    encoded once and remembered.
+    encoded once and remembered. If the tokenizer ignores case and splits
+    letters from punctuation, spellings such as ``Word`` and ``word,`` share
+    the ids of ``word``, which need no normalising.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer = t = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.special = [x.content.lower().encode() for x in t.get_added_tokens_decoder().values()]
+        letters = string.ascii_lowercase
+        self.simple = bool(t.normalizer and t.pre_tokenizer and t.normalizer.normalize_str(letters.upper()) == letters
+                           and [x for x, _ in t.pre_tokenizer.pre_tokenize_str(f"{letters},{letters}1")] == [letters, ",", letters, "1"])
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words."""
+        rest, parts = [], {}
+        for w in words:
+            found = LETTERS_FIRST.fullmatch(w) if self.simple else None
+            if found:
+                parts[w] = found.groups()
+            else:
+                rest.append(w)
+        tokenize = self.tokenizer.model.tokenize
+        for head in {h for h, _ in parts.values()}.difference(self.known):
+            self.known[head] = b"".join([x.id.to_bytes(4, "little") for x in tokenize(head.decode())])
+        rest += {t for _, t in parts.values() if t}.difference(self.known, rest)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, np.asarray(c.ids, "<u4").tobytes()) for w, c in zip(rest, coded, strict=True))
+        self.known.update((w, self.known[h] + self.known[t]) for w, (h, t) in parts.items() if t)
 
     def ids(self, text: bytes) -> bytes:
         """Little-endian unsigned 32-bit ids of a UTF-8 text."""
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        folded = text.lower() if self.simple else text
+        if any(s in folded for s in self.special):  # these are case-sensitive
+            folded = text
+        words = folded.split()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        new = set(words).difference(self.known)
         if new:
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.asarray(c.ids, "<u4").tobytes()) for w, c in zip(new, coded, strict=True))
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
     def chunks(self, text: bytes) -> Iterator[bytes]:
