@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
 document with a smaller id. Sorting every suffix of a corpus would move it many
 times over, so only some suffixes are sorted: in each string of ``LENGTH``
-bytes the 16 bytes with the smallest hash are its anchor. Equal strings have
+bytes the 12 bytes with the smallest hash are its anchor. Equal strings have
 equal anchors at equal places, so they meet wherever suffixes that start with
 the same anchor meet.
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.frames import quoted
 
 #: Bytes of a string, of its anchor, and places that an anchor can have in a string.
-LENGTH, ANCHOR = 50, 16
+LENGTH, ANCHOR = 50, 12
 PLACES = LENGTH - ANCHOR + 1
 #: Bytes of text that a task works on together, and behind each range.
 CHUNK, RANGE = 4 << 20, 8 << 20
@@ -60,7 +60,7 @@ def stretches(w: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ``starts`` marks the places where a whole string starts.
     """
     n = len(starts)
-    h = (w[:n] * ODD) ^ w[8: n + 8]
+    h = (w[:n] * ODD) ^ w[ANCHOR - 8: n + ANCHOR - 8]
     h *= ODD
     least = (h & np.uint64(0xFFFFFFFF << 32)) | np.arange(n, dtype="uint64")
     reach = 1
@@ -120,8 +120,32 @@ def _by_document(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, ends: n
 
 ROW = pa.schema([("range", pa.int32()), ("id", pa.int64()), ("mark", pa.int64()), ("spans", pa.list_(pa.int64())), ("suffixes", pa.binary())])
 COLUMNS = "range int, id long, mark long, spans array<long>, suffixes binary"
-#: What travels with each suffix.
-SUFFIX = np.dtype([("id", "<i8"), ("mark", "<i8"), ("first", "<i8"), ("count", "u1"), ("place", "u1")])
+#: What travels with each suffix: the place of its document in the pack, where its strings start, how many, and the anchor's place.
+SUFFIX = np.dtype([("doc", "<u4"), ("first", "<i8"), ("count", "u1"), ("place", "u1")])
+DOCUMENT = np.dtype([("id", "<i8"), ("mark", "<i8")])
+#: Zstandard level of packed suffixes.
+LEVEL = 5
+
+
+def pack(docs: np.ndarray, heads: np.ndarray, body: np.ndarray) -> bytes:
+    """Documents, suffixes and their bytes in one compressed block, numbers by their first, second, ... bytes."""
+    columns = [np.ascontiguousarray(t[n]).view("u1").reshape(len(t), -1).T.tobytes() for t in (docs, heads) for n in t.dtype.names]
+    raw = b"".join([np.array([len(docs), len(heads)], "<i8").tobytes(), *columns, body.tobytes()])
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", compression_level=LEVEL).compress(raw, asbytes=True)
+
+
+def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    raw = pa.decompress(block[8:], int.from_bytes(block[:8], "little"), "zstd", asbytes=True)
+    at, tables = 16, []
+    for size, kind in zip(np.frombuffer(raw, "<i8", 2).tolist(), (DOCUMENT, SUFFIX), strict=True):
+        table = np.empty(size, kind)
+        for name in kind.names:
+            width = kind[name].itemsize
+            planes = np.frombuffer(raw, "u1", size * width, at).reshape(width, size)
+            table[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
+            at += size * width
+        tables.append(table)
+    return *tables, np.frombuffer(raw, "u1", offset=at)
 
 
 def _rows(spans, suffixes=()) -> pa.RecordBatch:
@@ -154,41 +178,31 @@ def suffixes(texts: list[tuple[int, int, int, bytes]], splitters: np.ndarray) ->
     at = first - begin[text] + offsets[text]
     gone = order[known]
     spans = _by_document(ids[text[gone]], marks[text[gone]], at[gone], at[gone] + count[gone] + LENGTH - 1)
-    new = order[~known]
-    new = new[sort_keys([w[anchor[new]], w[anchor[new] + 8]])[0]]
-    cuts = np.searchsorted(w[anchor[new]], splitters, "left")
+    new = np.sort(order[~known])
+    number = np.searchsorted(splitters, w[anchor[new]], "right")
     packed = []
-    for number, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(new)], strict=True)):
-        if a < b:
-            part = new[a:b]
-            head = np.empty(len(part), SUFFIX)
-            head["id"], head["mark"], head["first"] = ids[text[part]], marks[text[part]], at[part]
-            head["count"], head["place"] = count[part], anchor[part] - first[part]
-            body = data[ragged(first[part], count[part] + LENGTH - 1)]
-            raw = len(part).to_bytes(8, "little") + b"".join(head[n].tobytes() for n in SUFFIX.names) + body.tobytes()
-            packed.append((number, len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)))
+    for r in np.unique(number).tolist():
+        part = new[number == r]
+        of, doc = np.unique(text[part], return_inverse=True)
+        docs, heads = np.empty(len(of), DOCUMENT), np.empty(len(part), SUFFIX)
+        docs["id"], docs["mark"] = ids[of], marks[of]
+        heads["doc"], heads["first"], heads["count"], heads["place"] = doc, at[part], count[part], anchor[part] - first[part]
+        packed.append((r, pack(docs, heads, data[ragged(first[part], count[part] + LENGTH - 1)])))
     return _rows(spans, packed)
 
 
 def compare(blobs: list[bytes]) -> pa.RecordBatch:
     """Spans that the suffixes of one range show to be repeated."""
-    heads, bodies = [], []
-    for blob in blobs:
-        raw = pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True)
-        n, at = int.from_bytes(raw[:8], "little"), 8
-        head = np.empty(n, SUFFIX)
-        for name in SUFFIX.names:
-            head[name] = np.frombuffer(raw, SUFFIX[name], n, at)
-            at += n * SUFFIX[name].itemsize
-        heads.append(head)
-        bodies.append(np.frombuffer(raw, "uint8", offset=at))
-    head, w = np.concatenate(heads), words(np.concatenate(bodies))
+    docs, heads, bodies = zip(*map(unpack, blobs), strict=True)
+    for before, head in zip(np.cumsum([0, *map(len, docs)], dtype="uint32"), heads, strict=False):
+        head["doc"] += before
+    docs, head, w = np.concatenate(docs), np.concatenate(heads), words(np.concatenate(bodies))
     sizes = head["count"].astype("int64") + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
     anchor = begin + head["place"]
-    order, group = sort_keys([w[anchor], w[anchor + 8]])
-    doc = head["id"][order]
-    met = repeated(group, doc)  # anchors that only one document has need no comparison
+    order, group = sort_keys([w[anchor], w[anchor + ANCHOR - 8]])
+    ids = docs["id"][head["doc"]]
+    met = repeated(group, ids[order])  # anchors that only one document has need no comparison
     shared = np.zeros(group[-1] + 1, bool)
     shared[group[met]] = True
     keep = shared[group]
@@ -196,10 +210,10 @@ def compare(blobs: list[bytes]) -> pa.RecordBatch:
     count = head["count"][order].astype("int64")
     row, at = np.repeat(order, count), ragged(begin[order], count)
     string, same = sort_keys([string_hash(w, at) ^ (np.repeat(group, count).astype("uint64") * ODD)])
-    gone = string[repeated(same, head["id"][row[string]])] if len(string) else string
+    gone = string[repeated(same, ids[row[string]])] if len(string) else string
     row, at = row[gone], at[gone]
     at = head["first"][row] + at - begin[row]
-    return _rows(_by_document(head["id"][row], head["mark"][row], at, at + LENGTH))
+    return _rows(_by_document(ids[row], docs["mark"][head["doc"][row]], at, at + LENGTH))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, bytes]]]:
