@@ -25,8 +25,8 @@ from zonecast.llm.frames import quoted
 
 DIGEST_LANES, SKETCH_LANES = 8, 128
 MODULUS = 1 << 32
-#: Up to eight words, ended early by the end of a sentence.
-PHRASE = r"(?:[^\s.!?]+\s*){1,8}[.!?\s]*"
+#: Up to eight words, ended early by the end of a sentence or paragraph.
+PHRASE = r"(?:[^\s.!?]+[^\S\n]*){1,8}[.!?]*"
 #: Documents in a stretch of the id order, and most stretches.
 STRETCH, MOST_STRETCHES = 4096, 4096
 

@@ -125,8 +125,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     chosen = (labels.where(label.isin(0, 1) & quoted(id_col).isNotNull())
               .groupBy(quoted(id_col).alias("_id")).agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(settings.max_examples))
-    examples = (docs.select(quoted(id_col).alias("_id"), word_hashes(quoted(text_col)).alias("_words"))
+    examples = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"))
                 .join(F.broadcast(chosen), "_id")  # at most max_examples rows
+                .select("_id", "_label", word_hashes(F.col("_text")).alias("_words"))
                 .repartition(1).sortWithinPartitions(F.xxhash64("_id"), "_id", "_words").select("_words", "_label"))
 
     def learn(batches):
