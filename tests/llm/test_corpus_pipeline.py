@@ -17,7 +17,7 @@ def test_stages_keep_clean_documents(spark, tmp_path):
 
     # made-up rude word and password
     rows = [(i, text(i) + (" grobian" if i % 4 == 0 else ""), "en", f"s{i % 3}", 0) for i in range(400)]
-    rows += [(1000, text(1), "en", "s1", 0), (1001, text(3000) + " password=abc123xyz", "en", None, 0), (1002, None, None, None, None)]
+    rows += [(1000, text(1), "en", "s1", 0), (1001, text(960) + " password=abc123xyz", "en", None, 0), (1002, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
