@@ -169,10 +169,9 @@ def test_gap_report_counts_missing_hours(spark, shift):
     assert got == {"1": (1, 10, 9), "2": (1, 10, 9)}
 
 
-def test_large_loads_deduplicate_through_a_join(spark, monkeypatch):
+def test_loads_deduplicate_through_a_join(spark):
     from zonecast.streaming import arrival_streams as AST
 
-    monkeypatch.setattr(AST, "RUN_FILTER_LIMIT", 0)
     log = arrivals(spark, [{"event_at": f"2026-07-13 10:0{i}:00", "dag_run_id": f"r{i}"} for i in range(4)])
     folder = tempfile.mkdtemp(prefix="zonecast-ingest-") + "/log"
     assert AST.append_new_rows(spark, log, folder) == 4

@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--tables", required=True)
     j.add_argument("--out", default=None, help="write the result here instead of printing it")
     j.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    j.add_argument("--target", default=None, help="folder where an ingest or streaming job keeps its tables between runs")
     j.add_argument("--overwrite", action="store_true", help="replace an existing result folder")
     j.add_argument("--show", type=int, default=20)
     sub.add_parser("list", help="list the jobs")
@@ -60,9 +61,11 @@ def main(argv: list[str] | None = None) -> int:
         for row in report.collect():
             print(f"{row['product']:9s} items={row['items']} detail={row['detail']} bytes={row['bytes']}")
         return 0
-    df = getattr(queries, args.job)(spark, args.tables)
+    lasting = {"target": args.target} if args.target else {}
+    df = getattr(queries, args.job)(spark, args.tables, **lasting)
     if args.out:
-        df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).save(args.out)
+        options = {"ignoreNullFields": "false"} if args.format == "json" else {}
+        df.write.mode("overwrite" if args.overwrite else "errorifexists").format(args.format).options(**options).save(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -26,20 +26,23 @@ def export_stamp(fixed: str | None = None) -> Column:
 
 
 def parse_instant(value: str | datetime) -> datetime:
-    """Validate a wall-clock time parameter before any data is read."""
+    """Validate a wall-clock time parameter before any data is read; zone offsets are refused."""
     if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
+        if value.tzinfo is not None:
+            raise ValueError(f"expected a wall-clock time without a zone: {value}")
+        return value
     if not isinstance(value, str):
         raise TypeError(f"expected a timestamp text, got {type(value).__name__}")
     try:
-        return datetime.fromisoformat(value.strip())
+        found = datetime.fromisoformat(value.strip())
     except ValueError as exc:
         raise ValueError(f"not a timestamp: {value!r}") from exc
+    return parse_instant(found)
 
 
 def instant_text(value: datetime) -> str:
-    """Canonical 'yyyy-MM-dd HH:mm:ss' text of a parameter time."""
-    return value.strftime("%Y-%m-%d %H:%M:%S")
+    """Canonical 'yyyy-MM-dd HH:mm:ss' text of a parameter time, with its microseconds if it has any."""
+    return value.isoformat(sep=" ")
 
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

@@ -25,11 +25,10 @@ def valid_arrival_rows(log: DataFrame) -> DataFrame:
 def ingest_arrival_log(spark: SparkSession, log: DataFrame, table: str, quarantine: str) -> dict[str, int]:
     """Append new valid rows to the log table (by event date) and invalid rows to quarantine.
 
-    Appending the same input again adds nothing to the log table.
+    Appending the same input again adds nothing to either table.
     """
     added = append_new_rows(spark, valid_arrival_rows(log), table)
-    bad = invalid_arrival_rows(log)
-    bad.write.mode("append").parquet(quarantine)
+    append_new_rows(spark, invalid_arrival_rows(log), quarantine)
     return {"appended": added}
 
 

@@ -17,10 +17,10 @@ def board_change_feed(log: DataFrame) -> DataFrame:
     repeated reports of one train in a poll keep the smallest seconds.
     change = 'appeared', 'left' or 'eta_changed'.
     """
-    d = distinct_rows(log).where(F.col("btrain_no").isNotNull())
-    trains = (d.groupBy("station", "event_at", "dag_run_id", "subway_id", "btrain_no")
+    d = distinct_rows(log)
+    trains = (d.where(F.col("btrain_no").isNotNull()).groupBy("station", "event_at", "dag_run_id", "subway_id", "btrain_no")
               .agg(F.min("barvl_dt_sec").alias("eta")))
-    polls = trains.select("station", F.struct("event_at", "dag_run_id").alias("poll")).distinct()
+    polls = d.select("station", F.struct("event_at", "dag_run_id").alias("poll")).distinct()
     pairs = successive_pairs(polls, ["station"], "poll")
     prev = (pairs.join(trains.withColumn("prev", F.struct("event_at", "dag_run_id")), ["station", "prev"])
             .select(F.col("station").alias("p_station"), F.col("prev").alias("p_prev"), F.col("next").alias("p_next"),

@@ -8,7 +8,7 @@ position. A shape that is not supported 2-D WKT fails the job through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions import wkt as W
@@ -17,11 +17,20 @@ from zonecast.operators.ordering import with_global_position
 COORD_PLACES = 5
 
 
+def well_formed(wkt: Column | str, gtype: Column) -> Column:
+    """Supported 2-D WKT with finite coordinates and closed rings."""
+    return F.when(W.is_valid(wkt, gtype), W.all_finite(wkt, gtype) & W.rings_closed(wkt, gtype)).otherwise(F.lit(False))
+
+
 def usable_shapes(boundaries: DataFrame) -> DataFrame:
-    """Rows with a code and a WKT, with a checked ``geometry_type``."""
+    """Rows with a code and a WKT, with a checked ``geometry_type``.
+
+    A shape fails the job if it is not supported 2-D WKT, has a coordinate that
+    is not finite, or has a ring that is not closed.
+    """
     rows = boundaries.where(F.col("admin_dong_code").isNotNull() & F.col("boundary_wkt").isNotNull())
     gtype = W.geometry_type("boundary_wkt")
-    ok = W.is_valid("boundary_wkt", gtype)
+    ok = well_formed("boundary_wkt", gtype)
     message = F.concat(F.lit("unsupported or malformed WKT for zone "), F.col("admin_dong_code"),
                        F.lit(": "), F.substring("boundary_wkt", 1, 80))
     return rows.withColumn("geometry_type", F.when(ok, gtype).otherwise(F.raise_error(message)))
@@ -95,8 +104,7 @@ def boundary_ingest_validation(boundaries: DataFrame) -> DataFrame:
     """
     code, wkt = F.col("admin_dong_code"), F.col("boundary_wkt")
     gtype = W.geometry_type(wkt)
-    valid = W.is_valid(wkt, gtype)
-    good = F.when(valid, W.all_finite(wkt, gtype) & W.rings_closed(wkt, gtype)).otherwise(F.lit(False))
+    good = well_formed(wkt, gtype)
     with_wkt = (boundaries.where(code.isNotNull() & wkt.isNotNull())
                 .groupBy(code.alias("_code")).agg(F.count(F.lit(1)).alias("_shapes")))
     j = boundaries.join(with_wkt, code.eqNullSafe(F.col("_code")), "left")

@@ -56,10 +56,11 @@ def _fit(train: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
     overall = train.agg(F.avg("y").alias("_all"))
     zone = (train.groupBy("admin_dong_code").agg(F.avg("y").alias("_z")).withColumn("_k", F.lit(1))
             .join(F.broadcast(overall.withColumn("_k", F.lit(1))), "_k")
-            .select("admin_dong_code", (F.col("_z") - F.col("_all")).alias("zone_offset")))
+            .select("admin_dong_code", F.col("_z").alias("zone_mean"), (F.col("_z") - F.col("_all")).alias("zone_offset")))
     return {
         "zh": (["admin_dong_code", "hour"], zh),
         "zone": (["admin_dong_code"], zone),
+        "all": ([], overall.withColumnRenamed("_all", "all_mean")),
         "zhd": stats(["admin_dong_code", "hour", "day_type"], "zhd"),
         "h": stats(["hour"], "h"),
         "hd": stats(["hour", "day_type"], "hd"),
@@ -88,10 +89,15 @@ def _candidates() -> dict[str, Column]:
 def _predict(fitted: dict[str, tuple[list[str], DataFrame]], rows: DataFrame) -> DataFrame:
     out = rows
     for keys, table in fitted.values():
-        out = out.join(table, keys, "left")
+        out = out.join(table, keys, "left") if keys else out.crossJoin(F.broadcast(table))  # one row
     lo, hi = BUS_RANGE
-    return out.select(*rows.columns, *[F.least(F.greatest(c, F.lit(lo)), F.lit(hi)).alias(n)
-                                       for n, c in _candidates().items()])
+
+    def bounded(c: Column) -> Column:
+        """An hour without training rows gets its zone's mean, a new zone the overall one."""
+        known = F.coalesce(c, "zone_mean", "all_mean")
+        return F.when(known.isNotNull(), F.least(F.greatest(known, F.lit(lo)), F.lit(hi)))
+
+    return out.select(*rows.columns, *[bounded(c).alias(n) for n, c in _candidates().items()])
 
 
 def choose_predictor(obs: DataFrame, train_end: datetime, validation_days: int = VALIDATION_DAYS) -> str:

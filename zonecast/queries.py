@@ -334,63 +334,65 @@ def boundary_name_mismatch(spark: SparkSession, location: str) -> DataFrame:
 
 # Streaming jobs: each runs its stream over the table until all available files
 # are processed (a restart resumes from the checkpoint) and returns the result.
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    root = scratch_folder(spark, purpose)
+# With a ``target`` folder, tables and checkpoints last there, and the next run
+# goes on from them; without one, each run starts in a folder of its own.
+def _stream_dirs(spark: SparkSession, purpose: str, target: str | None) -> tuple[str, str]:
+    root = target or scratch_folder(spark, purpose)
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def arrival_log_stream_dedup(spark: SparkSession, location: str) -> DataFrame:
+def arrival_log_stream_dedup(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Continuously append each distinct log row once, however late a repeat arrives."""
-    table, ckpt = _stream_dirs(spark, "log-dedup-stream")
+    table, ckpt = _stream_dirs(spark, "log-dedup-stream", target)
     source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
     run_to_completion(AST.dedup_log_stream(source, table, ckpt))
     return AST.read_log_table(spark, table)
 
 
-def late_rows_quarantine_stream(spark: SparkSession, location: str) -> DataFrame:
+def late_rows_quarantine_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream the arrival log, diverting rows loaded over an hour late; returns the quarantine."""
-    root = scratch_folder(spark, "late-rows-stream")
+    root = target or scratch_folder(spark, "late-rows-stream")
     source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
     for q in AST.quarantine_late_stream(source, f"{root}/main", f"{root}/quarantine", f"{root}/checkpoint"):
         run_to_completion(q)
     return spark.read.schema(ARRIVAL_LOG).parquet(f"{root}/quarantine")
 
 
-def station_window_counts_stream(spark: SparkSession, location: str) -> DataFrame:
+def station_window_counts_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream polls and distinct rows per station and 10-minute window."""
-    table, ckpt = _stream_dirs(spark, "window-counts-stream")
+    table, ckpt = _stream_dirs(spark, "window-counts-stream", target)
     source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
     run_to_completion(AST.window_counts_stream(source, table, ckpt))
     return AST.read_window_counts(spark, table)
 
 
-def station_latest_poll_stream(spark: SparkSession, location: str) -> DataFrame:
+def station_latest_poll_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream the log into a board of each station's newest poll."""
-    table, ckpt = _stream_dirs(spark, "latest-poll-stream")
+    table, ckpt = _stream_dirs(spark, "latest-poll-stream", target)
     source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
     run_to_completion(AST.latest_poll_stream(source, table, ckpt))
     return AST.read_latest_board(spark, table)
 
 
-def profile_stream(spark: SparkSession, location: str) -> DataFrame:
+def profile_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream hourly facts into zone x hour-of-day means."""
-    table, ckpt = _stream_dirs(spark, "profile-stream")
+    table, ckpt = _stream_dirs(spark, "profile-stream", target)
     source = stream_table(spark, location, TABLE_NAMES["hourly_facts"], HOURLY_FACTS)
     run_to_completion(HST.profile_stream(source, table, ckpt))
     return HST.read_profile(spark, table)
 
 
-def hourly_upsert_stream(spark: SparkSession, location: str) -> DataFrame:
+def hourly_upsert_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream hourly fact loads into the current-state table."""
-    table, ckpt = _stream_dirs(spark, "upsert-stream")
+    table, ckpt = _stream_dirs(spark, "upsert-stream", target)
     source = stream_table(spark, location, TABLE_NAMES["hourly_facts"], HOURLY_FACTS)
     run_to_completion(HST.upsert_stream(source, table, ckpt))
     return HST.read_current_state(spark, table)
 
 
-def arrival_log_ingest(spark: SparkSession, location: str) -> DataFrame:
+def arrival_log_ingest(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Append valid, de-duplicated rows to a log table laid out by run day; return the table."""
-    root = scratch_folder(spark, "arrival-ingest")
+    root = target or scratch_folder(spark, "arrival-ingest")
     AI.ingest_arrival_log(spark, read_arrival_log(spark, location), f"{root}/log", f"{root}/quarantine")
     return AST.read_log_table(spark, f"{root}/log")
 

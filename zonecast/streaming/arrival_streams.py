@@ -2,62 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.text import canonical_name, run_day
-from zonecast.functions.timefmt import from_epoch_micros, minute_text, seconds_between
+from zonecast.functions.timefmt import epoch_micros, from_epoch_micros, minute_text, seconds_between
 from zonecast.plans.arrivals import train_columns, train_order
 from zonecast.sources.tables import ARRIVAL_LOG, RUN_DAY
-from zonecast.streaming.io import (BATCH_COLUMN, append_batch, compact_changelog, event_time, path_exists,
-                                   read_changelog)
+from zonecast.streaming.io import append_batch, compact_changelog, path_exists, read_changelog
 
 LOG_COLUMNS = [f.name for f in ARRIVAL_LOG.fields]
 LATE_AFTER_S = 3600
 WINDOW_MINUTES = 10
-LATE_ALLOWANCE = "49 hours"
+# Files that a load writes for each day at most.
+RUN_BUCKETS = 4
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> list:
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-# Most run ids a load may list in a pushed-down filter; larger loads use a join.
-RUN_FILTER_LIMIT = 10_000
-
-
 def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append the distinct rows not yet in ``table``, laid out by ``run_day``.
 
     The layout column is the date embedded in the run id, so the arrival board
     can prune partitions when it reads one run. A repeat has the same run id as
-    its original, so only the table rows of the load's own runs are compared. When the load
-    names few runs, the ids become a filter pushed to the Parquet scan (files
-    are written sorted by run id, so row-group statistics skip the rest);
-    otherwise a semi-join on the runs does the same without collecting them.
-    Rerunning with the same input appends nothing.
+    its original, so only the table rows of the load's own runs are compared.
+    Rows of a run lie together, sorted by run id, so row-group statistics skip
+    the others. Rerunning with the same input appends nothing.
     """
     fresh = rows.select(*LOG_COLUMNS).dropDuplicates(LOG_COLUMNS).withColumn(RUN_DAY, run_day("dag_run_id"))
     if path_exists(spark, table):
         keys = fresh.select(RUN_DAY, "dag_run_id").distinct()
-        have = spark.read.parquet(table)
-        if keys.count() <= RUN_FILTER_LIMIT:
-            pairs = keys.collect()
-            days = sorted({k[RUN_DAY] for k in pairs})
-            runs = sorted({k["dag_run_id"] for k in pairs})
-            have = have.where(F.col(RUN_DAY).isin(days) & F.col("dag_run_id").isin(runs))
-        else:
-            have = have.join(keys, [RUN_DAY, "dag_run_id"], "left_semi")
-        have = have.select(*LOG_COLUMNS)
+        have = spark.read.schema(fresh.schema).parquet(table)
+        have = have.join(keys, _null_safe_on(have, keys, [RUN_DAY, "dag_run_id"]), "left_semi").select(*LOG_COLUMNS)
         fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
-    fresh = fresh.persist()
-    n = fresh.count()
-    if n:
-        fresh.sortWithinPartitions("dag_run_id").write.mode("append").partitionBy(RUN_DAY).parquet(table)
-    fresh.unpersist()
-    return n
+    written = Observation()
+    (fresh.observe(written, F.count(F.lit(1)).alias("rows"))
+     .repartition(RUN_DAY, F.pmod(F.xxhash64("dag_run_id"), F.lit(RUN_BUCKETS))).sortWithinPartitions(RUN_DAY, "dag_run_id")
+     .write.mode("append").partitionBy(RUN_DAY).parquet(table))
+    return written.get.get("rows", 0)
 
 
 def dedup_log_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -72,7 +58,7 @@ def dedup_log_stream(source: DataFrame, table: str, checkpoint: str) -> Streamin
 def read_log_table(spark: SparkSession, table: str) -> DataFrame:
     if not path_exists(spark, table):
         return spark.createDataFrame([], ARRIVAL_LOG)
-    return spark.read.parquet(table).select(*LOG_COLUMNS)
+    return spark.read.schema(ARRIVAL_LOG).parquet(table).select(*LOG_COLUMNS)
 
 
 def is_late(limit_s: int = LATE_AFTER_S):
@@ -94,52 +80,46 @@ def quarantine_late_stream(source: DataFrame, main_table: str, quarantine_table:
     return [q1, q2]
 
 
-WINDOW_COUNTS_SCHEMA = T.StructType([
+WINDOW_ROWS = T.StructType([
     T.StructField("station", T.StringType()),
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("polls", T.LongType()),
-    T.StructField("trains", T.LongType()),
+    *ARRIVAL_LOG.fields,
 ])
 
 
-def window_counts_stream(source: DataFrame, table: str, checkpoint: str,
-                         minutes: int = WINDOW_MINUTES, allowance: str = LATE_ALLOWANCE) -> StreamingQuery:
-    """Polls and distinct rows per station and event-time window, updated as late rows arrive.
+def window_counts_stream(source: DataFrame, table: str, checkpoint: str, minutes: int = WINDOW_MINUTES) -> StreamingQuery:
+    """Feed the counts of polls and distinct rows per station and event-time window.
 
-    State per (station, window) is the set of its run ids and of its distinct
-    rows, bounded by one window's polls; the watermark drops a window's state
-    once rows for it can no longer arrive.
+    Each batch appends its distinct rows with their station and window, and the
+    reader counts each row once. So a row counts however late it arrives, and
+    the stream keeps no state.
     """
-    rows = source.select(*LOG_COLUMNS).withColumn("station", canonical_name("statn_nm")).withColumn("_et", event_time())
-    agg = (rows.withWatermark("_et", allowance)
-           .groupBy("station", F.window("_et", f"{minutes} minutes").alias("w"))
-           .agg(F.size(F.collect_set("dag_run_id")).cast("long").alias("polls"),
-                F.size(F.collect_set(F.struct(*LOG_COLUMNS))).cast("long").alias("trains")))
+    width = minutes * 60_000_000
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        out = (df.select("station", F.unix_micros(F.col("w.start")).alias("_ws"),
-                         F.unix_micros(F.col("w.end")).alias("_we"), "polls", "trains")
-               .select("station", from_epoch_micros("_ws").alias("window_start"),
-                       from_epoch_micros("_we").alias("window_end"), "polls", "trains"))
-        append_batch(out, table, batch_id)
+        start = F.floor(epoch_micros("event_at") / width).cast("long") * width
+        rows = df.select(*LOG_COLUMNS).distinct().withColumns({"station": canonical_name("statn_nm"), "_from": start, "_to": start + width})
+        append_batch(rows.select("station", from_epoch_micros("_from").alias("window_start"), from_epoch_micros("_to").alias("window_end"),
+                                 *LOG_COLUMNS), table, batch_id)
 
-    return (agg.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (source.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _window_rows(log: DataFrame) -> DataFrame:
+    return log.select(*WINDOW_ROWS.fieldNames()).distinct()
+
+
 def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Latest value per (station, window) from the change log."""
-    log = read_changelog(spark, table, WINDOW_COUNTS_SCHEMA)
-    best = log.groupBy("station", "window_start").agg(
-        F.max(F.struct(F.col(BATCH_COLUMN), "window_end", "polls", "trains")).alias("_b"))
-    return best.select("station", "window_start", F.col("_b.window_end").alias("window_end"),
-                       F.col("_b.polls").alias("polls"), F.col("_b.trains").alias("trains"))
+    """Polls and trains per (station, window) over all rows seen so far."""
+    return _window_rows(read_changelog(spark, table, WINDOW_ROWS)).groupBy("station", "window_start", "window_end").agg(
+        F.count_distinct("dag_run_id").alias("polls"), F.count(F.lit(1)).alias("trains"))
 
 
 def compact_window_counts(spark: SparkSession, table: str) -> int | None:
-    """Snapshot the current window counts so later reads skip the batches before it."""
-    return compact_changelog(spark, table, read_window_counts(spark, table))
+    """Snapshot the distinct rows so later reads skip the files behind them."""
+    return compact_changelog(spark, table, WINDOW_ROWS, _window_rows)
 
 
 def newest_poll_rows(rows: DataFrame) -> DataFrame:
@@ -164,15 +144,18 @@ def latest_poll_stream(source: DataFrame, table: str, checkpoint: str) -> Stream
             .trigger(availableNow=True).start())
 
 
+def _newest_polls(log: DataFrame) -> DataFrame:
+    return newest_poll_rows(log.select(*LOG_COLUMNS)).dropDuplicates()
+
+
 def compact_latest_polls(spark: SparkSession, table: str) -> int | None:
-    """Snapshot each station's newest poll so later reads skip the batches before it."""
-    rows = newest_poll_rows(read_changelog(spark, table, ARRIVAL_LOG).select(*LOG_COLUMNS)).dropDuplicates()
-    return compact_changelog(spark, table, rows)
+    """Snapshot each station's newest poll so later reads skip the files behind it."""
+    return compact_changelog(spark, table, ARRIVAL_LOG, _newest_polls)
 
 
 def read_latest_board(spark: SparkSession, table: str) -> DataFrame:
     """The current board: distinct rows of each station's newest poll, positioned."""
-    rows = newest_poll_rows(read_changelog(spark, table, ARRIVAL_LOG).select(*LOG_COLUMNS)).dropDuplicates()
+    rows = _newest_polls(read_changelog(spark, table, ARRIVAL_LOG))
     trains = train_columns(rows)
     w = Window.partitionBy("station")
     return (trains.withColumn("received", minute_text("event_at"))

@@ -39,23 +39,22 @@ def profile_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQ
             .trigger(availableNow=True).start())
 
 
-def _latest_means(spark: SparkSession, table: str) -> DataFrame:
-    log = read_changelog(spark, table, MEANS_STATE)
+def _latest_means(log: DataFrame) -> DataFrame:
     rest = [f.name for f in MEANS_STATE.fields if f.name not in ("code", "hour")]
     best = log.groupBy("code", "hour").agg(F.max(F.struct(F.col(BATCH_COLUMN), *rest)).alias("_b"))
-    return best.select("code", "hour", *[F.col(f"_b.{c}").alias(c) for c in rest])
+    return best.select("code", "hour", *[F.col(f"_b.{c}").alias(c) for c in [*rest, BATCH_COLUMN]])
 
 
 def read_profile(spark: SparkSession, table: str, places: int = PROFILE_PLACES) -> DataFrame:
     """Latest means per zone-hour from the change log, rounded for publication."""
-    m = _latest_means(spark, table)
+    m = _latest_means(read_changelog(spark, table, MEANS_STATE))
     return m.select("code", "hour", *[round_half_even(n, places).alias(n) for n, _, _ in METRICS],
                     *[f"{n}_days" for n, _, _ in METRICS])
 
 
 def compact_profile(spark: SparkSession, table: str) -> int | None:
-    """Snapshot the unrounded means so later reads skip the batches before it."""
-    return compact_changelog(spark, table, _latest_means(spark, table))
+    """Snapshot the unrounded means so later reads skip the files behind them."""
+    return compact_changelog(spark, table, MEANS_STATE, _latest_means)
 
 
 def upsert_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
@@ -74,9 +73,13 @@ def upsert_stream(source: DataFrame, table: str, checkpoint: str) -> StreamingQu
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     """Current facts: one row per zone-hour (latest load), null-code rows once each."""
-    return hourly_facts_upsert(read_changelog(spark, table, HOURLY_FACTS).select(*FACT_COLUMNS))
+    return _current(read_changelog(spark, table, HOURLY_FACTS))
+
+
+def _current(log: DataFrame) -> DataFrame:
+    return hourly_facts_upsert(log.select(*FACT_COLUMNS))
 
 
 def compact_state(spark: SparkSession, table: str) -> int | None:
-    """Snapshot the current facts so later reads skip the batches before it."""
-    return compact_changelog(spark, table, read_current_state(spark, table))
+    """Snapshot the current facts so later reads skip the files behind them."""
+    return compact_changelog(spark, table, HOURLY_FACTS, _current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,64 +69,60 @@ def snapshot_folder(table: str) -> str:
     return f"{table.rstrip('/')}.snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
-    folder = snapshot_folder(table)
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished entries of a folder; none if there is no such folder."""
     if not path_exists(spark, folder):
-        return None
+        return []
     fs, p = _fs_status(spark, folder)
-    done = {}
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{BATCH_COLUMN}=") and \
-                path_exists(spark, f"{st.getPath().toString()}/_SUCCESS"):
-            done.setdefault(int(name.split("=", 1)[1].split(".", 1)[0]), name)
-    if not done:
-        return None
-    top = max(done)
-    return top, f"{folder}/{done[top]}"
+    return sorted(n for st in fs.listStatus(p) if (n := st.getPath().getName())[0] not in "._")
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[str | None, set[str]]:
+    """Folder of the newest complete snapshot and the log files it was computed from."""
+    for name in reversed(_names(spark, snapshot_folder(table))):
+        folder = f"{snapshot_folder(table)}/{name}"
+        if path_exists(spark, f"{folder}/state/_SUCCESS"):
+            return folder, {r[0] for r in spark.read.text(f"{folder}/files").collect()}
+    return None, set()
+
+
+def _log_rows(spark: SparkSession, table: str, schema: T.StructType, snapshot: str | None, files: list[str]) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    parts = [] if snapshot is None else [f"{snapshot}/state"]
+    parts += [f"{table.rstrip('/')}/{f}" for f in files]
+    return spark.read.schema(full).parquet(*parts) if parts else spark.createDataFrame([], full)
 
 
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Change-log rows to reduce: the latest snapshot plus the batches after it.
+    """Change-log rows to reduce: the newest snapshot and every log file it does not cover.
 
-    Without a snapshot that is the whole log; an empty frame with ``schema`` if
-    nothing was written. Each log file holds one batch id, so the filter on
-    newer batches skips older files by their statistics.
+    Which files a snapshot covers is written down by name, so a batch is read
+    whatever its id and whenever it arrived. An empty frame if nothing was
+    written.
     """
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    parts = []
-    latest = _latest_snapshot(spark, table)
-    snap = None
-    if latest is not None:
-        snap, path = latest
-        parts.append(spark.read.schema(schema).parquet(path).withColumn(BATCH_COLUMN, F.lit(snap).cast("long")))
-    if path_exists(spark, table):
-        log = spark.read.schema(full).parquet(table)
-        parts.append(log if snap is None else log.where(F.col(BATCH_COLUMN) > snap))
-    if not parts:
-        return spark.createDataFrame([], full)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def compact_changelog(spark: SparkSession, table: str, state: DataFrame) -> int | None:
-    """Store ``state`` (the reduced change log) as a snapshot of the newest batch.
-
-    ``state`` must have the change log's columns without the batch id and be
-    computed from the log as it stands. Nothing is deleted or overwritten: each
-    snapshot gets a folder of its own, and readers start from the newest
-    complete one, skipping the batches it covers. Returns the batch id covered,
-    or None when the log is empty.
+    snapshot, covered = _latest_snapshot(spark, table)
+    return _log_rows(spark, table, schema, snapshot, [f for f in _names(spark, table) if f not in covered])
+
+
+def compact_changelog(spark: SparkSession, table: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Store the reduced change log as a snapshot that later reads start from.
+
+    The files are listed once; ``reduce`` sees exactly their rows, and the
+    snapshot covers exactly them. It keeps the log's columns, the batch id
+    included where later reductions compare it. Nothing is deleted or
+    overwritten. Returns the number of files covered, or None for an empty log.
     """
-    if not path_exists(spark, table):
-        return None
-    top = spark.read.parquet(table).agg(F.max(BATCH_COLUMN)).first()[0]
-    if top is None:
+    files = _names(spark, table)
+    if not files:
         return None
-    state.write.parquet(f"{snapshot_folder(table)}/{BATCH_COLUMN}={int(top)}.{uuid.uuid4().hex[:12]}")
-    return int(top)
+    snapshot, covered = _latest_snapshot(spark, table)
+    state = reduce(_log_rows(spark, table, schema, snapshot, [f for f in files if f not in covered]))
+    if BATCH_COLUMN not in state.columns:
+        state = state.withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
+    folder = f"{snapshot_folder(table)}/{len(_names(spark, snapshot_folder(table))):010d}.{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(f,) for f in files], "value string").write.text(f"{folder}/files")
+    state.write.parquet(f"{folder}/state")
+    return len(files)
 
 
 def run_to_completion(query: StreamingQuery) -> None:
