@@ -213,6 +213,12 @@ def test_repeated_passages_match_brute_force(spark, odd_rows, empty, monkeypatch
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    texts = {1: prose(1, 60), 2: prose(2, 60), 3: "short"}
+    rows = repeated_passages.remove_repeated(table(spark, [(i, t, None, None) for i, t in texts.items()])).collect()
+    assert {r.doc_id: (bytes(r.kept).decode(), r.removed) for r in rows} == {i: (t, []) for i, t in texts.items()}
+
+
 def test_long_texts_are_searched_in_parts(monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(repeated_passages, "CHUNK", 100)

@@ -111,9 +111,11 @@ def joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _by_document(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
     """(id, mark, [start, end, ...]) for each document with spans."""
+    if not len(ids):
+        return
     order = np.lexsort((marks, ids))
     ids, marks, starts, ends = ids[order], marks[order], starts[order], ends[order]
-    cuts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))) if len(ids) else []
+    cuts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])))
     for a, b in zip(cuts, np.append(cuts[1:], len(ids)), strict=True):
         yield int(ids[a]), int(marks[a]), np.stack(joined(starts[a:b], ends[a:b]), axis=1).ravel()
 
