@@ -43,3 +43,18 @@ def test_profile_scan_reads_only_used_columns(spark, sf001):
 def test_boundary_scan_pushes_null_filters(spark, sf001):
     text = plan(Q.boundary_bbox(spark, sf001))
     assert "IsNotNull(admin_dong_code)" in text and "IsNotNull(boundary_wkt)" in text
+
+
+@pytest.mark.parametrize("name", ["train_sessions", "headway_by_station_line", "distinct_trains_per_station_day"])
+def test_log_is_never_shuffled_on_the_raw_station_name(spark, sf001, name):
+    text = plan(getattr(Q, name)(spark, sf001))
+    assert "hashpartitioning(statn_nm" not in text and "ExistingRDD" not in text and "Join" not in text
+
+
+@pytest.mark.parametrize("name", ["arrival_board_document", "arrival_board_snapshot", "arrival_board"])
+def test_board_reads_the_log_twice(spark, sf001, name):
+    assert plan(getattr(Q, name)(spark, sf001)).count("Location: InMemoryFileIndex") == 2
+
+
+def test_restated_hours_keep_each_row_single(spark, sf001):
+    assert "Expand" not in plan(Q.restated_hours_report(spark, sf001))

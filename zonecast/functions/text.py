@@ -41,6 +41,9 @@ def strip_space(col: Column | str) -> Column:
 # are outside it, compose with a syllable).
 _NFC_STABLE = r"^[\x{20}-\x{7E}\x{AC00}-\x{D7A3}]*$"
 
+# The same without white space at either end.
+_CANONICAL = r"^[\x{21}-\x{7E}\x{AC00}-\x{D7A3}]([\x{20}-\x{7E}\x{AC00}-\x{D7A3}]*[\x{21}-\x{7E}\x{AC00}-\x{D7A3}])?\z"
+
 
 def nfc(col: Column | str) -> Column:
     """Unicode NFC of a string column, null-safe, evaluated in the JVM (ICU).
@@ -56,9 +59,11 @@ def canonical_name(col: Column | str) -> Column:
     """Station name in NFC with surrounding white space removed.
 
     Names that differ only in normalization form or surrounding space map to
-    the same value. Inner spaces and case are kept.
+    the same value. Inner spaces and case are kept. Ordinary names, which are
+    canonical already, cost one pattern match.
     """
-    return strip_space(nfc(col))
+    c = _c(col)
+    return F.when(c.rlike(_CANONICAL), c).otherwise(strip_space(nfc(c)))
 
 
 def line_label(col: Column | str) -> Column:

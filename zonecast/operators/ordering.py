@@ -102,37 +102,3 @@ def with_running_sum(df: DataFrame, order: Sequence[Column | str], value: str, n
     offsets = totals.select(_PID, F.coalesce(F.sum("_zc_t").over(before), F.lit(0)).alias(_OFF))
     out = summed.join(F.broadcast(offsets), _PID)
     return out.withColumn(name, F.col(_OFF) + F.col(_LOCAL)).drop(_PID, _LOCAL, _OFF)
-
-
-def with_sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_seconds: float,
-                  name: str = "session", partitions: int | None = None) -> DataFrame:
-    """Number sessions: a new one starts at a group's first row or after a longer gap.
-
-    Rows sharing a group and time are in one session (their gap is 0); all
-    columns of ``df`` are kept. Rows are range-partitioned on
-    (group, time) and stored once; inside each slice a window gives every row
-    its predecessor, the slice's first row takes the last row of the slice
-    before it (a table of one row per slice), and a running sum of start flags
-    shifted by the earlier slices' totals numbers the sessions globally. A
-    group that dominates the data is spread over many slices.
-    """
-    keys = [*group, time_col]
-    key_cols = _cols(keys)
-    tagged = _stored(_ranged(df, key_cols, partitions).withColumn(_PID, F.spark_partition_id()))
-    row = F.struct(*key_cols)
-    last = tagged.groupBy(_PID).agg(F.max(row).alias("_zc_last"))
-    carry = last.select(_PID, F.lag("_zc_last").over(Window.orderBy(_PID)).alias("_zc_carry"))
-    w = Window.partitionBy(_PID).orderBy(*key_cols)
-    prev = F.coalesce(F.lag(row).over(w), F.col("_zc_carry"))
-    with_prev = tagged.join(F.broadcast(carry), _PID).withColumn("_zc_prev", prev)
-    same = F.col("_zc_prev").isNotNull()
-    for g in group:
-        same = same & F.col("_zc_prev")[g].eqNullSafe(F.col(g))
-    gap = F.expr(f"timestampdiff(MICROSECOND, `_zc_prev`.`{time_col}`, `{time_col}`)") / 1_000_000.0
-    flagged = with_prev.withColumn("_zc_start", F.when(same & (gap <= gap_seconds), 0).otherwise(1))
-    local = flagged.withColumn(_LOCAL, F.sum("_zc_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    totals = flagged.groupBy(_PID).agg(F.sum("_zc_start").alias("_zc_t"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, F.coalesce(F.sum("_zc_t").over(before), F.lit(0)).alias(_OFF))
-    out = local.join(F.broadcast(offsets), _PID)
-    return out.select(*df.columns, (F.col(_OFF) + F.col(_LOCAL)).alias(name))

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.streaming.arrival_streams import LOG_COLUMNS, append_new_rows
 
 
+def is_invalid() -> Column:
+    """Whether a row lacks run, poll time or station, or has negative seconds."""
+    return (F.col("dag_run_id").isNull() | F.col("event_at").isNull() | F.col("statn_nm").isNull()
+            | F.coalesce(F.col("barvl_dt_sec") < 0, F.lit(False)))
+
+
 def invalid_arrival_rows(log: DataFrame) -> DataFrame:
-    """Rows missing run, poll time or station, or with negative seconds."""
-    bad = (F.col("dag_run_id").isNull() | F.col("event_at").isNull() | F.col("statn_nm").isNull()
-           | F.coalesce(F.col("barvl_dt_sec") < 0, F.lit(False)))
-    return log.where(bad)
+    return log.where(is_invalid())
 
 
 def valid_arrival_rows(log: DataFrame) -> DataFrame:
     """Valid rows, each distinct row once, all columns unchanged."""
-    good = (F.col("dag_run_id").isNotNull() & F.col("event_at").isNotNull() & F.col("statn_nm").isNotNull()
-            & F.coalesce(F.col("barvl_dt_sec") >= 0, F.lit(True)))
-    return log.where(good).dropDuplicates(LOG_COLUMNS)
+    return log.where(~is_invalid()).dropDuplicates(LOG_COLUMNS)
 
 
 def ingest_arrival_log(spark: SparkSession, log: DataFrame, table: str, quarantine: str) -> dict[str, int]:

@@ -2,9 +2,9 @@
 
 Most jobs count each exact repeated row once and compare stations by their
 canonical name (NFC, surrounding white space removed), so replayed polls and
-name variants do not inflate counts. De-duplication is a hash aggregate on all
-columns, combined map-side; a hot station does not skew it because the
-grouping key is the whole row.
+name variants do not inflate counts. Rows are de-duplicated after one shuffle on
+the whole row, which no hot station can skew; names are computed in the row, so
+the log is never shuffled on them.
 """
 
 from __future__ import annotations
@@ -15,28 +15,13 @@ from pyspark.sql import functions as F
 from zonecast.functions.text import LINE_LABELS, canonical_name, line_label, strip_space
 from zonecast.functions.timefmt import epoch_micros, seconds_between
 from zonecast.operators.dedup import exact_distinct, row_counts
-from zonecast.operators.ordering import successive_pairs, with_sessions
-
-
-def canonical_stations(log: DataFrame, raw: str = "statn_nm", out: str = "station") -> DataFrame:
-    """Raw name -> canonical name, computed once per distinct raw name.
-
-    Normalising through ICU costs a reflective call per value; the distinct
-    names are few (one per station spelling), so they are normalised once and
-    joined back. Adaptive execution broadcasts the name table after measuring it.
-    """
-    return log.select(raw).distinct().where(F.col(raw).isNotNull()).select(raw, canonical_name(raw).alias(out))
-
-
-def with_station(df: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
-    """Add ``station``; names are taken from ``names_from`` (a cheap scan) when given."""
-    names = canonical_stations(names_from if names_from is not None else df)
-    return df.join(names, "statn_nm", "left").select(*df.columns, "station")
+from zonecast.operators.ordering import successive_pairs
+from zonecast.operators.timeline import sessions, with_next
 
 
 def distinct_rows(log: DataFrame) -> DataFrame:
     """Each distinct log row once, with its canonical ``station`` and ``day``."""
-    return with_station(exact_distinct(log), log).withColumn("day", F.to_date("event_at"))
+    return exact_distinct(log).withColumns({"station": canonical_name("statn_nm"), "day": F.to_date("event_at")})
 
 
 def station_name_canonical(log: DataFrame) -> DataFrame:
@@ -78,9 +63,9 @@ def destination_share(log: DataFrame) -> DataFrame:
 
 
 def _trains(log: DataFrame) -> DataFrame:
-    d = with_station(log.where(F.col("btrain_no").isNotNull()))
-    return d.select("station", F.to_date("event_at").alias("day"),
-                    F.struct("subway_id", "btrain_no").alias("train"))
+    return log.where(F.col("btrain_no").isNotNull()).select(
+        canonical_name("statn_nm").alias("station"), F.to_date("event_at").alias("day"),
+        F.struct("subway_id", "btrain_no").alias("train"))
 
 
 def distinct_trains_per_station_day(log: DataFrame) -> DataFrame:
@@ -114,12 +99,11 @@ def eta_error_by_station(log: DataFrame, horizon_minutes: int = 60) -> DataFrame
     """
     d = distinct_rows(log)
     bucket_us = horizon_minutes * 60 * 1_000_000
-    preds = (d.where(F.col("btrain_no").isNotNull() & (F.col("barvl_dt_sec") > 0))
+    ident = ["station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec"]
+    # Equal predictions have equal errors, so each is matched once and counted as often as it was made.
+    preds = (d.where(F.col("btrain_no").isNotNull() & (F.col("barvl_dt_sec") > 0)).groupBy(*ident).agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_us", epoch_micros("event_at"))
-             .withColumn("_row", F.struct(*[F.col(c) for c in log.columns]))
-             .select("_row", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us",
-                     F.explode(F.array(F.floor(F.col("_us") / bucket_us),
-                                       F.floor(F.col("_us") / bucket_us) + 1)).alias("_bk")))
+             .withColumn("_bk", F.explode(F.array(F.floor(F.col("_us") / bucket_us), F.floor(F.col("_us") / bucket_us) + 1))))
     arrived = (d.where((F.col("arvl_cd") == 1) & F.col("btrain_no").isNotNull())
                .select("station", "subway_id", "btrain_no", F.col("event_at").alias("actual"))
                .distinct()
@@ -127,12 +111,12 @@ def eta_error_by_station(log: DataFrame, horizon_minutes: int = 60) -> DataFrame
                .withColumn("_bk", F.floor(F.col("_aus") / bucket_us)))
     j = preds.join(arrived, ["station", "subway_id", "btrain_no", "_bk"])
     j = j.where((F.col("_aus") > F.col("_us")) & (F.col("_aus") <= F.col("_us") + bucket_us))
-    ident = ["_row", "station", "subway_id", "btrain_no", "event_at", "barvl_dt_sec", "_us"]
-    first = j.groupBy(*ident).agg(F.min("_aus").alias("_aus"))
-    err = (F.col("_aus") - F.col("_us")) / 1_000_000.0 - F.col("barvl_dt_sec")
-    e = first.select("station", "subway_id", err.alias("e"))
+    first = j.groupBy(*ident, "_n", "_us").agg(F.min("_aus").alias("_aus"))
+    e = first.withColumn("e", (F.col("_aus") - F.col("_us")) / 1_000_000.0 - F.col("barvl_dt_sec"))
+    n = F.sum("_n")
     return e.groupBy("station", "subway_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("e").alias("mean_error_s"), F.avg(F.abs("e")).alias("mean_abs_error_s"))
+        n.alias("n"), (F.sum(F.col("e") * F.col("_n")) / n).alias("mean_error_s"),
+        (F.sum(F.abs("e") * F.col("_n")) / n).alias("mean_abs_error_s"))
 
 
 def eta_quantiles_approx(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -160,13 +144,27 @@ def eta_stats_by_station_line(log: DataFrame) -> DataFrame:
 
 def headway_by_station_line(log: DataFrame, max_gap_s: float = 3600.0) -> DataFrame:
     """Seconds between successive arrivals per station, line and direction."""
-    arr = (with_station(log.where(F.col("arvl_cd") == 1))
-           .select("station", "subway_id", "updn_line", "event_at").distinct())
-    pairs = successive_pairs(arr, ["station", "subway_id", "updn_line"], "event_at")
-    gaps = pairs.select("station", "subway_id", "updn_line", seconds_between("prev", "next").alias("gap"))
-    return (gaps.where(F.col("gap") <= max_gap_s).groupBy("station", "subway_id", "updn_line")
-            .agg(F.count(F.lit(1)).alias("gaps"), F.avg("gap").alias("mean_gap_s"),
-                 F.min("gap").alias("min_gap_s"), F.max("gap").alias("max_gap_s")))
+    group = ["station", "subway_id", "updn_line"]
+    arr = (log.where(F.col("arvl_cd") == 1).select(canonical_name("statn_nm").alias("station"), *group[1:], "event_at").distinct())
+    return with_next(arr, group, ["event_at"], max_gap_s).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("gaps"), F.avg("gap_s").alias("mean_gap_s"),
+        F.min("gap_s").alias("min_gap_s"), F.max("gap_s").alias("max_gap_s"))
+
+
+def segment_run_times(log: DataFrame, longest_s: float = 3600.0) -> DataFrame:
+    """Running times of trains from one station to the next where they are reported as arrived.
+
+    A train is its line, direction and number. Its arrivals stand in order of
+    time, then station; two in a row at different stations make a run if they
+    are more than 0 and at most ``longest_s`` seconds apart. So of several
+    reports at one station the last before the train moves on counts.
+    """
+    train = ["subway_id", "updn_line", "btrain_no"]
+    arrived = (log.where((F.col("arvl_cd") == 1) & F.col("btrain_no").isNotNull() & F.col("statn_nm").isNotNull())
+               .select(*train, "event_at", canonical_name("statn_nm").alias("station")).distinct())
+    runs = with_next(arrived, train, ["event_at", "station"], longest_s).where((F.col("gap_s") > 0) & (F.col("next.station") != F.col("station")))
+    return (runs.groupBy("subway_id", "updn_line", F.col("station").alias("from_station"), F.col("next.station").alias("to_station"))
+            .agg(F.count(F.lit(1)).alias("runs"), F.avg("gap_s").alias("mean_s"), F.min("gap_s").alias("min_s"), F.max("gap_s").alias("max_s")))
 
 
 def ingest_lag_report(log: DataFrame, late_hours: float = 1.0) -> DataFrame:
@@ -196,7 +194,7 @@ def line_label_coverage(log: DataFrame) -> DataFrame:
 def run_health(log: DataFrame) -> DataFrame:
     """Per run: size, replayed rows, stations, poll time spread and worst load delay."""
     per_row = row_counts(log, "_n")
-    per_row = with_station(per_row, log).withColumn("_lag", seconds_between("event_at", "ingested_at"))
+    per_row = per_row.withColumns({"station": canonical_name("statn_nm"), "_lag": seconds_between("event_at", "ingested_at")})
     g = per_row.groupBy("dag_run_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("station").alias("stations"),
@@ -231,19 +229,12 @@ def station_poll_counts(log: DataFrame) -> DataFrame:
 
 
 def train_sessions(log: DataFrame, gap_minutes: int = 20) -> DataFrame:
-    """Sessions of each train number: split wherever it goes unseen for over ``gap_minutes``.
-
-    Session numbers come from :func:`with_sessions` over the distinct rows,
-    which range-partitions on (group, time), so one busy train number is spread
-    over many tasks rather than gathered into one window.
-    """
+    """Sessions of each train number: split wherever it goes unseen for over ``gap_minutes``."""
     group = ["btrain_no", "subway_id", "updn_line"]
-    d = distinct_rows(log).where(F.col("btrain_no").isNotNull()).select(*group, "event_at", "station")
-    rows = with_sessions(d, group, "event_at", gap_minutes * 60, "_session")
-    return rows.groupBy("_session", *group).agg(
-        F.min("event_at").alias("session_start"), F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("sightings"), F.count_distinct("station").alias("stations"),
-    ).drop("_session")
+    seen = distinct_rows(log).where(F.col("btrain_no").isNotNull()).select(*group, "event_at", "station")
+    return sessions(seen, group, "event_at", gap_minutes * 60, "station").select(
+        *group, F.col("start").alias("session_start"), F.col("end").alias("session_end"),
+        F.col("rows").alias("sightings"), F.col("distinct").alias("stations"))
 
 
 # DuckDB expression of the canonical station name (NFC, surrounding space removed).
@@ -336,6 +327,18 @@ select station, subway_id, updn_line, count(*) as gaps, avg(gap) as mean_gap_s,
 from g where gap is not null and gap <= 3600 group by 1, 2, 3
 """
 
+# DuckDB statement of the running times between stations.
+SEGMENT_RUN_TIMES_SQL = f"""
+with a as (select distinct subway_id, updn_line, btrain_no, event_at, {STATION_SQL} as station
+           from subway_arrival where arvl_cd = 1 and btrain_no is not null),
+n as (select *, lead(event_at) over w as next_at, lead(station) over w as next_station from a
+      window w as (partition by subway_id, updn_line, btrain_no order by event_at, station)),
+r as (select *, (epoch_us(next_at) - epoch_us(event_at)) / 1e6 as s from n where next_station <> station)
+select subway_id, updn_line, station as from_station, next_station as to_station, count(*) as runs,
+       avg(s) as mean_s, min(s) as min_s, max(s) as max_s
+from r where s > 0 and s <= 3600 group by 1, 2, 3, 4
+"""
+
 # DuckDB statement of the load lag per poll day.
 INGEST_LAG_REPORT_SQL = """
 select cast(event_at as date) as day, count(*) as rows,

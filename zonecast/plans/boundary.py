@@ -60,14 +60,17 @@ def feature_json(layer: DataFrame) -> DataFrame:
     return layer.select("position", text.alias("feature"))
 
 
-def boundary_document(boundaries: DataFrame, places: int = COORD_PLACES) -> DataFrame:
-    """The whole layer as one FeatureCollection row (dashboard-sized outputs)."""
+def layer_text(boundaries: DataFrame, places: int = COORD_PLACES) -> DataFrame:
+    """One row: the number of features and all of them as the text of a JSON array."""
     feats = feature_json(boundary_layer(boundaries, places))
     ordered = F.array_sort(F.collect_list(F.struct("position", "feature")))
     body = F.array_join(F.transform(ordered, lambda x: x["feature"]), ",")
-    return feats.agg(body.alias("_b")).select(
-        F.lit("FeatureCollection").alias("type"),
-        F.concat(F.lit("["), F.coalesce(F.col("_b"), F.lit("")), F.lit("]")).alias("features"))
+    return feats.agg(F.count("*").alias("items"), F.concat(F.lit("["), F.coalesce(body, F.lit("")), F.lit("]")).alias("features"))
+
+
+def boundary_document(boundaries: DataFrame, places: int = COORD_PLACES) -> DataFrame:
+    """The whole layer as one FeatureCollection row (dashboard-sized outputs)."""
+    return layer_text(boundaries, places).select(F.lit("FeatureCollection").alias("type"), "features")
 
 
 def boundary_bbox(boundaries: DataFrame) -> DataFrame:

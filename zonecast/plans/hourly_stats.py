@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.timefmt import parse_instant, seconds_between
-from zonecast.operators.dedup import latest_per_key
+from zonecast.operators.dedup import latest_per_key, row_counts
 from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.metrics import METRICS
-from zonecast.session import durable
 from zonecast.sources.tables import HOURLY_FACTS
 from zonecast.streaming.io import append_batch, read_changelog
 
@@ -79,15 +78,18 @@ def ingest_hourly_facts(facts: DataFrame, facts_path: str, quarantine_path: str)
     """Write valid rows to the facts table and failing rows (with reason) to quarantine.
 
     Both outputs are overwritten, so a rerun on the same input gives the same
-    tables. Rows are classified once and the classified set is checkpointed so
-    the two writes read the same result.
+    tables. The check depends on the row alone, so each write takes its rows
+    straight from the scan, and rows are counted as they are written.
     """
-    classified = durable(classify_hourly_facts(facts))
-    good = classified.where(F.col("reason").isNull()).drop("reason")
-    bad = classified.where(F.col("reason").isNotNull())
-    good.write.mode("overwrite").parquet(facts_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return {"facts": good.count(), "quarantine": bad.count()}
+    classified = classify_hourly_facts(facts)
+
+    def write(rows: DataFrame, path: str) -> int:
+        written = Observation()
+        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return written.get["rows"]
+
+    return {"facts": write(classified.where(F.col("reason").isNull()).drop("reason"), facts_path),
+            "quarantine": write(classified.where(F.col("reason").isNotNull()), quarantine_path)}
 
 
 def hourly_gap_report(facts: DataFrame) -> DataFrame:
@@ -137,13 +139,12 @@ def late_load_report(facts: DataFrame, late_hours: float = 6.0) -> DataFrame:
 def restated_hours_report(facts: DataFrame) -> DataFrame:
     """Zone-hours loaded more than once: repeats versus restatements with changed values."""
     values = F.struct(*[F.col(c) for _, v, n in METRICS for c in (v, n)])
-    keyed = facts.where(F.col("admin_dong_code").isNotNull())
-    g = keyed.groupBy(*MERGE_KEY).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in FACT_COLUMNS])).alias("distinct_rows"),
+    counted = row_counts(facts.where(F.col("admin_dong_code").isNotNull()).select(*FACT_COLUMNS), "_n")
+    g = counted.groupBy(*MERGE_KEY).agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("loaded_at").alias("loads"),
         F.min("loaded_at").alias("first_loaded"), F.max("loaded_at").alias("last_loaded"),
-        (F.count_distinct(values) > 1).alias("changed"))
+        (F.min(values) != F.max(values)).alias("changed"))
     return g.where(F.col("rows") > 1)
 
 

@@ -92,7 +92,7 @@ def profile_document(facts: DataFrame, dim: DataFrame, generated: str | None = N
     zones = zone_record(zone_hour_profile(facts, dim))
     doc = zones.agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("code", "record")))).alias("dongs"))
     head = profile_header(facts, generated)
-    return (head.withColumn("_k", F.lit(1)).join(F.broadcast(doc.withColumn("_k", F.lit(1))), "_k")
+    return (doc.withColumn("_k", F.lit(1)).join(F.broadcast(head.withColumn("_k", F.lit(1))), "_k")
             .select("generated", F.array("range_start", "range_end").alias("range"), "days",
                     F.coalesce("dongs", F.create_map().cast(doc.schema["dongs"].dataType)).alias("dongs")))
 

@@ -10,6 +10,7 @@ arrival log and rewrites only the arrivals output.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,11 @@ def boundary_lines(boundaries: DataFrame) -> DataFrame:
 
 
 def arrival_lines(log: DataFrame, t: str | datetime = A.DEFAULT_T, source: str = A.SOURCE_LABEL) -> DataFrame:
-    snap = A.arrival_board_snapshot(log, t)
-    head = snap.select(S.json_text(F.struct(F.lit(source).alias("source"), "snapshot_kst")).alias("value"),
-                       F.lit(0).cast("bigint").alias("detail"))
-    st = A.station_entries(A.arrival_board(log, t)).select(
+    # One run's rows: stored once, so that header and stations do not read the log again.
+    entries = durable(A.station_entries(A.arrival_board(log, t)))
+    head = (entries.agg(A.snapshot_minute(F.max("received"), t).alias("snapshot_kst"))
+            .select(S.json_text(F.struct(F.lit(source).alias("source"), "snapshot_kst")).alias("value"), F.lit(0).cast("bigint").alias("detail")))
+    st = entries.select(
         F.struct("station_rank", "station").alias("sort_key"),
         S.json_text(F.struct(F.col("station").alias("name"), "received", "arrivals")).alias("value"),
         F.size("arrivals").cast("bigint").alias("detail"))
@@ -93,3 +95,43 @@ def arrivals_only_refresh(spark: SparkSession, log: DataFrame, out_dir: str,
                           t: str | datetime = A.DEFAULT_T) -> DataFrame:
     """Rewrite only the arrivals output; the other products stay untouched."""
     return _publish(spark, {"arrivals": _materialise(arrival_lines(log, t))}, out_dir)
+
+
+PUBLISHED_SCHEMA = ("product string, file string, items long, detail long, range_start string, range_end string, "
+                    "snapshot_kst string, bytes long")
+
+
+def documents(facts: DataFrame, dim: DataFrame, boundaries: DataFrame, log: DataFrame, t: str | datetime = A.DEFAULT_T,
+              generated: str | None = None) -> DataFrame:
+    """Each product as one JSON object (``value``), with the figures of the export summary."""
+    none = F.lit(None).cast("string")
+    profile = P.profile_document(facts, dim, generated)
+    board = A.arrival_board_document(log, t)
+    trains = F.aggregate("stations", F.lit(0), lambda n, s: n + F.size(s["arrivals"]))
+    parts = {
+        "profile": profile.select(F.size("dongs").alias("items"), F.col("days").alias("detail"), F.col("range")[0].alias("range_start"),
+                                  F.col("range")[1].alias("range_end"), none.alias("snapshot_kst"), S.json_text(F.struct("*")).alias("value")),
+        "boundary": B.layer_text(boundaries).select("items", F.lit(0), none, none, none,
+                                                    F.concat(F.lit('{"type":"FeatureCollection","features":'), "features", F.lit("}"))),
+        "arrivals": board.select(F.size("stations"), trains, none, none, "snapshot_kst", S.json_text(F.struct("*"))),
+    }
+    return reduce(DataFrame.union, [df.select(F.lit(p).alias("product"), "*") for p, df in parts.items()])
+
+
+def publish_dashboard(spark: SparkSession, facts: DataFrame, dim: DataFrame, boundaries: DataFrame, log: DataFrame, out_dir: str,
+                      t: str | datetime = A.DEFAULT_T, generated: str | None = None) -> DataFrame:
+    """Write profile.json, boundary.json and arrivals.json, each one valid JSON document, and return the export summary.
+
+    All three are built and stored before any file is replaced, so an unusable
+    shape leaves the previous files as they are. For outputs too large for one
+    document use :func:`full_refresh`. The summary has one row per product and
+    one with the total size.
+    """
+    built = durable(documents(facts, dim, boundaries, log, t, generated))
+    rows = []
+    for r in built.drop("value").collect():
+        file = f"{r['product']}.json"
+        size = S.write_document(built.where(F.col("product") == r["product"]).select("value"), f"{out_dir.rstrip('/')}/{file}")
+        rows.append((r["product"], file, r["items"], r["detail"], r["range_start"], r["range_end"], r["snapshot_kst"], size))
+    rows.append(("total", None, None, None, None, None, None, sum(r[-1] for r in rows)))
+    return spark.createDataFrame(rows, PUBLISHED_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.plans.metrics import METRICS, zone_hour_aggregates, zone_hour_means, zoned
-from zonecast.plans.profile import zone_dimension_dedup
+from zonecast.plans.profile import ZONE_HOUR_MEANS_SQL, zone_dimension_dedup
 
 
 def _metric_stack(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,13 +69,11 @@ def zone_hour_median_approx(facts: DataFrame, accuracy: int = 10_000) -> DataFra
     return zoned(facts).groupBy("code", "hour").agg(*aggs)
 
 
-def zone_peak_hour(facts: DataFrame) -> DataFrame:
-    """Per zone and metric: the hours with the greatest and smallest day-average."""
-    agg = zone_hour_aggregates(facts)
+def _peaks(agg: DataFrame) -> DataFrame:
+    """Per zone and metric of a zone-hour table: greatest and smallest value with their hours; ties go to the smallest hour."""
     items = [F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n, _, _ in METRICS]
     stacked = (agg.select("code", "hour", F.explode(F.array(*items)).alias("_s"))
                .select("code", "hour", "_s.*").where(F.col("value").isNotNull()))
-    # Peak: greatest value, ties to the smallest hour; low: smallest value, ties to the smallest hour.
     peak = F.max(F.struct(F.col("value"), (-F.col("hour")).alias("_nh")))
     low = F.min(F.struct(F.col("value"), F.col("hour")))
     return stacked.groupBy("code", "metric").agg(peak.alias("_p"), low.alias("_l"), F.count(F.lit(1)).alias("hours")) \
@@ -83,16 +81,28 @@ def zone_peak_hour(facts: DataFrame) -> DataFrame:
                 F.col("_l.hour").cast("int").alias("low_hour"), F.col("_l.value").alias("low_value"), "hours")
 
 
+def zone_peak_hour(facts: DataFrame) -> DataFrame:
+    """Per zone and metric: the hours with the greatest and smallest day-average."""
+    return _peaks(zone_hour_aggregates(facts))
+
+
+def zone_peak_hour_rounded(facts: DataFrame) -> DataFrame:
+    """Peak and lowest hour as a reader of the published profile sees them: compared after rounding."""
+    return _peaks(zone_hour_means(facts))
+
+
 def profile_period_change(facts: DataFrame, period_1: tuple[date, date] = (date(2026, 6, 15), date(2026, 6, 30)),
                           period_2: tuple[date, date] = (date(2026, 6, 30), date(2026, 7, 15))) -> DataFrame:
-    """Hour-of-day means per zone and metric in two half-open periods, and their change."""
+    """Hour-of-day means per zone and metric in two half-open periods, and their change.
+
+    The periods may overlap; a row in both counts in both.
+    """
     def within(p: tuple[date, date]) -> Column:
         return (F.col("hour_at") >= F.lit(p[0]).cast("timestamp_ntz")) & (F.col("hour_at") < F.lit(p[1]).cast("timestamp_ntz"))
 
-    z = zoned(facts).withColumn("_p", F.when(within(period_1), 1).when(within(period_2), 2)).where(F.col("_p").isNotNull())
-    s = _metric_stack(z, ["code", "hour", "_p"])
-    v1 = F.when(F.col("_p") == 1, F.col("value"))
-    v2 = F.when(F.col("_p") == 2, F.col("value"))
+    z = zoned(facts.where(within(period_1) | within(period_2)))
+    s = _metric_stack(z.withColumns({"_in_1": within(period_1), "_in_2": within(period_2)}), ["code", "hour", "_in_1", "_in_2"])
+    v1, v2 = F.when(F.col("_in_1"), F.col("value")), F.when(F.col("_in_2"), F.col("value"))
     g = s.groupBy("code", "hour", "metric").agg(F.avg(v1).alias("mean_1"), F.avg(v2).alias("mean_2"),
                                                 F.count(v1).alias("n_1"), F.count(v2).alias("n_2"))
     return (g.where((F.col("n_1") + F.col("n_2")) > 0)
@@ -216,6 +226,16 @@ select code, metric,
 from s where value is not null group by 1, 2
 """
 
+# DuckDB statement of the peak and lowest hour among the rounded day-averages.
+ZONE_PEAK_HOUR_ROUNDED_SQL = f"""
+with m as (select code, hour, bus, subway, parking from ({ZONE_HOUR_MEANS_SQL})),
+s as (unpivot m on bus, subway, parking into name metric value value)
+select code, metric,
+       arg_max(hour, (value, -hour)) as peak_hour, max(value) as peak_value,
+       arg_min(hour, (value, hour)) as low_hour, min(value) as low_value, count(*) as hours
+from s where value is not null group by 1, 2
+"""
+
 # DuckDB statement of the two-period comparison.
 PROFILE_PERIOD_CHANGE_SQL = """
 with z as (

@@ -15,11 +15,13 @@ from zonecast.plans import arrival_ingest as AI
 from zonecast.plans import board_changes as BC
 from zonecast.plans import clusters as CL
 from zonecast.plans import forecast as FC
+from zonecast.plans import incremental as IN
 from zonecast.plans import network as NW
 from zonecast.plans import arrival_stats as AS
 from zonecast.plans import arrivals as A
 from zonecast.plans import boundary as B
 from zonecast.plans import hourly_stats as H
+from zonecast.plans import parking as PK
 from zonecast.plans import profile as P
 from zonecast.plans import refresh as R
 from zonecast.plans import zones as Z
@@ -225,6 +227,11 @@ def train_sessions(spark: SparkSession, location: str) -> DataFrame:
     return AS.train_sessions(read_arrival_log(spark, location))
 
 
+def segment_run_times(spark: SparkSession, location: str) -> DataFrame:
+    """Running times between neighbouring stations, per line and direction, as observed."""
+    return AS.segment_run_times(read_arrival_log(spark, location))
+
+
 # Hourly facts ingest, merge and quality
 def hourly_facts_upsert(spark: SparkSession, location: str) -> DataFrame:
     """Merge the loads into a current-state table (one row per zone and hour) and return its state."""
@@ -296,6 +303,16 @@ def zone_peak_hour(spark: SparkSession, location: str) -> DataFrame:
     return Z.zone_peak_hour(read_hourly_facts(spark, location))
 
 
+def zone_peak_hour_rounded(spark: SparkSession, location: str) -> DataFrame:
+    """Peak and lowest hour per zone and metric as readers of the published, rounded profile see them."""
+    return Z.zone_peak_hour_rounded(read_hourly_facts(spark, location))
+
+
+def parking_alternatives(spark: SparkSession, location: str) -> DataFrame:
+    """For every hour in which a zone's car parks were full: the nearest zone that still had room."""
+    return PK.parking_alternatives(read_hourly_facts(spark, location), read_boundaries(spark, location))
+
+
 def profile_period_change(spark: SparkSession, location: str) -> DataFrame:
     """Hour-of-day means per zone and metric in two half-open periods, and their change."""
     return Z.profile_period_change(read_hourly_facts(spark, location))
@@ -397,6 +414,19 @@ def arrival_log_ingest(spark: SparkSession, location: str, target: str | None =
     return AST.read_log_table(spark, f"{root}/log")
 
 
+def incremental_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Bring new hourly facts and arrival rows into lasting tables and report what each load changed."""
+    return IN.incremental_load(spark, read_hourly_facts(spark, location), read_arrival_log(spark, location),
+                               target or scratch_folder(spark, "incremental-load"))
+
+
+def publish_dashboard(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish profile, boundary and arrivals as one JSON document each; returns the export summary."""
+    return R.publish_dashboard(spark, read_hourly_facts(spark, location), read_zone_dimension(spark, location),
+                               read_boundaries(spark, location), read_arrival_log(spark, location, layout=True),
+                               target or scratch_folder(spark, "dashboard"))
+
+
 def station_link_components(spark: SparkSession, location: str) -> DataFrame:
     """Each station or next-station name, its component (smallest name) and component size."""
     return NW.station_link_components(read_arrival_log(spark, location))

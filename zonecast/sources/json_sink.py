@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from zonecast.session import scratch_folder
+
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 HEADER, ENTITY = 0, 1
 
@@ -67,3 +69,20 @@ def write_lines(product: DataFrame, path: str, ordered: bool = False) -> Written
     measured.select("value").write.mode("overwrite").option("lineSep", "\n").text(path)
     m = obs.get
     return Written(int(m["items"]), int(m["detail"]), int(m["bytes"]))
+
+
+def write_document(document: DataFrame, path: str) -> int:
+    """Write the one text row of ``document`` as the single file ``path``, replacing the file there; returns its size.
+
+    Spark writes folders, so the row is written to a folder of its own in the
+    checkpoint folder and its file copied to ``path``.
+    """
+    spark = document.sparkSession
+    folder = scratch_folder(spark, "document")
+    document.coalesce(1).write.text(folder)
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.Path(folder), hadoop.Path(path)
+    from_fs, to_fs = source.getFileSystem(conf), target.getFileSystem(conf)
+    part = next(s.getPath() for s in from_fs.listStatus(source) if s.getPath().getName().startswith("part-") and s.getLen())
+    hadoop.FileUtil.copy(from_fs, part, to_fs, target, False, True, conf)
+    return to_fs.getFileStatus(target).getLen()

@@ -69,7 +69,7 @@ def snapshot_folder(table: str) -> str:
     return f"{table.rstrip('/')}.snapshots"
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def entries(spark: SparkSession, folder: str) -> list[str]:
     """Names of the finished entries of a folder; none if there is no such folder."""
     if not path_exists(spark, folder):
         return []
@@ -79,7 +79,7 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
 
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[str | None, set[str]]:
     """Folder of the newest complete snapshot and the log files it was computed from."""
-    for name in reversed(_names(spark, snapshot_folder(table))):
+    for name in reversed(entries(spark, snapshot_folder(table))):
         folder = f"{snapshot_folder(table)}/{name}"
         if path_exists(spark, f"{folder}/state/_SUCCESS"):
             return folder, {r[0] for r in spark.read.text(f"{folder}/files").collect()}
@@ -101,7 +101,7 @@ def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> Dat
     written.
     """
     snapshot, covered = _latest_snapshot(spark, table)
-    return _log_rows(spark, table, schema, snapshot, [f for f in _names(spark, table) if f not in covered])
+    return _log_rows(spark, table, schema, snapshot, [f for f in entries(spark, table) if f not in covered])
 
 
 def compact_changelog(spark: SparkSession, table: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]) -> int | None:
@@ -112,14 +112,14 @@ def compact_changelog(spark: SparkSession, table: str, schema: T.StructType, red
     included where later reductions compare it. Nothing is deleted or
     overwritten. Returns the number of files covered, or None for an empty log.
     """
-    files = _names(spark, table)
+    files = entries(spark, table)
     if not files:
         return None
     snapshot, covered = _latest_snapshot(spark, table)
     state = reduce(_log_rows(spark, table, schema, snapshot, [f for f in files if f not in covered]))
     if BATCH_COLUMN not in state.columns:
         state = state.withColumn(BATCH_COLUMN, F.lit(0).cast("long"))
-    folder = f"{snapshot_folder(table)}/{len(_names(spark, snapshot_folder(table))):010d}.{uuid.uuid4().hex[:12]}"
+    folder = f"{snapshot_folder(table)}/{len(entries(spark, snapshot_folder(table))):010d}.{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([(f,) for f in files], "value string").write.text(f"{folder}/files")
     state.write.parquet(f"{folder}/state")
     return len(files)
