@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -113,6 +114,23 @@ def test_entropy_windows_match_direct_counts(spark):
         assert (row["at"].start, row["at"].end) == ((hot[0], hot[-1] + secrets.WINDOW) if hot else (None, None))
 
 
+def test_random_tokens_of_every_alphabet_are_found(spark):
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"hex": digits + "ABCDEF", "base32": upper + "234567", "lower": lower + digits, "upper": upper + digits,
+                 "base62": lower + upper + digits, "base64": lower + upper + digits + "-_"}
+    pick = random.Random(11)
+    rows = [(name, size, "Bearer " + "".join(pick.choice(letters) for _ in range(size)))  # made-up tokens
+            for name, letters in alphabets.items() for size in (24, 32, 40) for _ in range(200)]
+    tokens = spark.createDataFrame(rows, "alphabet string, length int, text string")
+    found = tokens.groupBy("alphabet", "length").agg(F.avg((F.size(secrets.find(F.col("text"))) > 0).cast("int")).alias("share")).collect()
+    assert len(found) == 18 and [r for r in found if r.share < 0.95] == []
+
+
+def test_names_and_paths_are_not_random(spark):
+    texts = ["/docs/2021/how-to-bake-a-chocolate-cake-at-home", "com/wiki/List_of_Presidents_of_France_2020", "MAX_RETRY_COUNT_FOR_HTTP2_REQUESTS", "=" * 40 + "a1"]
+    assert [r.secrets for r in secrets.scan(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()] == [[]] * len(texts)
+
+
 def test_redaction_joins_overlapping_secrets(spark):
     text = "start password=" + "0123456789abcdef" * 2 + " end"
     rows = secrets.redact(table(spark, [(1, text, None, None), (2, "plain é", None, None), (3, None, None, None)])).collect()

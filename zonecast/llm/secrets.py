@@ -49,8 +49,20 @@ class CharacterClass:
     bits: float
 
 
+def _run(letters: str) -> str:
+    """Pattern of a whole run of ``letters``, unless a word before it names it a sample."""
+    return f"(?<![{letters}])(?=[{letters}]{{24}})(?<!(?i:example|placeholder|changeme|your)[_-])[{letters}]{{24,}}+"
+
+
+#: Strings over a small alphabet repeat characters sooner, so each alphabet has its own bound: what the best window
+#: of 99 in 100 random strings of 24 characters reaches. Paths and titles come close to random base64, so strings
+#: with separators need more, unless they mix cases and hold no long word.
 CLASSES = (
-    CharacterClass("random_hex", "(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}+", 3.2),
+    CharacterClass("random_hex", "(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}+", 3.0),
+    CharacterClass("random_lower", _run("a-z0-9"), 3.5),
+    CharacterClass("random_upper", _run("A-Z0-9"), 3.5),
+    CharacterClass("random_base64", _run("A-Za-z0-9"), 3.8),
+    CharacterClass("random_base64", "(?<![#])(?=[#]{24})(?=[#]*[a-z])(?=[#]*[A-Z])(?![#]*[a-z]{8})[#]{24,}+".replace("#", "A-Za-z0-9+/_=-"), 3.8),
     CharacterClass("random_base64", "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+", 4.1),
 )
 #: Characters in a window, and characters of a candidate that are searched together.
@@ -127,11 +139,14 @@ def find(text: Column, forms: tuple[Form, ...] = FORMS, classes: tuple[Character
         # without a long enough run there is no need to list the short ones
         some = F.lit(True) if form.group else text.rlike(form.pattern.removesuffix("+") + f"{{{form.least - len(form.pattern.split('[')[0])},}}")
         spans.append(F.when(some, _matches(text, form.pattern, enough, rank, form.kind)).otherwise(F.array().cast(SPAN)))
-    for rank, c in enumerate(classes, len(forms)):
+    kinds = list(dict.fromkeys(c.kind for c in classes))
+    for c in classes:
+        rank = len(forms) + kinds.index(c.kind)
+
         def candidate(hit: Column) -> Column:
             return hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & ~hit.rlike(allowed)
         spans.append(_matches(text, c.pattern, candidate, rank, c.kind, lambda hit, c=c: _random_stretch(hit, c.bits)))
-    return F.sort_array(F.concat(*spans))
+    return F.sort_array(F.array_distinct(F.concat(*spans)))  # classes of one kind can find the same string
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
