@@ -131,6 +131,17 @@ def test_names_and_paths_are_not_random(spark):
     assert [r.secrets for r in secrets.scan(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()] == [[]] * len(texts)
 
 
+def test_allowed_parts_do_not_hide_a_secret(spark):
+    pick = random.Random(4)
+    token = "".join(pick.choice(string.ascii_letters + string.digits) for _ in range(40))
+    key = "b3BlbnNzaC1rZXktdjEAAAAABG5vbmUAAAAEbm9uZQAAAAAAAAABAAAAMwAAAAtz" + "/".join([token] * 3)  # a made-up private key
+    texts = [f"key {key} end", f"see example/{token} end", f"see 12345678+{token} end", f"see {token}/placeholder end", "see example/12345678/changeme/a1 end"]
+    rows = secrets.redact(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    left = {r.doc_id: r.text for r in rows}
+    assert left[0] == "key [SECRET] end" and left[4] == texts[4]
+    assert all("[SECRET]" in left[i] and token not in left[i] for i in (1, 2, 3))
+
+
 def test_redaction_joins_overlapping_secrets(spark):
     text = "start password=" + "0123456789abcdef" * 2 + " end"
     rows = secrets.redact(table(spark, [(1, text, None, None), (2, "plain é", None, None), (3, None, None, None)])).collect()

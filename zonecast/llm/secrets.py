@@ -4,8 +4,8 @@ Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal numbers. Beside them, candidate strings of a character class
 are searched for stretches of high Shannon entropy: a window slides over the
 string, and only the counts of the character that leaves and of the one that
-enters change its entropy. Candidates that match the allow list (placeholders,
-counting sequences) are left alone.
+enters change its entropy. What matches the allow list (placeholders, counting
+sequences) is cut out of a candidate, and the pieces between are searched.
 
 All steps are DataFrame expressions. Positions count code points from 0; ends
 are exclusive.
@@ -67,8 +67,8 @@ CLASSES = (
 )
 #: Characters in a window, and characters of a candidate that are searched together.
 WINDOW, PART = 24, 256
-#: Candidates with these are not secrets.
-ALLOWED = r"(?i)example|placeholder|changeme|your[_-]|abcdefgh|01234567|12345678|(.)\1{7}"
+#: Parts of a candidate that are not secret; a word that names a sample takes the run joined to it along.
+ALLOWED = r"(?i)(?:example|placeholder|changeme)(?:[_-][a-z0-9]+)?|your[_-][a-z0-9]*|abcdefgh|01234567|12345678|(.)\1{7,}"
 #: Stands in a text for a secret taken out.
 REDACTED = "[SECRET]"
 
@@ -144,8 +144,14 @@ def find(text: Column, forms: tuple[Form, ...] = FORMS, classes: tuple[Character
         rank = len(forms) + kinds.index(c.kind)
 
         def candidate(hit: Column) -> Column:
-            return hit.rlike("[0-9]") & hit.rlike("[A-Za-z]") & ~hit.rlike(allowed)
-        spans.append(_matches(text, c.pattern, candidate, rank, c.kind, lambda hit, c=c: _random_stretch(hit, c.bits)))
+            return (F.char_length(hit) >= WINDOW) & hit.rlike("[0-9]") & hit.rlike("[A-Za-z]")
+
+        def random(hit: Column, c: CharacterClass = c) -> Column:
+            pieces = F.filter(F.split(hit, allowed, -1), candidate)
+            some = F.exists(pieces, lambda piece: _random_stretch(piece, c.bits)["start"].isNotNull())
+            whole = F.struct(F.when(some, 0).alias("start"), F.when(some, F.char_length(hit)).alias("end"))
+            return F.when(hit.rlike(allowed), whole).otherwise(_random_stretch(hit, c.bits))
+        spans.append(_matches(text, c.pattern, candidate, rank, c.kind, random))
     return F.sort_array(F.array_distinct(F.concat(*spans)))  # classes of one kind can find the same string
 
 
