@@ -17,8 +17,10 @@ from zonecast.llm.queries import table, vocabulary_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
+    """Documents whose toxicity score is below one half; all of them if no label tells what is toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
+    if not model.learned:
+        return docs
     return toxicity.score(docs, model, keep=docs.columns).where(F.col("score") < 0.5).drop("score")
 
 

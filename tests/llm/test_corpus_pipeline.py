@@ -30,3 +30,10 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert plain.where("doc_id = 1001").first().text.endswith(" [SECRET]") and plain.count() == single.count()
     assert clean.columns == single.columns == plain.columns == corpus_pipeline.mix_sources(spark, plain, str(tmp_path)).columns == docs.columns
     assert corpus_pipeline.run(spark, str(tmp_path)).where("length > 2048").isEmpty()
+
+
+@pytest.mark.parametrize("marks", [[], [(77, 1), (1, None)]])
+def test_documents_stay_without_labels_for_them(spark, tmp_path, marks):
+    docs = spark.createDataFrame([(1, "river stone"), (2, ""), (3, None)], "doc_id long, text string")
+    spark.createDataFrame(marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}

@@ -45,12 +45,13 @@ class Settings:
 
 @dataclass(frozen=True)
 class Model:
-    """Weights other than zero by slot, and the intercept."""
+    """Weights other than zero by slot, the intercept, and whether there were examples to learn from."""
 
     slots: np.ndarray
     weights: np.ndarray
     intercept: float
     bits: int
+    learned: bool = True
 
     def dense(self) -> np.ndarray:
         out = np.zeros(1 << self.bits, "float32")
@@ -133,12 +134,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def learn(batches):
         seen = [(distinct(features(words, settings.bits)), label) for b in batches
                 for words, label in zip(_texts(b, 0), b.column(1).to_pylist(), strict=True)]
+        if not seen:
+            return
         m = fit_ftrl(seen, settings)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(m.slots, -1)), pa.array(np.append(m.weights, m.intercept))], ["slot", "weight"])
 
     fitted = examples.mapInArrow(learn, "slot long, weight double").toPandas()
     if fitted.empty:
-        return Model(np.zeros(0, "int64"), np.zeros(0), 0.0, settings.bits)
+        return Model(np.zeros(0, "int64"), np.zeros(0), 0.0, settings.bits, learned=False)
     own = fitted["slot"] >= 0
     return Model(fitted["slot"][own].to_numpy(), fitted["weight"][own].to_numpy(), float(fitted["weight"][~own].iloc[0]), settings.bits)
 
