@@ -142,6 +142,13 @@ def test_allowed_parts_do_not_hide_a_secret(spark):
     assert all("[SECRET]" in left[i] and token not in left[i] for i in (1, 2, 3))
 
 
+def test_redaction_leaves_no_end_of_a_token(spark):
+    pick = random.Random(6)
+    tokens = ["".join(pick.choice(string.ascii_lowercase + string.digits) for _ in range(40)) for _ in range(50)]  # made up
+    rows = secrets.redact(table(spark, [(i, f"Bearer {t} ok", None, None) for i, t in enumerate([*tokens, "aaa111" + tokens[0] + "aaa111"])])).collect()
+    assert {r.text for r in rows} == {"Bearer [SECRET] ok"}
+
+
 def test_redaction_joins_overlapping_secrets(spark):
     text = "start password=" + "0123456789abcdef" * 2 + " end"
     rows = secrets.redact(table(spark, [(1, text, None, None), (2, "plain é", None, None), (3, None, None, None)])).collect()

@@ -5,7 +5,8 @@ long hexadecimal numbers. Beside them, candidate strings of a character class
 are searched for stretches of high Shannon entropy: a window slides over the
 string, and only the counts of the character that leaves and of the one that
 enters change its entropy. What matches the allow list (placeholders, counting
-sequences) is cut out of a candidate, and the pieces between are searched.
+sequences) is cut out of a candidate, and the pieces between are searched. One
+such stretch makes the whole candidate a secret.
 
 All steps are DataFrame expressions. Positions count code points from 0; ends
 are exclusive.
@@ -149,8 +150,9 @@ def find(text: Column, forms: tuple[Form, ...] = FORMS, classes: tuple[Character
         def random(hit: Column, c: CharacterClass = c) -> Column:
             pieces = F.filter(F.split(hit, allowed, -1), candidate)
             some = F.exists(pieces, lambda piece: _random_stretch(piece, c.bits)["start"].isNotNull())
-            whole = F.struct(F.when(some, 0).alias("start"), F.when(some, F.char_length(hit)).alias("end"))
-            return F.when(hit.rlike(allowed), whole).otherwise(_random_stretch(hit, c.bits))
+            # the ends of a token need not look random, so all of the candidate counts
+            return F.when(some, F.struct(F.lit(0).alias("start"), F.char_length(hit).alias("end")))
+
         spans.append(_matches(text, c.pattern, candidate, rank, c.kind, random))
     return F.sort_array(F.array_distinct(F.concat(*spans)))  # classes of one kind can find the same string
 
