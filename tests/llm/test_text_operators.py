@@ -221,6 +221,14 @@ def test_near_duplicate_groups_match_brute_force(docs, odd_rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_unique_ids(spark):
+    texts = {(None, prose(1, 60)): 2, (None, prose(2, 60)): 1, (None, prose(3, 60)): 1, (7, prose(4, 60)): 2, (7, prose(5, 60)): 1, (8, prose(3, 60)): 1}
+    docs = table(spark, [(i, t, None, None) for (i, t), n in texts.items() for _ in range(n)]).repartition(3)
+    kept = near_duplicates.without_near_duplicates(docs)
+    found = sorted(((r.doc_id or 0, r.text) for r in kept.collect()))
+    assert found == sorted((i or 0, t) for i, t in texts if (i, t) != (None, prose(3, 60))) and kept.columns == docs.columns
+
+
 def test_tiles_find_all_links():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 300, "uint64")

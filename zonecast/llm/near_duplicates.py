@@ -192,8 +192,11 @@ def without_near_duplicates(docs: DataFrame, words_in_shingle: int = 3, radius:
                             text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest id, with all its columns.
 
-    Rows with equal ids count as one document, of which one row stays.
+    Rows without an id come after all others. Rows with equal ids are told apart
+    by their texts; of rows with equal ids and texts one stays.
     """
-    groups = near_duplicate_groups(docs, words_in_shingle, radius, id_col, text_col)
+    text = F.coalesce(quoted(text_col).cast("string"), F.lit(""))
+    known = docs.withColumn("_row", F.struct(quoted(id_col).isNull().alias("last"), quoted(id_col).alias("id"), F.xxhash64(text).alias("text")))
+    groups = near_duplicate_groups(known, words_in_shingle, radius, "_row", text_col)
     first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return docs.join(first, quoted(id_col).eqNullSafe(F.col("_first")), "left_semi").dropDuplicates([id_col])
+    return known.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
