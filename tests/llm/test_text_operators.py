@@ -263,6 +263,13 @@ def test_texts_without_repeats_stay_whole(spark):
     assert {r.doc_id: (bytes(r.kept).decode(), r.removed) for r in rows} == {i: (t, []) for i, t in texts.items()}
 
 
+def test_known_repeats_spread_as_ranges_grow():
+    texts = [(64 * i, 5, 0, prose(1, 20).encode()) for i in range(2000)]
+    few, many = (repeated_passages.suffixes(texts, np.arange(n, dtype="uint64")).to_pandas() for n in (10, 999))
+    few, many = (rows[rows["range"] < 0].groupby("range").size() for rows in (few, many))
+    assert few.sum() == many.sum() == 1999 and len(few) > 50 and len(many) > 800 and many.max() < 12
+
+
 def test_long_texts_are_searched_in_parts(monkeypatch):
     import pyarrow as pa
     monkeypatch.setattr(repeated_passages, "CHUNK", 100)

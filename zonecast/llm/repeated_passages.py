@@ -30,6 +30,8 @@ LENGTH, ANCHOR = 50, 12
 PLACES = LENGTH - ANCHOR + 1
 #: Bytes of text that a task works on together, and behind each range.
 CHUNK, RANGE = 4 << 20, 8 << 20
+#: Groups of spans that need no comparison, at least.
+GROUPS = 64
 #: Documents from which splitters are sampled.
 SAMPLE = 2000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -150,9 +152,9 @@ def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *tables, np.frombuffer(raw, "u1", offset=at)
 
 
-def _rows(spans, suffixes=()) -> pa.RecordBatch:
-    """Span rows (id, mark, spans) in the range of their document, and packed suffixes in their own."""
-    rows = [(-1 - i % 64, i, m, s, None) for i, m, s in spans] + [(r, None, None, None, b) for r, b in suffixes]
+def _rows(spans, suffixes=(), groups: int = 1) -> pa.RecordBatch:
+    """Span rows (id, mark, spans), dealt over ``groups`` ranges below zero, and packed suffixes in their own."""
+    rows = [(-1 - hash((i, m)) % groups, i, m, s, None) for i, m, s in spans] + [(r, None, None, None, b) for r, b in suffixes]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [[]] * 5, ROW, strict=True)], schema=ROW)
 
 
@@ -190,7 +192,7 @@ def suffixes(texts: list[tuple[int, int, int, bytes]], splitters: np.ndarray) ->
         docs["id"], docs["mark"] = ids[of], marks[of]
         heads["doc"], heads["first"], heads["count"], heads["place"] = doc, at[part], count[part], anchor[part] - first[part]
         packed.append((r, pack(docs, heads, data[ragged(first[part], count[part] + LENGTH - 1)])))
-    return _rows(spans, packed)
+    return _rows(spans, packed, max(GROUPS, len(splitters) + 1))  # as many as ranges, so none grows with the corpus
 
 
 def compare(blobs: list[bytes]) -> pa.RecordBatch:
