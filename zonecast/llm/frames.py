@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +40,21 @@ def without(df: DataFrame, names: list[str]) -> list[str]:
 def quoted(name: str) -> Column:
     """A top-level column by its exact name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of an Arrow array of strings without nulls, one after the other, and where each starts; the last end follows."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, "int64", len(texts) + 1, texts.offset * 8)
+    whole = np.frombuffer(data or b"", "uint8")
+    return whole[starts[0]: starts[-1]], starts - starts[0]
+
+
+def slices(starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """(first, end) of runs of texts with about ``size`` bytes together; one text is never cut."""
+    at, n = 0, len(starts) - 1
+    while at < n:
+        end = min(n, max(at + 1, int(np.searchsorted(starts, starts[at] + size, "right")) - 1))
+        yield at, end
+        at = end

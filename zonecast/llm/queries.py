@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import fingerprints, language_id, mixing, near_duplicates, neighbours, packing, repeated_passages, secrets, sharding, toxicity
+from zonecast.llm import (fill_in_middle, fingerprints, language_id, mixing, near_duplicates, neighbours, packing, quality, repeated_passages, secrets,
+                          sharding, toxicity)
 
 #: Tokenizer of packed sequences, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -105,3 +106,22 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     docs = table(spark, location, "documents").select("doc_id", "text", F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.shard(docs, 40).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                                            F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Quality score of every document, learned from the labels not held out."""
+    docs, labels = table(spark, location, "documents"), table(spark, location, "labels")
+    model = quality.fit(docs, labels.where(~held_out(F.col("doc_id"))))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality.score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def rearranged_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, by digest, and the text got back from it."""
+    moved = fill_in_middle.fill_in_middle(table(spark, location, "documents"))
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                        digest(fill_in_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
