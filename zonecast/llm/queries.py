@@ -13,18 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm import (fill_in_middle, fingerprints, language_id, mixing, near_duplicates, neighbours, packing, quality, repeated_passages, secrets,
-                          sharding, toxicity)
+                          sharding, tokenizer_alignment, toxicity)
 
-#: Tokenizer of packed sequences, in the folder that TOKENIZER_DIR names.
-VOCABULARY = "word_bpe_49k.json"
+#: Tokenizer of packed sequences, and the two that are aligned, in the folder that TOKENIZER_DIR names.
+VOCABULARY, BYTE_LEVEL, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_file(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -125,3 +125,8 @@ def rearranged_documents(spark: SparkSession, location: str) -> DataFrame:
 
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
                         digest(fill_in_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how usual its links are."""
+    return tokenizer_alignment.align_tokens(table(spark, location, "documents"), vocabulary_file(BYTE_LEVEL), vocabulary_file(PIECES))
