@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.frames import quoted
+from zonecast.llm.frames import quoted, ragged
 
 #: Bytes of a string, of its anchor, and places that an anchor can have in a string.
 LENGTH, ANCHOR = 50, 12
@@ -76,12 +76,6 @@ def stretches(w: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return anchor[cut], at[cut], np.diff(np.append(cut, len(at)))
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All numbers from each start on, ``counts`` of them, in a row."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(counts.sum())
-
-
 def sort_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(order, group): rows sorted by several keys, each used only within ties of the keys before; equal rows share a group."""
     order = np.argsort(keys[0], kind="stable")

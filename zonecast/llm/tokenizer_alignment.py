@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.frames import quoted, stored
+from zonecast.llm.frames import quoted, ragged, stored
 
 #: Bytes of text in a block, at least; a block holds whole documents.
 BLOCK = 16 << 20
-#: Stretches encoded together in one text, and characters searched for stretches at a time.
-TOGETHER, PART = 200, 1 << 20
+#: Stretches encoded together in one text and aligned at a time, and characters searched for stretches at a time.
+TOGETHER, ALIGNED, PART = 200, 20_000, 1 << 20
 #: White space for both tokenizers, without and with the plain space.
 BLANK = "\t-\r\x85\xa0  -     　▁"
 STRETCH = re.compile(f"[{BLANK} ]*[^{BLANK} ]+(?:[{BLANK}][{BLANK} ]*[^{BLANK} ]*)*|[{BLANK} ]+")
@@ -75,7 +77,7 @@ class ByteLevel:
         out = []
         for text, place, found in zip(texts, places, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "int64")
-            coarse = place[np.array(found.offsets, "int64").reshape(-1, 2)[:, 1]]
+            coarse = place[np.fromiter((end for _, end in found.offsets), "int64", len(ids))]
             # of tokens that end in the same character, the last one ends it
             upto = np.cumsum(self.sizes[ids])
             last = np.searchsorted(coarse, coarse, "right") - 1
@@ -103,7 +105,7 @@ class Pieces:
         for text, place, found in zip(texts, places, self.processor.encode(texts, return_type="proto", num_threads=1), strict=True):
             pieces = found.pieces
             numbers = [p.id for p in pieces]
-            ids, coarse = np.array(numbers, "int64"), np.array([p.begin for p in pieces], "int64")
+            ids, coarse = np.array(numbers, "int64"), np.fromiter((p.begin for p in pieces), "int64", len(numbers))
             # of the bytes of one character, all report its start
             before = np.cumsum(self.sizes[ids]) - self.sizes[ids]
             first = np.searchsorted(coarse, coarse, "left")
@@ -152,33 +154,28 @@ def align(parts: list[str], a: ByteLevel, b: Pieces) -> Aligned:
         kept += [f for f in found if f[2].same and f[3].same]
         # a text that one of them changed is taken stretch by stretch, to tell which stretch it was
         runs = [[i] for run, _, x, y in found if len(run) > 1 and not (x.same and y.same) for i in run]
-    order = [i for run, *_ in kept for i in run]
+    order = np.array([i for run, *_ in kept for i in run], "int64")
     same = np.zeros(len(parts), bool)
     same[order] = True
-    ends = np.cumsum([len(parts[i].encode()) for i in order])
-    shifts = np.cumsum([0, *(len(text.encode()) for _, text, *_ in kept)])
+    ends = np.cumsum([len(parts[i].encode()) for i in order.tolist()], dtype="int64")
+    shifts = np.append(0, ends[np.cumsum([len(run) for run, *_ in kept], dtype="int64") - 1])
     none = np.zeros(0, "int64")
     ids_a, ids_b = (np.concatenate([none, *(f[side].ids for f in kept)]) for side in (2, 3))
     ends_a, ends_b = (np.concatenate([none, *(f[side].ends + shift for f, shift in zip(kept, shifts, strict=False))]) for side in (2, 3))
 
-    def stretch(places):
-        return np.searchsorted(ends, places, "left")
-
-    common = ends_a[np.isin(ends_a, ends_b, assume_unique=True)]
-    cuts = np.union1d(ends_a, ends_b)  # between two neighbouring cuts lies one token of each
+    both = np.sort(np.concatenate([ends_a, ends_b]))
+    again = np.diff(both, prepend=-1) == 0
+    common, cuts = both[again], both[~again]  # between two neighbouring cuts lies one token of each
     pairs = (ids_a[np.searchsorted(ends_a, cuts, "left")] << 32) | ids_b[np.searchsorted(ends_b, cuts, "left")]
-    at = np.array(order, "int64")
     counts = np.zeros((4, len(parts)), "int64")
     for row, places in enumerate((ends_a, ends_b, common, cuts)):
-        counts[row, at] = np.bincount(stretch(places), minlength=len(order))
-    written, groups = _written(ids_a, ends_a, ids_b, ends_b, common, ends), [""] * len(parts)
-    for i, text in zip(order, written, strict=True):
+        counts[row, order] = np.bincount(np.searchsorted(ends, places, "left"), minlength=len(order))
+    groups = [""] * len(parts)
+    for i, text in zip(order.tolist(), _written(ids_a, ends_a, ids_b, ends_b, common, ends), strict=True):
         groups[i] = text
-    links = np.split(pairs, np.cumsum(counts[3, at])[:-1]) if len(at) else []
-    by_stretch = [none] * len(parts)
-    for i, own in zip(order, links, strict=True):
-        by_stretch[i] = own
-    return Aligned(counts, groups, same, np.concatenate([none, *by_stretch]))
+    first = np.zeros(len(parts), "int64")
+    first[order] = np.cumsum(counts[3, order]) - counts[3, order]
+    return Aligned(counts, groups, same, pairs[ragged(first, counts[3])])
 
 
 def _places(text: str) -> np.ndarray:
@@ -186,17 +183,26 @@ def _places(text: str) -> np.ndarray:
     return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
 
+@cache
+def _numbers(count: int) -> tuple[list[str], np.ndarray]:
+    """Decimal numbers below ``count``, each followed by a comma, a bar and a semicolon, and their lengths."""
+    words = [f"{i}{mark}" for i in range(count) for mark in ",|;"]
+    return words, np.array(list(map(len, words)))
+
+
 def _written(ids_a, ends_a, ids_b, ends_b, common, ends) -> list[str]:
     """``a1,a2|b1;`` for every group, joined for each stretch."""
     ids, places = np.concatenate([ids_a, ids_b]), np.concatenate([ends_a, ends_b])
     side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
     group = np.searchsorted(common, places, "left")
-    order = np.lexsort((places, side, group))
-    last = common[group[order]] == places[order]
-    words = [f"{i}{mark}" for i, mark in zip(ids[order].tolist(), np.array([",", "|", ";"])[last * (1 + side[order])].tolist(), strict=True)]
-    size = np.bincount(np.searchsorted(ends, common[group[order]], "left"), minlength=len(ends))
-    stops = np.cumsum(size).tolist()
-    return ["".join(words[i:j]) for i, j in zip([0, *stops], stops, strict=False)]
+    order = np.argsort(group * 2 + side, kind="stable")
+    last = common[group] == places
+    words, sizes = _numbers(1 << int(ids.max(initial=0)).bit_length())
+    word = (ids * 3 + last * (1 + side))[order]
+    text = "".join(map(words.__getitem__, word.tolist()))
+    upto = np.append(0, np.cumsum(sizes[word]))
+    stops = upto[np.searchsorted(common[group[order]], ends, "right")].tolist()
+    return [text[i:j] for i, j in zip([0, *stops], stops, strict=False)]
 
 
 DOCUMENT = "block long, id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -209,22 +215,27 @@ class Block:
 
     def __init__(self, number: int) -> None:
         self.number, self.size = number, 0
-        self.index: dict[str, int] = {}
+        self.index: defaultdict[str, int] = defaultdict()
+        self.index.default_factory = self.index.__len__  # a new stretch gets the next number
         self.ids: list = []
         self.texts: list[np.ndarray] = []
 
     def add(self, row_id, text: str | None) -> None:
-        index, found = self.index, []
+        found = []
         if text:
             for part in stretches(" " + text):
-                found.append(np.array([index.setdefault(s, len(index)) for s in part], "int32"))
+                found.append(np.fromiter(map(self.index.__getitem__, part), "int32", len(part)))
             self.size += len(text)
         self.ids.append(row_id)
         self.texts.append(np.concatenate(found) if found else np.zeros(0, "int32"))
 
     def rows(self, a: ByteLevel, b: Pieces, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        known = align(list(self.index), a, b)
-        self.index = {}
+        parts = list(self.index)
+        self.index.clear()
+        some = [align(parts[i: i + ALIGNED], a, b) for i in range(0, len(parts), ALIGNED)] or [align([], a, b)]
+        known = Aligned(np.concatenate([s.counts for s in some], axis=1), [g for s in some for g in s.groups],
+                        np.concatenate([s.same for s in some]), np.concatenate([s.pairs for s in some]))
+        del parts, some
         pair, at = np.unique(known.pairs, return_inverse=True)
         first = np.append(0, np.cumsum(known.counts[3]))
         documents = np.zeros(len(pair), "int64")
@@ -232,11 +243,9 @@ class Block:
         for row_id, text in zip(self.ids, self.texts, strict=True):
             if not known.same[text].all():
                 text = text[:0]
-            digest = hashlib.sha256("".join(known.groups[i] for i in text.tolist())[:-1].encode()).hexdigest() if len(text) else ""
-            different = np.unique(text)
-            sizes = known.counts[3, different]
-            inside = np.repeat(first[different] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            documents[np.unique(at[inside])] += 1
+            digest = hashlib.sha256("".join(map(known.groups.__getitem__, text.tolist()))[:-1].encode()).hexdigest() if len(text) else ""
+            different = _distinct(text)
+            documents[_distinct(at[ragged(first[different], known.counts[3, different])])] += 1
             out.append((self.number, row_id, *known.counts[:, text].sum(axis=1).tolist(), digest, text.tobytes(), None, None, None, None))
             if len(out) == 1000:
                 yield _batch(out, schema)
@@ -247,6 +256,11 @@ class Block:
         yield _batch(out, schema)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])] if len(numbers) else numbers
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
