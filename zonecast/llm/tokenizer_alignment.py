@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.frames import quoted, ragged, stored
 
 #: Bytes of text in a block, at least; a block holds whole documents.
-BLOCK = 16 << 20
+BLOCK = 8 << 20
 #: Stretches encoded together in one text and aligned at a time, and characters searched for stretches at a time.
 TOGETHER, ALIGNED, PART = 200, 20_000, 1 << 20
 #: White space for both tokenizers, without and with the plain space.
