@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from zonecast.llm import fingerprints, language_id, mixing, near_duplicates, neighbours, packing, repeated_passages, secrets, sharding, toxicity
 
 #: Columns whose names the operators use for results or within.
-SCHEMA = "doc_id long, text string, lang string, source string, size string, score string, shard string, id string, mark string"
+SCHEMA = "doc_id long, text string, lang string, source string, size string, score string, shard string, id string, mark string, " + ", ".join(
+    f"{c} string" for c in ("kept", "row", "text_", "_kept", "_id", "_size", "_key", "_row", "_secrets", "copy"))
 WORDS = "river stone cloud paper garden window silver candle forest market winter bridge".split()
 
 
@@ -23,7 +24,7 @@ def prose(seed: int, words: int) -> str:
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(i, t, lang, source, *["x"] * 5) for i, t, lang, source in rows], SCHEMA)
+    return spark.createDataFrame([(i, t, lang, source, *["x"] * 15) for i, t, lang, source in rows], SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -77,14 +78,15 @@ def test_toxicity_of_new_texts(spark):
     labels = spark.createDataFrame([(i, int(i in rude)) for i in range(300)] + [(1, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.fit(table(spark, rows), labels, settings=toxicity.Settings(l1=2.0))
     assert len(model.slots) < 200  # sparse
-    found = {r.doc_id: r.score for r in toxicity.score(table(spark, [*rows, (900, None, None, None), (901, "", None, None)]), model).collect()}
+    asked = table(spark, [*rows, (900, None, None, None), (901, "", None, None)])
+    found = {r.doc_id: r.score for r in asked.select("doc_id", toxicity.score(F.col("text"), model).alias("score")).collect()}
     assert all((found[i] >= 0.5) == (i in rude) for i in range(300, 400))
     assert found[900] == found[901] < 0.5
 
 
 def test_toxicity_without_examples(docs, empty, spark):
     model = toxicity.fit(empty, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert {r.score for r in toxicity.score(docs, model).collect()} == {0.5}
+    assert {r.score for r in docs.select(toxicity.score(F.col("text"), model).alias("score")).collect()} == {0.5}
 
 
 def test_secrets_match_a_plain_search(spark):
@@ -347,5 +349,11 @@ def test_shards_are_even_and_keep_small_groups_whole(spark, empty):
     assert sharding.shard(empty, 4).count() == 0
 
 
+def test_other_columns_stay(docs):
+    for result in (mixing.mix(docs), mixing.emit(mixing.mix(docs)), sharding.shard(docs, 3)):
+        assert set(docs.columns) - {"size", "shard"} <= set(result.columns) and {r["_id"] for r in result.collect()} == {"x"}
+    assert secrets.redact(docs).columns == near_duplicates.without_near_duplicates(docs).columns == docs.columns
+
+
 def test_odd_rows_pass_mixing_sharding_and_redaction(docs, odd_rows):
     assert mixing.mix(docs).count() == sharding.shard(docs, 3).count() == secrets.redact(docs).count() == len(odd_rows)

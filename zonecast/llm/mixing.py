@@ -67,7 +67,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     """
     spark = docs.sparkSession
     kept = without(docs, RESULT)
-    sized = docs.select(*[quoted(c) for c in kept], quoted(id_col).alias("_id"),
+    sized = docs.select(F.struct(*[quoted(c) for c in kept]).alias("_kept"), quoted(id_col).alias("_id"),
                         quoted(source_col).cast("string").alias("_source"), word_count(quoted(text_col)).alias("_size"))
     band = F.floor(F.log2(F.col("_size") + 1) * BANDS_PER_DOUBLING).cast("int")
     sized = sized.withColumns({"_band": band, "_slice": F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(SLICES)).cast("int")})
@@ -100,11 +100,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
     copies = (crossed(F.col("_at")) - crossed(F.col("_at") - 1)).cast("long")
     return (placed.withColumn("copies", F.when(F.col("_size") > 0, F.least(copies, F.lit(math.ceil(most)))).otherwise(F.lit(0)))
-            .select(*[quoted(c) for c in kept], F.col("_size").alias("size"), "source_size", "target", "copies",
+            .select("_kept.*", F.col("_size").alias("size"), "source_size", "target", "copies",
                     (F.col("copies") * F.col("_size")).alias("taken")))
 
 
 def emit(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row of :func:`mix` once per copy, without the added columns."""
-    return (mixed.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .drop("_copy", *RESULT))
+    kept = [quoted(c) for c in without(mixed, RESULT)]
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return mixed.where(F.col("copies") > 0).select(F.struct(*kept).alias("kept"), copies).select("kept.*")

@@ -195,8 +195,9 @@ def without_near_duplicates(docs: DataFrame, words_in_shingle: int = 3, radius:
     Rows without an id come after all others. Rows with equal ids are told apart
     by their texts; of rows with equal ids and texts one stays.
     """
-    text = F.coalesce(quoted(text_col).cast("string"), F.lit(""))
-    known = docs.withColumn("_row", F.struct(quoted(id_col).isNull().alias("last"), quoted(id_col).alias("id"), F.xxhash64(text).alias("text")))
-    groups = near_duplicate_groups(known, words_in_shingle, radius, "_row", text_col)
-    first = groups.select(F.col("component_id").alias("_first")).distinct()
-    return known.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    text = quoted(text_col).cast("string")
+    row = F.struct(quoted(id_col).isNull().alias("last"), quoted(id_col).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text"))
+    known = docs.select(F.struct("*").alias("kept"), row.alias("row"), text.alias("text"))
+    groups = near_duplicate_groups(known, words_in_shingle, radius, "row", "text")
+    first = groups.select(F.col("component_id").alias("first")).distinct()
+    return known.join(first, F.col("row") == F.col("first"), "left_semi").dropDuplicates(["row"]).select("kept.*")

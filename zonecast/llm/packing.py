@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.frames import quoted
 
-#: Documents behind each packing group.
-GROUP_DOCS = 8192
+#: Documents behind each packing group, or bytes of text where documents are long.
+GROUP_DOCS, GROUP_BYTES = 8192, 64 << 20
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
 #: A word of plain letters with what follows them.
@@ -195,7 +195,8 @@ def pack(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, id_col: st
     documents are packed as often as they occur. An empty table gives no rows.
     """
     pieces = tokenized_pieces(docs, vocabulary_file, capacity, id_col, text_col, end_id)
-    groups = max(1, math.ceil(docs.count() / GROUP_DOCS))
+    size = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length(quoted(text_col))).alias("bytes")).first()
+    groups = max(1, math.ceil(size["rows"] / GROUP_DOCS), math.ceil((size["bytes"] or 0) / GROUP_BYTES))
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(quoted(id_col), "piece"), F.lit(groups)).cast("long"))
 
     def place(table: pa.Table) -> pa.Table:

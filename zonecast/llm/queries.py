@@ -43,8 +43,8 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels not held out."""
     docs, labels = table(spark, location, "documents"), table(spark, location, "labels")
     model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"))))
-    return toxicity.score(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:

@@ -16,7 +16,8 @@ anchor, every string is compared, and all but the smallest document lose it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ PLACES = LENGTH - ANCHOR + 1
 CHUNK, RANGE = 4 << 20, 8 << 20
 #: Groups of spans that need no comparison, at least.
 GROUPS = 64
-#: Documents from which splitters are sampled.
-SAMPLE = 2000
+#: Strings compared at a time.
+STRINGS = 1 << 18
+#: Documents from which splitters are sampled, at least, and for each range.
+SAMPLE, SAMPLE_OF_RANGE = 2000, 2
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,19 +79,28 @@ def stretches(w: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return anchor[cut], at[cut], np.diff(np.append(cut, len(at)))
 
 
-def sort_keys(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def sort_keys(keys: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(order, group): rows sorted by several keys, each used only within ties of the keys before; equal rows share a group."""
-    order = np.argsort(keys[0], kind="stable")
-    group = np.cumsum(np.append(False, keys[0][order][1:] != keys[0][order][:-1])) if len(order) else order
-    for key in keys[1:]:
-        tied = np.append(False, group[1:] == group[:-1])
-        tied = np.flatnonzero(tied | np.append(tied[1:], False))
-        if len(tied):
-            inner = np.lexsort((key[order[tied]], group[tied]))
-            order[tied] = order[tied[inner]]
-        value = key[order]
-        group = np.cumsum(np.append(False, (group[1:] != group[:-1]) | (value[1:] != value[:-1]))) if len(order) else order
-    return order, group
+    keys = iter(keys)
+    key = next(keys)
+    order = np.argsort(key, kind="stable")
+    new = np.append(True, key[order][1:] != key[order][:-1])[: len(order)]
+    for key in keys:
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True)[: len(new)])
+        if not len(tied):
+            break
+        group = np.cumsum(new[tied])
+        inner = np.lexsort((key[order[tied]], group))
+        order[tied] = order[tied[inner]]
+        value = key[order[tied]]
+        new[tied[1:]] |= value[1:] != value[:-1]
+    return order, np.cumsum(new) - 1
+
+
+def string_keys(w: np.ndarray, *places: np.ndarray) -> Iterator[np.ndarray]:
+    """Keys that sort rows by the strings at some places: a hash first, then, where hashes agree, their bytes."""
+    yield from (string_hash(w, at) for at in places)
+    yield from (w[at + step] for at in places for step in (*range(0, LENGTH - 8, 8), LENGTH - 8))
 
 
 def repeated(group: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -169,8 +181,8 @@ def suffixes(texts: list[tuple[int, int, int, bytes]], splitters: np.ndarray) ->
         return _rows([])
     text = np.searchsorted(begin, first, "right") - 1
     ids, marks, offsets = (np.array([t[i] for t in texts], "int64") for i in range(3))
-    # two strings cover a stretch, so their hashes tell stretches apart
-    order, group = sort_keys([string_hash(w, first), string_hash(w, first + count - 1)])
+    # two strings cover a stretch, so with its length they tell stretches apart
+    order, group = sort_keys(chain([count], string_keys(w, first, first + count - 1)))
     doc = ids[text[order]]
     known = repeated(group, doc)
     at = first - begin[text] + offsets[text]
@@ -194,24 +206,31 @@ def compare(blobs: list[bytes]) -> pa.RecordBatch:
     docs, heads, bodies = zip(*map(unpack, blobs), strict=True)
     for before, head in zip(np.cumsum([0, *map(len, docs)], dtype="uint32"), heads, strict=False):
         head["doc"] += before
-    docs, head, w = np.concatenate(docs), np.concatenate(heads), words(np.concatenate(bodies))
+    docs, head, data = np.concatenate(docs), np.concatenate(heads), np.concatenate(bodies)
+    del blobs, heads, bodies
+    ids, marks = docs["id"][head["doc"]], docs["mark"][head["doc"]]
     sizes = head["count"].astype("int64") + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
     anchor = begin + head["place"]
-    order, group = sort_keys([w[anchor], w[anchor + ANCHOR - 8]])
-    ids = docs["id"][head["doc"]]
+    order, group = sort_keys(data[(anchor + step)[:, None] + np.arange(8)].view(">u8").ravel() for step in (0, ANCHOR - 8))
     met = repeated(group, ids[order])  # anchors that only one document has need no comparison
     shared = np.zeros(group[-1] + 1, bool)
     shared[group[met]] = True
-    keep = shared[group]
-    order, group = order[keep], group[keep]
-    count = head["count"][order].astype("int64")
-    row, at = np.repeat(order, count), ragged(begin[order], count)
-    string, same = sort_keys([string_hash(w, at) ^ (np.repeat(group, count).astype("uint64") * ODD)])
-    gone = string[repeated(same, ids[row[string]])] if len(string) else string
-    row, at = row[gone], at[gone]
-    at = head["first"][row] + at - begin[row]
-    return _rows(_by_document(ids[row], docs["mark"][head["doc"][row]], at, at + LENGTH))
+    order, group = order[shared[group]], group[shared[group]]
+    done = np.cumsum(head["count"][order], dtype="int64") // STRINGS  # whole groups, some at a time
+    last = np.flatnonzero(np.append(group[1:] != group[:-1], True)) if len(group) else group
+    cuts = [0, *(last[np.append(done[last][1:] != done[last][:-1], True)] + 1).tolist()] if len(group) else [0]
+    found = []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        rows, count = order[a:b], head["count"][order[a:b]].astype("int64")
+        w = words(data[ragged(begin[rows], sizes[rows])])
+        local = np.cumsum(sizes[rows]) - sizes[rows]
+        row, at = np.repeat(np.arange(b - a), count), ragged(local, count)
+        string, same = sort_keys(chain([group[a:b][row]], string_keys(w, at)))
+        gone = string[repeated(same, ids[rows[row[string]]])]
+        found.append((rows[row[gone]], head["first"][rows[row[gone]]] + at[gone] - local[row[gone]]))
+    row, at = (np.concatenate([np.zeros(0, "int64"), *x]) for x in (zip(*found, strict=True) if found else ([], [])))
+    return _rows(_by_document(ids[row], marks[row], at, at + LENGTH))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -252,7 +271,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 w, starts = words(d), np.arange(len(d)) <= len(d) - LENGTH
                 yield pa.RecordBatch.from_arrays([pa.array(w[stretches(w, starts)[0][::16]].view("int64"))], ["word"])
 
-    share = min(1.0, SAMPLE / max(size["rows"], 1))
+    share = min(1.0, max(SAMPLE, SAMPLE_OF_RANGE * ranges) / max(size["rows"], 1))
     sampled = rows.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000)).mapInArrow(leading, "word long")
     found = np.sort(sampled.toPandas()["word"].to_numpy("int64").view("uint64"))
     splitters = np.unique(found[[len(found) * i // ranges for i in range(1, ranges)]]) if len(found) else found

@@ -184,5 +184,5 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with the secrets in its text replaced by a marker; null texts stay null."""
-    found = docs.withColumn("_secrets", find(F.coalesce(quoted(text_col).cast("string"), F.lit(""))))
-    return found.withColumn(text_col, redacted(quoted(text_col), F.col("_secrets"))).drop("_secrets")
+    found = docs.select(F.struct("*").alias("kept"), find(F.coalesce(quoted(text_col).cast("string"), F.lit(""))).alias("secrets"))
+    return found.select(*[(redacted(F.col("kept")[c], F.col("secrets")) if c.lower() == text_col.lower() else F.col("kept")[c]).alias(c) for c in docs.columns])

@@ -84,7 +84,7 @@ def shard(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str =
     """
     kept = without(docs, RESULT)
     text = F.coalesce(quoted(text_col).cast("string"), F.lit(""))
-    rows = docs.select(*[quoted(c) for c in kept], (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("_size"),
+    rows = docs.select(F.struct(*[quoted(c) for c in kept]).alias("_kept"), (F.octet_length(text) + F.lit(ROW_BYTES)).cast("long").alias("_size"),
                        _key(text, quoted(id_col)).alias("_key"))
     keyed = stored(rows.select("_key", "_size"), "shard-keys")
     starts = splitters(keyed, shards, tolerance)
@@ -100,7 +100,7 @@ def shard(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str =
     inside = Window.partitionBy("shard", "_slice").orderBy("_key")
     return (dealt(rows).withColumn("_at", F.row_number().over(inside))
             .join(F.broadcast(offsets), ["shard", "_slice"])  # at most shards x SLICES rows
-            .select(*[quoted(c) for c in kept], F.col("_size").alias("size"), "shard",
+            .select("_kept.*", F.col("_size").alias("size"), "shard",
                     (F.col("_before") + F.col("_at") - 1).cast("long").alias("slot")))
 
 

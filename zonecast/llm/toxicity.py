@@ -8,14 +8,13 @@ exactly zero, so the model is a short list that every task can hold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from zonecast.llm.frames import quoted
 
@@ -82,8 +81,7 @@ def distinct(slots: np.ndarray) -> np.ndarray:
     return slots[np.append(True, slots[1:] != slots[:-1])] if len(slots) else slots
 
 
-def _texts(batch: pa.RecordBatch, column: int) -> Iterator[np.ndarray]:
-    words = batch.column(column)
+def _texts(words: pa.ListArray) -> Iterator[np.ndarray]:
     values, ends = words.values.to_numpy(zero_copy_only=False).astype("int64", copy=False), words.offsets.to_numpy()
     return (values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
 
@@ -126,14 +124,22 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     chosen = (labels.where(label.isin(0, 1) & quoted(id_col).isNotNull())
               .groupBy(quoted(id_col).alias("_id")).agg(F.max(label).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(settings.max_examples))
-    examples = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"))
-                .join(F.broadcast(chosen), "_id")  # at most max_examples rows
-                .select("_id", "_label", word_hashes(F.col("_text")).alias("_words"))
-                .repartition(1).sortWithinPartitions(F.xxhash64("_id"), "_id", "_words").select("_words", "_label"))
+    marked = (docs.select(quoted(id_col).alias("_id"), quoted(text_col).alias("_text"))
+              .join(F.broadcast(chosen), "_id")  # at most max_examples rows
+              .select("_id", "_label", word_hashes(F.col("_text")).alias("_words")))
+
+    def reduce(batches):
+        for b in batches:
+            slots = [distinct(features(words, settings.bits)).astype("<i4").tobytes() for words in _texts(b.column(2))]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(slots, pa.binary())], ["_id", "_label", "_slots"])
+
+    kind = marked.schema["_id"].dataType.simpleString()
+    examples = (marked.mapInArrow(reduce, f"_id {kind}, _label int, _slots binary")
+                .repartition(1).sortWithinPartitions(F.xxhash64("_id"), "_id", "_slots").select("_slots", "_label"))
 
     def learn(batches):
-        seen = [(distinct(features(words, settings.bits)), label) for b in batches
-                for words, label in zip(_texts(b, 0), b.column(1).to_pylist(), strict=True)]
+        seen = [(np.frombuffer(slots.as_buffer(), "<i4"), label) for b in batches
+                for slots, label in zip(b.column(0), b.column(1).to_pylist(), strict=True)]
         if not seen:
             return
         m = fit_ftrl(seen, settings)
@@ -146,23 +152,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(fitted["slot"][own].to_numpy(), fitted["weight"][own].to_numpy(), float(fitted["weight"][~own].iloc[0]), settings.bits)
 
 
-def score(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` of every row and ``score``: how likely its whole text is toxic, from 0 to 1.
-
-    Null and empty texts get the score of a text without features. A kept
-    column named ``score`` is replaced.
-    """
-    kept = [quoted(c) for c in keep if c.lower() != "score"]
-    rows = docs.select(*kept, word_hashes(quoted(text_col)).alias("score"))
-
-    def apply(batches):
+def score(text: Column, model: Model) -> Column:
+    """How likely a whole text is toxic, from 0 to 1. Null and empty texts get the score of a text without features."""
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = model.dense()
         for b in batches:
             scores = []
-            for words in _texts(b, b.num_columns - 1):
+            for words in _texts(b):
                 slots = features(words, model.bits)
                 slots = distinct(slots[weights[slots] != 0])
                 scores.append(_sigmoid(float(weights[slots].sum(dtype="float64")) + model.intercept))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(scores, pa.float64())], b.schema.names)
+            yield pa.array(scores, pa.float64())
 
-    return rows.mapInArrow(apply, StructType([*rows.schema.fields[:-1], StructField("score", DoubleType())]))
+    return F.arrow_udf(apply, "double")(word_hashes(text))
