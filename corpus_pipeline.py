@@ -17,30 +17,42 @@ from zonecast.llm.queries import table, vocabulary_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half; all of them if no label tells what is toxic."""
+    """Documents whose toxicity score is below one half; all of them if no label tells what is toxic.
+
+    Null and empty texts have no words to be toxic and stay; repeated rows stay or go together.
+    """
     model = toxicity.fit(docs, table(spark, sf_dir, "labels"))
     if not model.learned:
         return docs
-    return toxicity.score(docs, model, keep=docs.columns).where(F.col("score") < 0.5).drop("score")
+    return docs.where(toxicity.score(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose SimHash fingerprints are linked within two bits."""
+    """One document of each group whose SimHash fingerprints are linked within two bits.
+
+    All texts without words are alike, so one of them stays, and one of any repeated rows.
+    """
     return near_duplicates.without_near_duplicates(docs, words_in_shingle=3, radius=2)
 
 
 def blot_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a marker in place of each secret."""
-    return secrets.redact(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, with a marker in place of each secret; null texts stay null.
+
+    A column ``n_chars`` then gives the new length.
+    """
+    plain = secrets.redact(docs)
+    if "n_chars" not in docs.columns:
+        return plain
+    return plain.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; null texts and texts without words are not taken."""
     return mixing.emit(mixing.mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document piece and its place in a training sequence."""
+    """Token ids of every document piece and its place in a training sequence; an empty text is one end mark."""
     return packing.pack(docs, vocabulary_file())
 
 
