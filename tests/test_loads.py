@@ -47,6 +47,34 @@ def test_repeated_and_split_loads_give_the_same_tables(spark, data_root, tmp_pat
     assert sizes == {"facts": table.count(), "arrivals": IN.read_arrivals(spark, f"{tmp_path}/once").count()}
 
 
+def test_compaction_keeps_tables_and_reports(spark, data_root, tmp_path):
+    where = f"{data_root}/sf0.001"
+    hourly, log = read_hourly_facts(spark, where), read_arrival_log(spark, where)
+    plain, merged = f"{tmp_path}/plain", f"{tmp_path}/merged"
+    for day in (1, 2, 0):
+        part = [df.where(F.pmod(F.dayofmonth(c), F.lit(3)) == day) for df, c in ((hourly, "loaded_at"), (log, "ingested_at"))]
+        for target in (plain, merged):
+            report = IN.incremental_load(spark, *part, target)
+        if day != 1:  # the first compaction covers two loads, the second that compaction and one more
+            files = {r.target: r for r in IN.compact(spark, merged).collect()}
+            assert all(1 == r.files_after < r.files_before for r in files.values())
+        same(report, IN.load_report(spark, plain))
+    for read in (IN.read_facts, IN.read_arrivals, lambda s, t: IN.read_quarantine(s, t, "facts")):
+        same(read(spark, merged), read(spark, plain))
+    assert files["arrivals"].table_rows == IN.read_arrivals(spark, plain).count()
+    again = {r.target: r for r in IN.compact(spark, merged).collect()}
+    assert all(r.files_before == r.files_after == 1 for r in again.values()) and len(list((tmp_path / "merged" / "compacted").iterdir())) == 2
+    same(IN.incremental_load(spark, hourly, log, merged), IN.load_report(spark, plain))  # all known already
+
+
+def test_a_second_call_merges_or_replaces(spark, data_root, tmp_path):
+    where = f"{data_root}/sf0.001"
+    for job in (Q.hourly_facts_upsert, Q.hourly_facts_ingest):
+        once = job(spark, where, target=f"{tmp_path}/{job.__name__}")
+        same(job(spark, where, target=f"{tmp_path}/{job.__name__}"), once)
+        same(once, job(spark, where))
+
+
 def test_load_report_counts_insertions_updates_and_rejections(spark, tmp_path):
     def row(day, value, **more):
         return {"admin_dong_code": "1", "hour_at": "2026-07-01 05:00:00", "bus_congestion_avg": value, "bus_obs_cnt": 1,

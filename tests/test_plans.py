@@ -3,10 +3,13 @@ no Python evaluation, and only bounded sides are broadcast by hand."""
 
 import contextlib
 import io
+from datetime import date
 
 import pytest
 
+from tests.rows import arrivals
 from zonecast import queries as Q
+from zonecast.streaming.arrival_streams import append_new_rows, rows_of_days
 
 JOBS = ["zone_hour_means", "zone_hour_profile", "profile_header", "boundary_layer", "arrival_board",
         "arrival_board_snapshot", "station_asof_board", "asof_run_series", "run_health", "station_poll_counts",
@@ -58,3 +61,11 @@ def test_board_reads_the_log_twice(spark, sf001, name):
 
 def test_restated_hours_keep_each_row_single(spark, sf001):
     assert "Expand" not in plan(Q.restated_hours_report(spark, sf001))
+
+
+def test_a_load_reads_only_its_own_days_of_the_log(spark, tmp_path):
+    runs = [{"dag_run_id": f"scheduled__2026-07-{d:02d}T01:00:00+00:00", "event_at": f"2026-07-{d:02d} 10:00:00"} for d in (1, 2, 3)]  # made up
+    append_new_rows(spark, arrivals(spark, runs), str(tmp_path))
+    have = rows_of_days(spark, str(tmp_path), spark.read.parquet(str(tmp_path)).schema, [date(2026, 7, 2)])
+    assert "PartitionFilters: [" in plan(have) and "run_day" in plan(have).split("PartitionFilters: [")[1].split("]")[0] and have.count() == 1
+    assert append_new_rows(spark, arrivals(spark, runs[1:]), str(tmp_path)) == 0

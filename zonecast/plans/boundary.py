@@ -76,7 +76,8 @@ def boundary_document(boundaries: DataFrame, places: int = COORD_PLACES) -> Data
 def boundary_bbox(boundaries: DataFrame) -> DataFrame:
     """Per code: extremes of all vertices over its usable shapes, and shape count."""
     shapes = usable_shapes(boundaries)
-    pts = W.vertices("boundary_wkt", F.col("geometry_type"))
+    # only checked shapes have vertices, so a shape that the map layer refuses fails the job here too
+    pts = F.when(F.col("geometry_type").isNotNull(), W.vertices("boundary_wkt", F.col("geometry_type")))
     xs = F.transform(pts, lambda p: p[0])
     ys = F.transform(pts, lambda p: p[1])
     per_shape = shapes.select(F.col("admin_dong_code").alias("code"),

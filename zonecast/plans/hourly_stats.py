@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.timefmt import parse_instant, seconds_between
+from zonecast.functions.timefmt import epoch_micros, parse_instant, seconds_between
 from zonecast.operators.dedup import latest_per_key, row_counts
 from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.metrics import METRICS
@@ -93,12 +93,15 @@ def ingest_hourly_facts(facts: DataFrame, facts_path: str, quarantine_path: str)
 
 
 def hourly_gap_report(facts: DataFrame) -> DataFrame:
-    """Per zone: first/last hour, distinct hours present and hours missing in the data period."""
-    period = facts.agg(F.min("hour_at").alias("_lo"), F.max("hour_at").alias("_hi")).select(
-        (F.floor(seconds_between("_lo", "_hi") / 3600) + 1).cast("bigint").alias("expected"))
-    zones = (facts.where(F.col("admin_dong_code").isNotNull()).groupBy("admin_dong_code")
+    """Per zone: first/last hour, clock hours present and clock hours missing in the data period.
+
+    A row counts for the clock hour in which its time lies.
+    """
+    timed = facts.withColumn("_hour", F.floor(epoch_micros("hour_at") / 3_600_000_000))
+    period = timed.agg((F.max("_hour") - F.min("_hour") + 1).cast("bigint").alias("expected"))
+    zones = (timed.where(F.col("admin_dong_code").isNotNull()).groupBy("admin_dong_code")
              .agg(F.min("hour_at").alias("first_hour"), F.max("hour_at").alias("last_hour"),
-                  F.count_distinct("hour_at").alias("present")))
+                  F.count_distinct("_hour").alias("present")))
     return (zones.withColumn("_k", F.lit(1)).join(F.broadcast(period.withColumn("_k", F.lit(1))), "_k")
             .select("admin_dong_code", "first_hour", "last_hour", "present", "expected",
                     (F.col("expected") - F.col("present")).alias("missing")))
@@ -191,11 +194,10 @@ select * from (
 
 # DuckDB statement of the hourly gaps per zone.
 HOURLY_GAP_REPORT_SQL = """
-with p as (select cast(floor((epoch_us(max(hour_at)) - epoch_us(min(hour_at))) / 3600e6) as bigint) + 1 as expected
-           from transit_dong_hourly)
+with p as (select date_diff('hour', min(hour_at), max(hour_at)) + 1 as expected from transit_dong_hourly)
 select admin_dong_code, min(hour_at) as first_hour, max(hour_at) as last_hour,
-       count(distinct hour_at) as present, any_value(p.expected) as expected,
-       any_value(p.expected) - count(distinct hour_at) as missing
+       count(distinct date_trunc('hour', hour_at)) as present, any_value(p.expected) as expected,
+       any_value(p.expected) - count(distinct date_trunc('hour', hour_at)) as missing
 from transit_dong_hourly, p where admin_dong_code is not null group by 1
 """
 

@@ -8,12 +8,18 @@ a run that stops half-way leaves nothing behind that readers see and the next
 run takes its rows again. The tables are read from the accepted rows of all
 finished runs; those rows combine in any order to the same tables. One run at a
 time may write to a target.
+
+``compact`` writes the rows of all finished runs again, unchanged, into few files under
+``<target>/compacted``, and last of all which runs they came from. Reads then
+take those files and only the runs since. Nothing is deleted, so a compaction that stops
+half-way changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,14 +27,18 @@ from pyspark.sql import types as T
 
 from zonecast.operators.dedup import latest_per_key, row_counts
 from zonecast.plans.arrival_ingest import is_invalid
+from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.hourly_stats import FACT_COLUMNS, MERGE_KEY, MERGE_ORDER, classify_hourly_facts, hourly_facts_upsert
 from zonecast.sources.tables import ARRIVAL_LOG, HOURLY_FACTS
-from zonecast.streaming.io import entries, path_exists
+from zonecast.sources.runs import start_run
+from zonecast.streaming.io import entries, path_exists, total_bytes
 
 SCHEMAS = {"facts": HOURLY_FACTS, "arrivals": ARRIVAL_LOG}
 LOADED_AT = {"facts": "loaded_at", "arrivals": "ingested_at"}
 ADDED = [T.StructField("repeats", T.LongType()), T.StructField("reason", T.StringType()),
          T.StructField("rejected", T.BooleanType()), T.StructField("load_day", T.DateType())]
+#: Bytes in a file of a compacted table.
+FILE_BYTES = 256 << 20
 REPORT = "run long, target string, load_day date, rows_in long, rejected long, inserted long, updated long"
 
 
@@ -37,13 +47,26 @@ def finished_runs(spark: SparkSession, target: str) -> list[str]:
     return [n for n in entries(spark, f"{target}/reports") if path_exists(spark, f"{target}/reports/{n}/_SUCCESS")]
 
 
+def compacted(spark: SparkSession, target: str) -> tuple[str, set[str]]:
+    """Folder of the newest complete compaction and the runs whose rows it holds; no runs if there is none."""
+    folder = f"{target}/compacted"
+    for name in reversed(entries(spark, folder)):
+        if path_exists(spark, f"{folder}/{name}/runs/_SUCCESS"):
+            return f"{folder}/{name}", {r["value"] for r in spark.read.text(f"{folder}/{name}/runs").collect()}  # one row a run
+    return folder, set()
+
+
 def received(spark: SparkSession, target: str, runs: Sequence[str], source: str) -> DataFrame:
     """Rows of ``source`` ('facts' or 'arrivals') that some runs received, with repeats, reason and load day."""
     schema = T.StructType([*SCHEMAS[source].fields, *ADDED])
-    if not runs:
-        return spark.createDataFrame([], schema)
-    table = f"{target}/{source}"
-    return spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/run={r}" for r in runs]).select(*schema.names)
+    table, parts = f"{target}/{source}", []
+    folder, covered = compacted(spark, target)
+    if covered and covered <= set(runs):
+        parts.append(spark.read.schema(schema).parquet(f"{folder}/{source}"))
+        runs = [r for r in runs if r not in covered]
+    if runs:
+        parts.append(spark.read.schema(schema).option("basePath", table).parquet(*[f"{table}/run={r}" for r in runs]).select(*schema.names))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_facts(spark: SparkSession, target: str) -> DataFrame:
@@ -85,6 +108,9 @@ def facts_changes(before: DataFrame, new: DataFrame) -> DataFrame:
     """
     keyed = new.where(F.col("admin_dong_code").isNotNull()).select(*FACT_COLUMNS, "load_day")
     touched = keyed.select(*MERGE_KEY).distinct()
+    span = new.agg(F.min("hour_at").alias("first"), F.max("hour_at").alias("last")).first()
+    if span["first"] is not None:
+        before = before.where(F.col("hour_at").between(ntz_literal(span["first"]), ntz_literal(span["last"])))
     old = hourly_facts_upsert(before.where(F.col("admin_dong_code").isNotNull()).select(*FACT_COLUMNS).join(touched, MERGE_KEY, "left_semi"))
     loads = latest_per_key(keyed, [*MERGE_KEY, "load_day"], MERGE_ORDER).withColumn("_new", F.lit(True))
     rest = [c for c in FACT_COLUMNS if c not in MERGE_KEY]
@@ -135,3 +161,26 @@ def incremental_load(spark: SparkSession, facts: DataFrame, log: DataFrame, targ
     if rows:
         spark.createDataFrame(rows, REPORT).coalesce(1).write.parquet(f"{target}/reports/{run}")
     return load_report(spark, target)
+
+
+def compact(spark: SparkSession, target: str) -> DataFrame:
+    """Merge the files that repeated loads left in both tables, without changing a row.
+
+    Returns (target, table_rows, files_before, files_after): the rows of each
+    table and the files that a full read opens. Without new runs since the last
+    compaction, and where merging would not save files, everything stays as it is.
+    """
+    runs = finished_runs(spark, target)
+    before = {source: received(spark, target, runs, source).inputFiles() for source in SCHEMAS}
+    if set(runs) - compacted(spark, target)[1]:
+        wanted = {source: min(len(files), -(-total_bytes(spark, files) // FILE_BYTES)) for source, files in before.items()}
+        if any(wanted[source] < len(files) for source, files in before.items()):
+            folder = start_run(spark, f"{target}/compacted")
+            for source, time in (("facts", "hour_at"), ("arrivals", "event_at")):
+                order = ["load_day", time]  # so that row groups hold few load days
+                (received(spark, target, runs, source).repartitionByRange(max(1, wanted[source]), *order).sortWithinPartitions(*order)
+                 .write.parquet(f"{folder}/{source}"))
+            spark.createDataFrame([(r,) for r in runs], "value string").coalesce(1).write.text(f"{folder}/runs")
+    tables = {"facts": read_facts(spark, target), "arrivals": read_arrivals(spark, target)}
+    return spark.createDataFrame([(source, table.count(), len(before[source]), len(received(spark, target, runs, source).inputFiles()))
+                                  for source, table in tables.items()], "target string, table_rows long, files_before long, files_after long")

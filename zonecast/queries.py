@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.plans import arrival_ingest as AI
 from zonecast.plans import board_changes as BC
 from zonecast.plans import clusters as CL
+from zonecast.plans import code_matches as CM
+from zonecast.plans import export_history as EH
 from zonecast.plans import forecast as FC
 from zonecast.plans import incremental as IN
 from zonecast.plans import network as NW
@@ -21,16 +23,22 @@ from zonecast.plans import arrival_stats as AS
 from zonecast.plans import arrivals as A
 from zonecast.plans import boundary as B
 from zonecast.plans import hourly_stats as H
+from zonecast.plans import level_shifts as LS
 from zonecast.plans import parking as PK
 from zonecast.plans import profile as P
 from zonecast.plans import refresh as R
+from zonecast.plans import topology as TP
+from zonecast.plans import travel_times as TT
+from zonecast.plans import wait_summaries as WS
 from zonecast.plans import zones as Z
 from zonecast.plans.metrics import zone_hour_means as _zone_hour_means
 from zonecast.session import scratch_folder
 from zonecast.sources import read_arrival_log, read_boundaries, read_hourly_facts, read_zone_dimension
+from zonecast.sources.runs import start_run
 from zonecast.sources.tables import ARRIVAL_LOG, HOURLY_FACTS, TABLE_NAMES
 from zonecast.streaming import arrival_streams as AST
 from zonecast.streaming import hourly_streams as HST
+from zonecast.streaming import silence as SL
 from zonecast.streaming.io import run_to_completion, stream_table
 
 
@@ -86,6 +94,11 @@ def boundary_ingest_validation(spark: SparkSession, location: str) -> DataFrame:
     return B.boundary_ingest_validation(read_boundaries(spark, location))
 
 
+def boundary_topology(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish the map layer with every border line stored once, shared by the zones on both sides; returns the lines."""
+    return TP.publish_topology(spark, read_boundaries(spark, location), target or scratch_folder(spark, "topology"))
+
+
 # Arrival product
 def arrival_board(spark: SparkSession, location: str) -> DataFrame:
     """Trains of the picked run, one row each, positioned within their station."""
@@ -232,10 +245,23 @@ def segment_run_times(spark: SparkSession, location: str) -> DataFrame:
     return AS.segment_run_times(read_arrival_log(spark, location))
 
 
+def station_travel_times(spark: SparkSession, location: str) -> DataFrame:
+    """Fastest observed travel time from every station to every other, with the route."""
+    return TT.station_travel_times(read_arrival_log(spark, location))
+
+
+def station_wait_any_period(spark: SparkSession, location: str, target: str | None = None, first: str = "2026-06-30",
+                            last: str = "2026-07-08") -> DataFrame:
+    """Typical reported waits per station and hour of day in a period, from stored summaries of every load."""
+    target = target or scratch_folder(spark, "wait-summaries")
+    WS.add_loads(spark, read_arrival_log(spark, location), target)
+    return WS.read_waits(spark, target, first, last)
+
+
 # Hourly facts ingest, merge and quality
-def hourly_facts_upsert(spark: SparkSession, location: str) -> DataFrame:
+def hourly_facts_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Merge the loads into a current-state table (one row per zone and hour) and return its state."""
-    table = f"{scratch_folder(spark, 'hourly-upsert')}/facts"
+    table = f"{target or scratch_folder(spark, 'hourly-upsert')}/facts"
     H.upsert_into_table(read_hourly_facts(spark, location), table, 0)
     return H.read_current_facts(spark, table)
 
@@ -245,11 +271,14 @@ def hourly_facts_asof_load(spark: SparkSession, location: str) -> DataFrame:
     return H.hourly_facts_asof_load(read_hourly_facts(spark, location))
 
 
-def hourly_facts_ingest(spark: SparkSession, location: str) -> DataFrame:
-    """Check each row, write passing rows to the facts table and failing rows to quarantine; return the quarantine."""
-    root = scratch_folder(spark, "hourly-ingest")
-    H.ingest_hourly_facts(read_hourly_facts(spark, location), f"{root}/facts", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+def hourly_facts_ingest(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Check each row, write passing rows to the facts table and failing rows to quarantine; return the quarantine.
+
+    Both tables of the newest complete run under ``target`` replace those before.
+    """
+    run = start_run(spark, target or scratch_folder(spark, "hourly-ingest"))
+    H.ingest_hourly_facts(read_hourly_facts(spark, location), f"{run}/facts", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def hourly_gap_report(spark: SparkSession, location: str) -> DataFrame:
@@ -313,6 +342,21 @@ def parking_alternatives(spark: SparkSession, location: str) -> DataFrame:
     return PK.parking_alternatives(read_hourly_facts(spark, location), read_boundaries(spark, location))
 
 
+def profile_export_history(spark: SparkSession, location: str) -> DataFrame:
+    """The hour-of-day profile as it stood at every past daily export, where an export brought new rows."""
+    return EH.profile_export_history(read_hourly_facts(spark, location))
+
+
+def zone_level_shifts(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which a zone's usual level of congestion, waiting or parking changed for good."""
+    return LS.zone_level_shifts(read_hourly_facts(spark, location))
+
+
+def zone_code_matches(spark: SparkSession, location: str) -> DataFrame:
+    """Map entries and dimension entries under different codes that likely mean the same zone."""
+    return CM.zone_code_matches(read_zone_dimension(spark, location), read_boundaries(spark, location))
+
+
 def profile_period_change(spark: SparkSession, location: str) -> DataFrame:
     """Hour-of-day means per zone and metric in two half-open periods, and their change."""
     return Z.profile_period_change(read_hourly_facts(spark, location))
@@ -391,6 +435,14 @@ def station_latest_poll_stream(spark: SparkSession, location: str, target: str |
     return AST.read_latest_board(spark, table)
 
 
+def silent_station_alarms(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Stream the log and raise an alarm for every station silent for over 90 minutes; returns all silences."""
+    root = target or scratch_folder(spark, "silence-stream")
+    source = stream_table(spark, location, TABLE_NAMES["arrival_log"], ARRIVAL_LOG)
+    run_to_completion(SL.silence_stream(source, f"{root}/cover", f"{root}/alarms", f"{root}/checkpoint"))
+    return SL.read_silences(spark, f"{root}/cover")
+
+
 def profile_stream(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Stream hourly facts into zone x hour-of-day means."""
     table, ckpt = _stream_dirs(spark, "profile-stream", target)
@@ -420,6 +472,11 @@ def incremental_load(spark: SparkSession, location: str, target: str | None = No
                                target or scratch_folder(spark, "incremental-load"))
 
 
+def compact_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the small files in the lasting tables that ``incremental_load`` keeps in the folder ``location``."""
+    return IN.compact(spark, location.rstrip("/"))
+
+
 def publish_dashboard(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Publish profile, boundary and arrivals as one JSON document each; returns the export summary."""
     return R.publish_dashboard(spark, read_hourly_facts(spark, location), read_zone_dimension(spark, location),

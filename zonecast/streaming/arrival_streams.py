@@ -24,6 +24,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> list:
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
+def rows_of_days(spark: SparkSession, table: str, schema: T.StructType, days: list) -> DataFrame:
+    """Rows of a log table laid out by run day, of some days only; the folders of other days are not opened."""
+    return spark.read.schema(schema).parquet(table).where(F.col(RUN_DAY).isin(days))
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append the distinct rows not yet in ``table``, laid out by ``run_day``.
 
@@ -36,7 +41,8 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
     fresh = rows.select(*LOG_COLUMNS).dropDuplicates(LOG_COLUMNS).withColumn(RUN_DAY, run_day("dag_run_id"))
     if path_exists(spark, table):
         keys = fresh.select(RUN_DAY, "dag_run_id").distinct()
-        have = spark.read.schema(fresh.schema).parquet(table)
+        days = [r[0] for r in rows.select(run_day("dag_run_id")).distinct().collect()]  # one row a day
+        have = rows_of_days(spark, table, fresh.schema, days)
         have = have.join(keys, _null_safe_on(have, keys, [RUN_DAY, "dag_run_id"]), "left_semi").select(*LOG_COLUMNS)
         fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
     written = Observation()

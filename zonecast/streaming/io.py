@@ -77,6 +77,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for st in fs.listStatus(p) if (n := st.getPath().getName())[0] not in "._")
 
 
+def total_bytes(spark: SparkSession, files: list[str]) -> int:
+    """Size of some files together."""
+    return sum(fs.getFileStatus(p).getLen() for fs, p in (_fs_status(spark, f) for f in files))
+
+
 def _latest_snapshot(spark: SparkSession, table: str) -> tuple[str | None, set[str]]:
     """Folder of the newest complete snapshot and the log files it was computed from."""
     for name in reversed(entries(spark, snapshot_folder(table))):
