@@ -20,7 +20,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +135,7 @@ class Aligned:
     pairs: np.ndarray
 
 
-def align(parts: list[str], a: ByteLevel, b: Pieces) -> Aligned:
+def align(parts: list[str], a: ByteLevel, b: Pieces, numbers: Numbers) -> Aligned:
     """Align both tokenizers' tokens of every stretch."""
     # what ends in white space could join the next stretch, so it ends a text
     runs, run = [], []
@@ -171,7 +170,7 @@ def align(parts: list[str], a: ByteLevel, b: Pieces) -> Aligned:
     for row, places in enumerate((ends_a, ends_b, common, cuts)):
         counts[row, order] = np.bincount(np.searchsorted(ends, places, "left"), minlength=len(order))
     groups = [""] * len(parts)
-    for i, text in zip(order.tolist(), _written(ids_a, ends_a, ids_b, ends_b, common, ends), strict=True):
+    for i, text in zip(order.tolist(), _written(numbers, ids_a, ends_a, ids_b, ends_b, common, ends), strict=True):
         groups[i] = text
     first = np.zeros(len(parts), "int64")
     first[order] = np.cumsum(counts[3, order]) - counts[3, order]
@@ -183,24 +182,24 @@ def _places(text: str) -> np.ndarray:
     return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
 
-@cache
-def _numbers(count: int) -> tuple[list[str], np.ndarray]:
+class Numbers:
     """Decimal numbers below ``count``, each followed by a comma, a bar and a semicolon, and their lengths."""
-    words = [f"{i}{mark}" for i in range(count) for mark in ",|;"]
-    return words, np.array(list(map(len, words)))
 
+    def __init__(self, count: int) -> None:
+        self.words = [f"{i}{mark}" for i in range(count) for mark in ",|;"]
+        self.sizes = np.array(list(map(len, self.words)))
 
-def _written(ids_a, ends_a, ids_b, ends_b, common, ends) -> list[str]:
+
+def _written(numbers: Numbers, ids_a, ends_a, ids_b, ends_b, common, ends) -> list[str]:
     """``a1,a2|b1;`` for every group, joined for each stretch."""
     ids, places = np.concatenate([ids_a, ids_b]), np.concatenate([ends_a, ends_b])
     side = np.repeat([0, 1], [len(ids_a), len(ids_b)])
     group = np.searchsorted(common, places, "left")
     order = np.argsort(group * 2 + side, kind="stable")
     last = common[group] == places
-    words, sizes = _numbers(1 << int(ids.max(initial=0)).bit_length())
     word = (ids * 3 + last * (1 + side))[order]
-    text = "".join(map(words.__getitem__, word.tolist()))
-    upto = np.append(0, np.cumsum(sizes[word]))
+    text = "".join(map(numbers.words.__getitem__, word.tolist()))
+    upto = np.append(0, np.cumsum(numbers.sizes[word]))
     stops = upto[np.searchsorted(common[group[order]], ends, "right")].tolist()
     return [text[i:j] for i, j in zip([0, *stops], stops, strict=False)]
 
@@ -229,10 +228,10 @@ class Block:
         self.ids.append(row_id)
         self.texts.append(np.concatenate(found) if found else np.zeros(0, "int32"))
 
-    def rows(self, a: ByteLevel, b: Pieces, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    def rows(self, a: ByteLevel, b: Pieces, numbers: Numbers, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         parts = list(self.index)
         self.index.clear()
-        some = [align(parts[i: i + ALIGNED], a, b) for i in range(0, len(parts), ALIGNED)] or [align([], a, b)]
+        some = [align(parts[i: i + ALIGNED], a, b, numbers) for i in range(0, len(parts), ALIGNED)] or [align([], a, b, numbers)]
         known = Aligned(np.concatenate([s.counts for s in some], axis=1), [g for s in some for g in s.groups],
                         np.concatenate([s.same for s in some]), np.concatenate([s.pairs for s in some]))
         del parts, some
@@ -291,17 +290,18 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col:
 
     def read(batches):
         a, b = ByteLevel(files.value[0]), Pieces(files.value[1])
+        numbers = Numbers(max(len(a.bytes), len(b.bytes)))
         number = TaskContext.get().partitionId() << 32
         block = Block(number)
         for batch in batches:
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 block.add(row_id, text.as_py())
                 if block.size >= BLOCK:
-                    yield from block.rows(a, b, schema)
+                    yield from block.rows(a, b, numbers, schema)
                     number += 1
                     block = Block(number)
         if block.ids:
-            yield from block.rows(a, b, schema)
+            yield from block.rows(a, b, numbers, schema)
 
     blocks = stored(rows.mapInArrow(read, columns), "aligned-tokens")
     held = blocks.where(F.col("pair").isNotNull()).select(F.col("block").alias("of"), F.posexplode(F.arrays_zip("pair", "documents")).alias("place", "held"))
