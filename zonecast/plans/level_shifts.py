@@ -10,16 +10,21 @@ series are searched in parallel.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.plans.metrics import METRICS
 from zonecast.plans.zones import zone_daily_metrics
 
+# The search travels to executors with its code, so a cluster needs no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Costs this close are equal.
 TIE = 1e-9
 
