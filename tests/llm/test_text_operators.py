@@ -239,7 +239,9 @@ def test_tiles_find_all_links():
     assert {tuple(sorted(x)) for x in zip(a.tolist(), b.tolist(), strict=True)} == {tuple(sorted((int(x), int(x) ^ 5))) for x in base[:50]}
 
 
-def test_repeated_passages_match_brute_force(spark, odd_rows, empty, monkeypatch):
+@pytest.mark.parametrize("strings", [1 << 18, 10])
+def test_repeated_passages_match_brute_force(spark, odd_rows, empty, monkeypatch, strings):
+    monkeypatch.setattr(repeated_passages, "STRINGS", strings)
     shared = [prose(50 + i, 25) for i in range(4)]
     rows = {i: t for i, t, *_ in odd_rows}
     rows |= {100 + i: prose(200 + i, 20) + shared[i % 4][i % 5:] + "é" * (i % 3 * 30) + shared[(i + 1) % 4] for i in range(24)}

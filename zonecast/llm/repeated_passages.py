@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a
 document with a smaller id. Sorting every suffix of a corpus would move it many
 times over, so only some suffixes are sorted: in each string of ``LENGTH``
-bytes the 12 bytes with the smallest hash are its anchor. Equal strings have
+bytes the 10 bytes with the smallest hash are its anchor. Equal strings have
 equal anchors at equal places, so they meet wherever suffixes that start with
 the same anchor meet.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.frames import quoted, ragged
 
 #: Bytes of a string, of its anchor, and places that an anchor can have in a string.
-LENGTH, ANCHOR = 50, 12
+LENGTH, ANCHOR = 50, 10
 PLACES = LENGTH - ANCHOR + 1
 #: Bytes of text that a task works on together, and behind each range.
 CHUNK, RANGE = 4 << 20, 8 << 20
@@ -50,6 +50,16 @@ def words(data: np.ndarray) -> np.ndarray:
     return out
 
 
+class WordsOf:
+    """Like :func:`words` of some bytes, but made only for the places asked for."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.data = data
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return self.data[at[:, None] + np.arange(8)].view(">u8").ravel().astype("uint64")
+
+
 def string_hash(w: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Hash of the ``LENGTH`` bytes from each place in ``at`` on."""
     h = np.full(len(at), LENGTH, "uint64")
@@ -85,15 +95,19 @@ def sort_keys(keys: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     key = next(keys)
     order = np.argsort(key, kind="stable")
     new = np.append(True, key[order][1:] != key[order][:-1])[: len(order)]
+    tied = None
     for key in keys:
-        tied = np.flatnonzero(~new | ~np.append(new[1:], True)[: len(new)])
+        if tied is None:
+            tied = np.flatnonzero(~new | ~np.append(new[1:], True)[: len(new)])
         if not len(tied):
             break
-        group = np.cumsum(new[tied])
-        inner = np.lexsort((key[order[tied]], group))
-        order[tied] = order[tied[inner]]
         value = key[order[tied]]
+        if not ((value[1:] != value[:-1]) & ~new[tied[1:]]).any():
+            continue  # all that tie so far tie here too
+        inner = np.lexsort((value, np.cumsum(new[tied])))
+        order[tied], value = order[tied[inner]], value[inner]
         new[tied[1:]] |= value[1:] != value[:-1]
+        tied = None
     return order, np.cumsum(new) - 1
 
 
@@ -212,7 +226,7 @@ def compare(blobs: list[bytes]) -> pa.RecordBatch:
     sizes = head["count"].astype("int64") + LENGTH - 1
     begin = np.cumsum(sizes) - sizes
     anchor = begin + head["place"]
-    order, group = sort_keys(data[(anchor + step)[:, None] + np.arange(8)].view(">u8").ravel() for step in (0, ANCHOR - 8))
+    order, group = sort_keys(WordsOf(data)[anchor + step] for step in (0, ANCHOR - 8))
     met = repeated(group, ids[order])  # anchors that only one document has need no comparison
     shared = np.zeros(group[-1] + 1, bool)
     shared[group[met]] = True
@@ -221,14 +235,25 @@ def compare(blobs: list[bytes]) -> pa.RecordBatch:
     last = np.flatnonzero(np.append(group[1:] != group[:-1], True)) if len(group) else group
     cuts = [0, *(last[np.append(done[last][1:] != done[last][:-1], True)] + 1).tolist()] if len(group) else [0]
     found = []
+
+    def search(w, rows, groups, at, number):
+        """Find repeats among the strings at ``at``, each the one with this number in its suffix."""
+        string, same = sort_keys(chain([groups], string_keys(w, at)))
+        gone = string[repeated(same, ids[rows[string]])]
+        found.append((rows[gone], head["first"][rows[gone]] + number[gone]))
+
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         rows, count = order[a:b], head["count"][order[a:b]].astype("int64")
-        w = words(data[ragged(begin[rows], sizes[rows])])
-        local = np.cumsum(sizes[rows]) - sizes[rows]
-        row, at = np.repeat(np.arange(b - a), count), ragged(local, count)
-        string, same = sort_keys(chain([group[a:b][row]], string_keys(w, at)))
-        gone = string[repeated(same, ids[rows[row[string]]])]
-        found.append((rows[row[gone]], head["first"][rows[row[gone]]] + at[gone] - local[row[gone]]))
+        if count.sum() <= 2 * STRINGS:
+            number = ragged(np.zeros(b - a, "int64"), count)
+            local = np.cumsum(sizes[rows]) - sizes[rows]
+            search(words(data[ragged(begin[rows], sizes[rows])]), np.repeat(rows, count), np.repeat(group[a:b], count), np.repeat(local, count) + number, number)
+            continue
+        for place in range(PLACES):  # a very common anchor: equal strings have it at the same place
+            number = head["place"][rows].astype("int64") - place
+            has = (number >= 0) & (number < count)
+            if has.any():
+                search(WordsOf(data), rows[has], group[a:b][has], begin[rows[has]] + number[has], number[has])
     row, at = (np.concatenate([np.zeros(0, "int64"), *x]) for x in (zip(*found, strict=True) if found else ([], [])))
     return _rows(_by_document(ids[row], marks[row], at, at + LENGTH))
 
