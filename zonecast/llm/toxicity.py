@@ -35,7 +35,7 @@ class Settings:
 
     max_examples: int = 20_000
     bits: int = 20
-    epochs: int = 3
+    epochs: int = 6
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 8.0
