@@ -26,6 +26,7 @@ from zonecast.plans import hourly_stats as H
 from zonecast.plans import level_shifts as LS
 from zonecast.plans import parking as PK
 from zonecast.plans import profile as P
+from zonecast.plans import profile_estimates as PE
 from zonecast.plans import refresh as R
 from zonecast.plans import topology as TP
 from zonecast.plans import travel_times as TT
@@ -342,6 +343,11 @@ def parking_alternatives(spark: SparkSession, location: str) -> DataFrame:
     return PK.parking_alternatives(read_hourly_facts(spark, location), read_boundaries(spark, location))
 
 
+def zone_profile_estimates(spark: SparkSession, location: str) -> DataFrame:
+    """The profile's day-averages, with estimates from the zones around where a zone and hour has no data."""
+    return PE.zone_profile_estimates(read_hourly_facts(spark, location), read_boundaries(spark, location))
+
+
 def profile_export_history(spark: SparkSession, location: str) -> DataFrame:
     """The hour-of-day profile as it stood at every past daily export, where an export brought new rows."""
     return EH.profile_export_history(read_hourly_facts(spark, location))
