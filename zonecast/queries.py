@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonecast.plans import arrival_correction as AC
 from zonecast.plans import arrival_ingest as AI
 from zonecast.plans import board_changes as BC
 from zonecast.plans import clusters as CL
@@ -251,6 +252,11 @@ def station_travel_times(spark: SparkSession, location: str) -> DataFrame:
     return TT.station_travel_times(read_arrival_log(spark, location))
 
 
+def arrival_time_correction(spark: SparkSession, location: str) -> DataFrame:
+    """Predicted waits for the trains of later polls, learned from how long earlier trains really took."""
+    return AC.arrival_time_correction(read_arrival_log(spark, location))
+
+
 def station_wait_any_period(spark: SparkSession, location: str, target: str | None = None, first: str = "2026-06-30",
                             last: str = "2026-07-08") -> DataFrame:
     """Typical reported waits per station and hour of day in a period, from stored summaries of every load."""
