@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.rows import facts, shapes
+from zonecast.plans import profile_estimates as PE
 from zonecast.plans.profile_estimates import fill_from_neighbours, zone_profile_estimates
 
 
@@ -50,6 +51,22 @@ def test_estimates_equal_a_direct_solution(spark):
         assert min(values) <= r.value <= max(values)
 
 
+@pytest.mark.parametrize("tile_km", [2.0, 5.0])
+def test_tiles_that_meet_give_the_same_estimates(spark, monkeypatch, tile_km):
+    pick = random.Random(5)
+    at = {f"{i:03}": (i % 20, i // 20) for i in range(300)}
+    links = {(a, b) for a, (x, y) in at.items() for b, (u, v) in at.items() if a != b and abs(x - u) + abs(y - v) <= 1 and "130" not in (a, b)}
+    known = {c: pick.uniform(-5, 9) for c in at if pick.random() < 0.03}
+    rounds, stored = [], PE.durable
+    monkeypatch.setattr(PE, "durable", lambda df: rounds.append(df) or stored(df))
+    found = fill_from_neighbours(spark.createDataFrame([(7, "bus", c, known.get(c)) for c in at], "hour int, metric string, code string, value double"),
+                                 spark.createDataFrame(sorted(links), "code string, near string"),
+                                 spark.createDataFrame([(c, float(x), float(y), 0.0) for c, (x, y) in at.items()], "code string, x double, y double, z double"),
+                                 tile_km).collect()
+    assert {r.code: r.value for r in found} == pytest.approx(direct(list(at), links, known))
+    assert len(rounds) <= 6  # one for the equations, then one for each width of the tiles
+
+
 def square(code, x, y):
     lon, lat, d = 127 + x / 88.0, 37.5 + y / 111.2, 0.001
     ring = ", ".join(f"{lon + a} {lat + b}" for a, b in ((-d, -d), (-d, d), (d, d), (d, -d), (-d, -d)))
