@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.functions.text import canonical_name
 from zonecast.operators.ordering import successive_pairs
-from zonecast.plans.arrival_stats import distinct_rows
 
 
 def board_change_feed(log: DataFrame) -> DataFrame:
@@ -14,33 +14,24 @@ def board_change_feed(log: DataFrame) -> DataFrame:
 
     A poll is a station's (event_at, run); consecutive polls come from a global
     ordering (no per-station window). A train is its (line, train number);
-    repeated reports of one train in a poll keep the smallest seconds.
+    repeated reports of one train in a poll keep the smallest seconds. The trains
+    of a poll travel with it as one map, so neighbouring polls are compared row by row.
     change = 'appeared', 'left' or 'eta_changed'.
     """
-    d = distinct_rows(log)
-    trains = (d.where(F.col("btrain_no").isNotNull()).groupBy("station", "event_at", "dag_run_id", "subway_id", "btrain_no")
-              .agg(F.min("barvl_dt_sec").alias("eta")))
-    polls = d.select("station", F.struct("event_at", "dag_run_id").alias("poll")).distinct()
-    pairs = successive_pairs(polls, ["station"], "poll")
-    prev = (pairs.join(trains.withColumn("prev", F.struct("event_at", "dag_run_id")), ["station", "prev"])
-            .select(F.col("station").alias("p_station"), F.col("prev").alias("p_prev"), F.col("next").alias("p_next"),
-                    F.col("subway_id").alias("p_sid"), F.col("btrain_no").alias("p_bt"),
-                    F.col("eta").alias("prev_eta_s")))
-    nxt = (pairs.join(trains.withColumn("next", F.struct("event_at", "dag_run_id")), ["station", "next"])
-           .select(F.col("station").alias("n_station"), F.col("prev").alias("n_prev"), F.col("next").alias("n_next"),
-                   F.col("subway_id").alias("n_sid"), F.col("btrain_no").alias("n_bt"), F.col("eta").alias("eta_s")))
-    on = [F.col("p_station") == F.col("n_station"), F.col("p_prev") == F.col("n_prev"),
-          F.col("p_next") == F.col("n_next"), F.col("p_sid").eqNullSafe(F.col("n_sid")),
-          F.col("p_bt") == F.col("n_bt")]
-    j = prev.join(nxt, on, "full_outer")
-    p_at = F.coalesce("p_prev", "n_prev")
-    n_at = F.coalesce("p_next", "n_next")
-    change = (F.when(F.col("p_bt").isNull(), F.lit("appeared"))
-              .when(F.col("n_bt").isNull(), F.lit("left"))
-              .when(~F.col("prev_eta_s").eqNullSafe(F.col("eta_s")), F.lit("eta_changed")))
-    return (j.select(F.coalesce("p_station", "n_station").alias("station"),
-                     p_at["event_at"].alias("prev_poll_at"), n_at["event_at"].alias("poll_at"),
-                     n_at["dag_run_id"].alias("run_id"),
-                     F.coalesce("p_sid", "n_sid").alias("subway_id"), F.coalesce("p_bt", "n_bt").alias("btrain_no"),
-                     change.alias("change"), "prev_eta_s", "eta_s")
+    poll = ["station", "event_at", "dag_run_id"]
+    train = F.struct("subway_id", "btrain_no")
+    rows = log.select(canonical_name("statn_nm").alias("station"), *poll[1:], "subway_id", "btrain_no", "barvl_dt_sec")
+    boards = (rows.repartition(*poll).groupBy(*poll, "subway_id", "btrain_no").agg(F.min("barvl_dt_sec").alias("eta")).groupBy(*poll)
+              .agg(F.map_from_entries(F.collect_list(F.when(F.col("btrain_no").isNotNull(), F.struct(train, "eta")))).alias("trains"))
+              .select("station", F.struct(*poll[1:]).alias("poll"), F.struct(*poll[1:], "trains").alias("board")))
+    pairs = successive_pairs(boards, ["station"], "poll", "board")
+    seen = F.array_union(F.map_keys("prev.trains"), F.map_keys("next.trains"))
+    both = pairs.select("station", "prev", "next", F.explode(seen).alias("train"))
+    eta = {side: F.element_at(F.col(f"{side}.trains"), F.col("train")) for side in ("prev", "next")}
+    change = (F.when(~F.map_contains_key("prev.trains", F.col("train")), F.lit("appeared"))
+              .when(~F.map_contains_key("next.trains", F.col("train")), F.lit("left"))
+              .when(~eta["prev"].eqNullSafe(eta["next"]), F.lit("eta_changed")))
+    return (both.select("station", F.col("prev.event_at").alias("prev_poll_at"), F.col("next.event_at").alias("poll_at"),
+                        F.col("next.dag_run_id").alias("run_id"), "train.subway_id", "train.btrain_no",
+                        change.alias("change"), eta["prev"].alias("prev_eta_s"), eta["next"].alias("eta_s"))
             .where(F.col("change").isNotNull()))
