@@ -3,12 +3,16 @@ no Python evaluation, and only bounded sides are broadcast by hand."""
 
 import contextlib
 import io
+import re
 from datetime import date
 
 import pytest
 
-from tests.rows import arrivals
+from tests.rows import arrivals, facts
 from zonecast import queries as Q
+from zonecast.plans import arrival_stats as AS
+from zonecast.plans import incremental as IN
+from zonecast.streaming import arrival_streams as AST
 from zonecast.streaming.arrival_streams import append_new_rows, rows_of_days
 
 JOBS = ["zone_hour_means", "zone_hour_profile", "profile_header", "boundary_layer", "arrival_board",
@@ -69,3 +73,20 @@ def test_a_load_reads_only_its_own_days_of_the_log(spark, tmp_path):
     have = rows_of_days(spark, str(tmp_path), spark.read.parquet(str(tmp_path)).schema, [date(2026, 7, 2)])
     assert "PartitionFilters: [" in plan(have) and "run_day" in plan(have).split("PartitionFilters: [")[1].split("]")[0] and have.count() == 1
     assert append_new_rows(spark, arrivals(spark, runs[1:]), str(tmp_path)) == 0
+
+
+def moves(df):
+    """How often the plan moves rows that carry the whole log row."""
+    parts = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan(df), re.M)
+    return sum("arvl_msg2" in columns for columns in parts)
+
+
+def made_up_log(spark, days=(1, 2)):
+    return arrivals(spark, [{"dag_run_id": f"scheduled__2026-07-{d:02d}T01:00:00+00:00", "event_at": f"2026-07-{d:02d} 10:00:00",
+                             "ingested_at": f"2026-07-{d:02d} 10:01:00"} for d in days])
+
+
+def test_window_counts_move_log_rows_once(spark, tmp_path):
+    made_up_log(spark).selectExpr("statn_nm as station", "event_at as window_start", "event_at as window_end", "*", "0L as batch_id").write.parquet(f"{tmp_path}/t")
+    counts = AST.read_window_counts(spark, f"{tmp_path}/t")
+    assert moves(counts) == 1 and plan(counts).count(") Exchange\n") == 1 and counts.count() == 2

@@ -97,15 +97,15 @@ WINDOW_ROWS = T.StructType([
 def window_counts_stream(source: DataFrame, table: str, checkpoint: str, minutes: int = WINDOW_MINUTES) -> StreamingQuery:
     """Feed the counts of polls and distinct rows per station and event-time window.
 
-    Each batch appends its distinct rows with their station and window, and the
-    reader counts each row once. So a row counts however late it arrives, and
+    Each batch appends its rows with their station and window, and the
+    reader counts each distinct row once. So a row counts however late it arrives, and
     the stream keeps no state.
     """
     width = minutes * 60_000_000
 
     def batch(df: DataFrame, batch_id: int) -> None:
         start = F.floor(epoch_micros("event_at") / width).cast("long") * width
-        rows = df.select(*LOG_COLUMNS).distinct().withColumns({"station": canonical_name("statn_nm"), "_from": start, "_to": start + width})
+        rows = df.select(*LOG_COLUMNS).withColumns({"station": canonical_name("statn_nm"), "_from": start, "_to": start + width})
         append_batch(rows.select("station", from_epoch_micros("_from").alias("window_start"), from_epoch_micros("_to").alias("window_end"),
                                  *LOG_COLUMNS), table, batch_id)
 
@@ -114,13 +114,15 @@ def window_counts_stream(source: DataFrame, table: str, checkpoint: str, minutes
 
 
 def _window_rows(log: DataFrame) -> DataFrame:
-    return log.select(*WINDOW_ROWS.fieldNames()).distinct()
+    """Each distinct row once. The rows of a station and window stay together, so counting them moves nothing again."""
+    return log.select(*WINDOW_ROWS.fieldNames()).repartition("station", "window_start").distinct()
 
 
 def read_window_counts(spark: SparkSession, table: str) -> DataFrame:
     """Polls and trains per (station, window) over all rows seen so far."""
-    return _window_rows(read_changelog(spark, table, WINDOW_ROWS)).groupBy("station", "window_start", "window_end").agg(
-        F.count_distinct("dag_run_id").alias("polls"), F.count(F.lit(1)).alias("trains"))
+    window = ["station", "window_start", "window_end"]
+    polls = _window_rows(read_changelog(spark, table, WINDOW_ROWS)).groupBy(*window, "dag_run_id").agg(F.count(F.lit(1)).alias("trains"))
+    return polls.groupBy(*window).agg(F.count("dag_run_id").alias("polls"), F.sum("trains").alias("trains"))
 
 
 def compact_window_counts(spark: SparkSession, table: str) -> int | None:
