@@ -90,3 +90,7 @@ def test_window_counts_move_log_rows_once(spark, tmp_path):
     made_up_log(spark).selectExpr("statn_nm as station", "event_at as window_start", "event_at as window_end", "*", "0L as batch_id").write.parquet(f"{tmp_path}/t")
     counts = AST.read_window_counts(spark, f"{tmp_path}/t")
     assert moves(counts) == 1 and plan(counts).count(") Exchange\n") == 1 and counts.count() == 2
+
+
+def test_a_first_ingest_moves_log_rows_once(spark, tmp_path):
+    assert moves(AST.new_log_rows(spark, made_up_log(spark), f"{tmp_path}/none")) == 1

@@ -28,7 +28,7 @@ def ingest_arrival_log(spark: SparkSession, log: DataFrame, table: str, quaranti
 
     Appending the same input again adds nothing to either table.
     """
-    added = append_new_rows(spark, valid_arrival_rows(log), table)
+    added = append_new_rows(spark, log.where(~is_invalid()), table)
     append_new_rows(spark, invalid_arrival_rows(log), quarantine)
     return {"appended": added}
 

@@ -16,8 +16,6 @@ from zonecast.streaming.io import append_batch, compact_changelog, path_exists,
 LOG_COLUMNS = [f.name for f in ARRIVAL_LOG.fields]
 LATE_AFTER_S = 3600
 WINDOW_MINUTES = 10
-# Files that a load writes for each day at most.
-RUN_BUCKETS = 4
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> list:
@@ -29,25 +27,30 @@ def rows_of_days(spark: SparkSession, table: str, schema: T.StructType, days: li
     return spark.read.schema(schema).parquet(table).where(F.col(RUN_DAY).isin(days))
 
 
-def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
-    """Append the distinct rows not yet in ``table``, laid out by ``run_day``.
+def new_log_rows(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """The distinct rows not yet in ``table``, laid out by ``run_day``.
 
     The layout column is the date embedded in the run id, so the arrival board
     can prune partitions when it reads one run. A repeat has the same run id as
     its original, so only the table rows of the load's own runs are compared.
     Rows of a run lie together, sorted by run id, so row-group statistics skip
-    the others. Rerunning with the same input appends nothing.
+    the others. That layout also brings repeats together, so rows move only once.
     """
-    fresh = rows.select(*LOG_COLUMNS).dropDuplicates(LOG_COLUMNS).withColumn(RUN_DAY, run_day("dag_run_id"))
+    fresh = rows.select(*LOG_COLUMNS).withColumns({RUN_DAY: run_day("dag_run_id"), "_known": F.lit(False)})
     if path_exists(spark, table):
         keys = fresh.select(RUN_DAY, "dag_run_id").distinct()
         days = [r[0] for r in rows.select(run_day("dag_run_id")).distinct().collect()]  # one row a day
-        have = rows_of_days(spark, table, fresh.schema, days)
-        have = have.join(keys, _null_safe_on(have, keys, [RUN_DAY, "dag_run_id"]), "left_semi").select(*LOG_COLUMNS)
-        fresh = fresh.join(have, _null_safe_on(fresh, have, LOG_COLUMNS), "left_anti")
+        have = rows_of_days(spark, table, fresh.drop("_known").schema, days)
+        have = have.join(keys, _null_safe_on(have, keys, [RUN_DAY, "dag_run_id"]), "left_semi")
+        fresh = fresh.unionByName(have.select(*LOG_COLUMNS, RUN_DAY, F.lit(True).alias("_known")))
+    return (fresh.repartitionByRange(RUN_DAY, "dag_run_id").groupBy(*LOG_COLUMNS, RUN_DAY).agg(F.max("_known").alias("_known"))
+            .where(~F.col("_known")).drop("_known"))
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, table: str) -> int:
+    """Append the distinct rows not yet in ``table``, laid out by ``run_day``; rerunning with the same input appends nothing."""
     written = Observation()
-    (fresh.observe(written, F.count(F.lit(1)).alias("rows"))
-     .repartition(RUN_DAY, F.pmod(F.xxhash64("dag_run_id"), F.lit(RUN_BUCKETS))).sortWithinPartitions(RUN_DAY, "dag_run_id")
+    (new_log_rows(spark, rows, table).observe(written, F.count(F.lit(1)).alias("rows")).sortWithinPartitions(RUN_DAY, "dag_run_id")
      .write.mode("append").partitionBy(RUN_DAY).parquet(table))
     return written.get.get("rows", 0)
 
