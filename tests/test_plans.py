@@ -94,3 +94,9 @@ def test_window_counts_move_log_rows_once(spark, tmp_path):
 
 def test_a_first_ingest_moves_log_rows_once(spark, tmp_path):
     assert moves(AST.new_log_rows(spark, made_up_log(spark), f"{tmp_path}/none")) == 1
+
+
+def test_later_batches_move_known_and_all_rows_once(spark, tmp_path):
+    append_new_rows(spark, made_up_log(spark), str(tmp_path))
+    later = AST.new_log_rows(spark, made_up_log(spark, (2, 3)), str(tmp_path))
+    assert moves(later) <= 2 and later.count() == 1  # known rows may move once more to find those of the same runs
