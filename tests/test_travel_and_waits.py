@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.rows import arrivals
-from zonecast.plans.travel_times import all_fastest, station_travel_times
+from zonecast.plans.travel_times import _fastest_meetings, all_fastest, station_travel_times
 from zonecast.plans import wait_summaries as WS
 from zonecast.sources.tables import ARRIVAL_LOG
 from zonecast.streaming import silence as SL
@@ -36,6 +36,17 @@ def test_fastest_times_match_every_detour(spark):
         assert sum(links[k] for k in zip(r.route, r.route[1:])) == pytest.approx(r.time_s)
 
 
+def test_meetings_never_become_rows(spark):
+    names = [f"s{i:02}" for i in range(30)]
+    links = spark.createDataFrame([(a, b, 1.0 + abs(i - j) ** 2) for i, a in enumerate(names) for j, b in enumerate(names) if a != b],
+                                  "from_station string, to_station string, time_s double")
+    found = all_fastest(links, block=10)
+    assert {(r.from_station, r.to_station): r.time_s for r in found.collect()} == {
+        (a, b): 2.0 * abs(i - j) for i, a in enumerate(names) for j, b in enumerate(names) if a != b}  # one stop at a time
+    meetings = _fastest_meetings(*[links.toPandas()] * 2)
+    assert len(meetings) == 30 * 29
+
+
 def test_travel_times_follow_trains(spark):
     def at(station, minute, train, line="1002"):
         return {"statn_nm": station, "event_at": str(START + timedelta(minutes=minute)), "btrain_no": train, "subway_id": line, "updn_line": "상행", "arvl_cd": 1}
