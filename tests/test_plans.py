@@ -100,3 +100,10 @@ def test_later_batches_move_known_and_all_rows_once(spark, tmp_path):
     append_new_rows(spark, made_up_log(spark), str(tmp_path))
     later = AST.new_log_rows(spark, made_up_log(spark, (2, 3)), str(tmp_path))
     assert moves(later) <= 2 and later.count() == 1  # known rows may move once more to find those of the same runs
+
+
+
+
+def test_sessions_move_log_rows_once(spark):
+    found = plan(AS.train_sessions(made_up_log(spark)))
+    assert moves(AS.train_sessions(made_up_log(spark))) == 1 and "hashpartitioning(dag_run_id" not in found

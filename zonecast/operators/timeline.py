@@ -42,15 +42,18 @@ def with_next(df: DataFrame, group: Sequence[str], order: Sequence[str], within_
     return out.withColumn("gap_s", gap).where(F.col("gap_s") <= within_seconds).drop(_SLICE, _GUEST)
 
 
-def sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_seconds: float, distinct: str, slice_seconds: float = 3600.0) -> DataFrame:
+def sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_seconds: float, distinct: str, slice_seconds: float = 3600.0,
+             repeats: bool = True) -> DataFrame:
     """Sessions of each group: a new one starts after more than ``gap_seconds`` without a row.
 
     One row per session: the group, ``start``, ``end``, ``rows`` and the number
     of ``distinct`` non-null values of that column. Each slice is reduced to the
-    pieces of sessions in it; pieces, at most a few for each slice, are then
-    joined along the group.
+    pieces of sessions in it, a row for each value; pieces, at most a few for each slice, are then
+    joined along the group. Without ``repeats``, rows equal in all columns of ``df`` count once.
     """
     sliced = df.where(F.col(time_col).isNotNull()).withColumn(_SLICE, _slice(time_col, slice_seconds))
+    if not repeats:  # equal rows share a slice, so they meet where its rows are needed anyway
+        sliced = sliced.repartition(*group, _SLICE).dropDuplicates()
 
     def number(frame: DataFrame, keys: list[str], start: str, before: str, name: str) -> DataFrame:
         w = Window.partitionBy(*keys).orderBy(start)
@@ -58,9 +61,10 @@ def sessions(df: DataFrame, group: Sequence[str], time_col: str, gap_seconds: fl
         return (frame.withColumn("_zc_before", F.lag(before).over(w))
                 .withColumn(name, F.count(F.when(F.col("_zc_before").isNull() | apart, 1)).over(w)).drop("_zc_before"))
 
-    pieces = (number(sliced, [*group, _SLICE], time_col, time_col, "_zc_piece").groupBy(*group, _SLICE, "_zc_piece")
-              .agg(F.min(time_col).alias("start"), F.max(time_col).alias("end"), F.count(F.lit(1)).alias("rows"), F.collect_set(distinct).alias("_zc_set")))
+    piece = Window.partitionBy(*group, _SLICE, "_zc_piece")
+    pieces = (number(sliced, [*group, _SLICE], time_col, time_col, "_zc_piece").groupBy(*group, _SLICE, "_zc_piece", F.col(distinct).alias("_zc_value"))
+              .agg(F.min(time_col).alias("start"), F.max(time_col).alias("end"), F.count(F.lit(1)).alias("rows"))
+              .withColumns({"start": F.min("start").over(piece), "end": F.max("end").over(piece)}))
     return (number(pieces, list(group), "start", "end", "_zc_session").groupBy(*group, "_zc_session")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_zc_set")))).cast("long").alias("distinct"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"), F.count_distinct("_zc_value").alias("distinct"))
             .drop("_zc_session"))

@@ -231,8 +231,8 @@ def station_poll_counts(log: DataFrame) -> DataFrame:
 def train_sessions(log: DataFrame, gap_minutes: int = 20) -> DataFrame:
     """Sessions of each train number: split wherever it goes unseen for over ``gap_minutes``."""
     group = ["btrain_no", "subway_id", "updn_line"]
-    seen = distinct_rows(log).where(F.col("btrain_no").isNotNull()).select(*group, "event_at", "station")
-    return sessions(seen, group, "event_at", gap_minutes * 60, "station").select(
+    seen = log.where(F.col("btrain_no").isNotNull()).withColumn("station", canonical_name("statn_nm"))
+    return sessions(seen, group, "event_at", gap_minutes * 60, "station", repeats=False).select(
         *group, F.col("start").alias("session_start"), F.col("end").alias("session_end"),
         F.col("rows").alias("sightings"), F.col("distinct").alias("stations"))
 
