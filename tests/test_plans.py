@@ -102,6 +102,10 @@ def test_later_batches_move_known_and_all_rows_once(spark, tmp_path):
     assert moves(later) <= 2 and later.count() == 1  # known rows may move once more to find those of the same runs
 
 
+def test_a_load_moves_log_rows_once(spark, tmp_path):
+    first = IN.new_rows(made_up_log(spark), IN.received(spark, str(tmp_path), [], "arrivals"), "arrivals")
+    assert moves(first) == 1 and first.count() == 2
+
 
 
 def test_sessions_move_log_rows_once(spark):

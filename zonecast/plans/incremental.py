@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonecast.operators.dedup import latest_per_key, row_counts
+from zonecast.operators.dedup import latest_per_key
 from zonecast.plans.arrival_ingest import is_invalid
 from zonecast.plans.arrivals import ntz_literal
 from zonecast.plans.hourly_stats import FACT_COLUMNS, MERGE_KEY, MERGE_ORDER, classify_hourly_facts, hourly_facts_upsert
@@ -35,6 +35,7 @@ from zonecast.streaming.io import entries, path_exists, total_bytes
 
 SCHEMAS = {"facts": HOURLY_FACTS, "arrivals": ARRIVAL_LOG}
 LOADED_AT = {"facts": "loaded_at", "arrivals": "ingested_at"}
+HAPPENED_AT = {"facts": "hour_at", "arrivals": "event_at"}
 ADDED = [T.StructField("repeats", T.LongType()), T.StructField("reason", T.StringType()),
          T.StructField("rejected", T.BooleanType()), T.StructField("load_day", T.DateType())]
 #: Bytes in a file of a compacted table.
@@ -88,16 +89,16 @@ def new_rows(rows: DataFrame, known: DataFrame, source: str) -> DataFrame:
     """Distinct rows that no finished run received, with repeats, reason and load day.
 
     A repeat has the same load day as its original, so only the days that the
-    input covers are compared.
+    input has are compared. Rows move once, to their place by load day and time, where repeats meet.
     """
     names = SCHEMAS[source].names
-    day = F.to_date(LOADED_AT[source])
-    counted = row_counts(rows.select(*names), "repeats")
-    span = rows.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
-    known = known.where(F.col("load_day").isNull() | F.col("load_day").between(F.lit(span["first"]), F.lit(span["last"]))).select(*names)
-    fresh = counted.join(known, [counted[c].eqNullSafe(known[c]) for c in names], "left_anti")
+    came = rows.select(*names, F.to_date(LOADED_AT[source]).alias("load_day"), F.lit(1).cast("long").alias("_came"))
+    days = [r[0] for r in came.select("load_day").distinct().collect()]  # one row a day
+    known = known.where(F.col("load_day").isNull() | F.col("load_day").isin(days)).select(*names, "load_day", F.lit(None).cast("long").alias("_came"))
+    fresh = (came.unionByName(known).repartitionByRange("load_day", HAPPENED_AT[source]).groupBy(*names, "load_day")
+             .agg(F.sum("_came").alias("repeats"), F.count_if(F.col("_came").isNull()).alias("_known")).where(F.col("_known") == 0).drop("_known"))
     checked = (classify_hourly_facts(fresh) if source == "facts" else fresh.withColumn("reason", F.when(is_invalid(), F.lit("invalid"))))
-    return checked.withColumns({"rejected": F.col("reason").isNotNull(), "load_day": day})
+    return checked.withColumn("rejected", F.col("reason").isNotNull())
 
 
 def facts_changes(before: DataFrame, new: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def incremental_load(spark: SparkSession, facts: DataFrame, log: DataFrame, targ
     rows = []
     for source, data in (("facts", facts), ("arrivals", log)):
         known = received(spark, target, runs, source)
-        (new_rows(data, known, source).hint("rebalance", "rejected", "load_day")
+        (new_rows(data, known, source)
          .write.partitionBy("rejected", "load_day").parquet(f"{target}/{source}/run={run}"))
         new = received(spark, target, [run], source)
         accepted = new.where(~F.col("rejected"))
@@ -176,7 +177,7 @@ def compact(spark: SparkSession, target: str) -> DataFrame:
         wanted = {source: min(len(files), -(-total_bytes(spark, files) // FILE_BYTES)) for source, files in before.items()}
         if any(wanted[source] < len(files) for source, files in before.items()):
             folder = start_run(spark, f"{target}/compacted")
-            for source, time in (("facts", "hour_at"), ("arrivals", "event_at")):
+            for source, time in HAPPENED_AT.items():
                 order = ["load_day", time]  # so that row groups hold few load days
                 (received(spark, target, runs, source).repartitionByRange(max(1, wanted[source]), *order).sortWithinPartitions(*order)
                  .write.parquet(f"{folder}/{source}"))
