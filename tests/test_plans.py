@@ -107,6 +107,13 @@ def test_a_load_moves_log_rows_once(spark, tmp_path):
     assert moves(first) == 1 and first.count() == 2
 
 
+def test_loads_between_known_days_leave_those_alone(spark, tmp_path):
+    IN.incremental_load(spark, facts(spark, []), made_up_log(spark, (2,)), str(tmp_path))
+    known = IN.received(spark, str(tmp_path), IN.finished_runs(spark, str(tmp_path)), "arrivals")
+    new = IN.new_rows(made_up_log(spark, (1, 3)), known, "arrivals")
+    filters = re.search(r"PartitionFilters: \[(.*)\]", plan(new))[1]
+    assert "2026-07-01" in filters and "2026-07-03" in filters and " IN " in filters and new.count() == 2
+
 
 def test_sessions_move_log_rows_once(spark):
     found = plan(AS.train_sessions(made_up_log(spark)))
