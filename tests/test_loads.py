@@ -67,6 +67,18 @@ def test_compaction_keeps_tables_and_reports(spark, data_root, tmp_path):
     same(IN.incremental_load(spark, hourly, log, merged), IN.load_report(spark, plain))  # all known already
 
 
+def test_a_large_file_is_sorted_range_by_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(IN, "SORT_BYTES", 1000)
+    log = arrivals(spark, [{"event_at": f"2026-07-{1 + n * 7 % 20:02d} 12:00:00", "ingested_at": f"2026-07-{1 + n * 7 % 20:02d} 13:00:00", "btrain_no": str(n)}
+                           for n in range(60)]).withColumn("load_day", F.to_date("ingested_at"))
+    file = IN.merged(log, 8000, 1, "event_at")
+    assert "rangepartitioning(load_day" in (plan := file._jdf.queryExecution().executedPlan().toString()) and ", 8), REPARTITION_BY_NUM" in plan
+    file.write.parquet(f"{tmp_path}/t")
+    assert len(list((tmp_path / "t").glob("*.parquet"))) == 1
+    times = [r.event_at for r in spark.read.parquet(f"{tmp_path}/t").collect()]
+    assert times == sorted(times) and len(times) == 60
+
+
 def test_a_second_call_merges_or_replaces(spark, data_root, tmp_path):
     where = f"{data_root}/sf0.001"
     for job in (Q.hourly_facts_upsert, Q.hourly_facts_ingest):

@@ -38,8 +38,8 @@ LOADED_AT = {"facts": "loaded_at", "arrivals": "ingested_at"}
 HAPPENED_AT = {"facts": "hour_at", "arrivals": "event_at"}
 ADDED = [T.StructField("repeats", T.LongType()), T.StructField("reason", T.StringType()),
          T.StructField("rejected", T.BooleanType()), T.StructField("load_day", T.DateType())]
-#: Bytes in a file of a compacted table.
-FILE_BYTES = 256 << 20
+#: Bytes in a file of a compacted table, and of those that are sorted at a time. Rows in memory take over twenty times as much.
+FILE_BYTES, SORT_BYTES = 256 << 20, 16 << 20
 REPORT = "run long, target string, load_day date, rows_in long, rejected long, inserted long, updated long"
 
 
@@ -164,6 +164,17 @@ def incremental_load(spark: SparkSession, facts: DataFrame, log: DataFrame, targ
     return load_report(spark, target)
 
 
+def merged(rows: DataFrame, size: int, files: int, time: str) -> DataFrame:
+    """Rows that take ``size`` bytes, in as many partitions as there shall be files.
+
+    They are sorted by load day and time, so that row groups hold few load days. Each
+    file takes several ranges, sorted one after the other, so that sorting fits in memory however large the files are.
+    """
+    order = ["load_day", time]
+    ranges = max(1, files, -(-size // SORT_BYTES))
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).coalesce(max(1, files))
+
+
 def compact(spark: SparkSession, target: str) -> DataFrame:
     """Merge the files that repeated loads left in both tables, without changing a row.
 
@@ -174,13 +185,12 @@ def compact(spark: SparkSession, target: str) -> DataFrame:
     runs = finished_runs(spark, target)
     before = {source: received(spark, target, runs, source).inputFiles() for source in SCHEMAS}
     if set(runs) - compacted(spark, target)[1]:
-        wanted = {source: min(len(files), -(-total_bytes(spark, files) // FILE_BYTES)) for source, files in before.items()}
+        size = {source: total_bytes(spark, files) for source, files in before.items()}
+        wanted = {source: min(len(files), -(-size[source] // FILE_BYTES)) for source, files in before.items()}
         if any(wanted[source] < len(files) for source, files in before.items()):
             folder = start_run(spark, f"{target}/compacted")
             for source, time in HAPPENED_AT.items():
-                order = ["load_day", time]  # so that row groups hold few load days
-                (received(spark, target, runs, source).repartitionByRange(max(1, wanted[source]), *order).sortWithinPartitions(*order)
-                 .write.parquet(f"{folder}/{source}"))
+                merged(received(spark, target, runs, source), size[source], wanted[source], time).write.parquet(f"{folder}/{source}")
             spark.createDataFrame([(r,) for r in runs], "value string").coalesce(1).write.text(f"{folder}/runs")
     tables = {"facts": read_facts(spark, target), "arrivals": read_arrivals(spark, target)}
     return spark.createDataFrame([(source, table.count(), len(before[source]), len(received(spark, target, runs, source).inputFiles()))
