@@ -267,6 +267,14 @@ def test_texts_without_repeats_stay_whole(spark):
     assert {r.doc_id: (bytes(r.kept).decode(), r.removed) for r in rows} == {i: (t, []) for i, t in texts.items()}
 
 
+def test_texts_are_hashed_only_where_ids_repeat(spark):
+    rows = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, prose(2, 60) + "x")]
+    for some, hashed in ((rows[:2], False), (rows, True)):
+        found = repeated_passages.remove_repeated(table(spark, [(i, t, None, None) for i, t in some]))
+        assert ("xxhash64(" in found._jdf.queryExecution().optimizedPlan().toString()) == hashed
+        assert sorted(bytes(r.kept).decode() for r in found.collect()) == sorted(["" if r == rows[1] else r[1] for r in some])
+
+
 def test_known_repeats_spread_as_ranges_grow():
     texts = [(64 * i, 5, 0, prose(1, 20).encode()) for i in range(2000)]
     few, many = (repeated_passages.suffixes(texts, np.arange(n, dtype="uint64")).to_pandas() for n in (10, 999))

@@ -281,12 +281,16 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``removed`` lists the start and end of each removed run of UTF-8 bytes and
     ``kept`` holds the bytes left. Null texts count as empty. Ids are integers;
     rows with a null id come after all others, and rows with equal ids do not
-    repeat each other.
+    repeat each other. Only where ids repeat does a hash of the text travel with
+    each suffix to tell their rows apart: it does not compress.
     """
     last = (1 << 63) - 1
     text = F.coalesce(quoted(text_col).cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(F.coalesce(quoted(id_col).cast("long"), F.lit(last)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
-    size = rows.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    rows = docs.select(F.coalesce(quoted(id_col).cast("long"), F.lit(last)).alias("id"), text.alias("text"))
+    size = rows.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"), F.count_distinct("id").alias("ids")).first()
+    unique = size["ids"] == size["rows"]
+    rows = rows.select("id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("mark"), "text")
+    key = ["id"] if unique else ["id", "mark"]
     ranges = max(1, -(-(size["bytes"] or 0) // RANGE))
 
     def leading(batches):
@@ -310,7 +314,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.Table.from_batches([compare(packed)]) if packed else table
 
     spans = (rows.mapInArrow(send, COLUMNS).groupBy("range").applyInArrow(meet, COLUMNS)
-             .groupBy("id", "mark").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+             .groupBy(*key).agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
     def cut(batches):
         for b in batches:
@@ -324,5 +328,5 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.int64())), pa.array(kept, pa.binary())],
                                              ["id", "n_bytes", "removed", "kept"])
 
-    return (rows.join(spans, ["id", "mark"], "left").select("id", "text", "spans").mapInArrow(cut, "id long, n_bytes long, removed array<long>, kept binary")
+    return (rows.join(spans, key, "left").select("id", "text", "spans").mapInArrow(cut, "id long, n_bytes long, removed array<long>, kept binary")
             .select(F.when(F.col("id") != last, F.col("id")).alias(id_col), "n_bytes", "removed", "kept"))
