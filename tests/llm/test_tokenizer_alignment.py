@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -80,3 +82,20 @@ def test_documents_without_tokens(spark, files):
     assert tokenizer_alignment.align_tokens(empty, *files).count() == 0
     plain = spark.createDataFrame([(None, None), (None, ""), ("b", "▁")], "doc_id string, text string")
     assert sorted(tuple(r)[1:] for r in tokenizer_alignment.align_tokens(plain, *files).collect()) == [(0, 0, 0, 0, 0, 0, "")] * 3
+
+
+def test_a_task_aligns_in_its_own_thread(files):
+    """Threads of the tokenizer would each keep memory of their own, in every worker."""
+    if not os.path.isdir("/proc/self/task"):
+        pytest.skip("threads are counted under /proc")
+    code = """if True:
+        import os, sys
+        from pathlib import Path
+        from zonecast.llm import tokenizer_alignment as t
+        a, b = t.ByteLevel(Path(sys.argv[1]).read_text(encoding="utf-8")), t.Pieces(Path(sys.argv[2]).read_bytes())
+        before = len(os.listdir("/proc/self/task"))
+        t.align([f" stone{i}" for i in range(5000)], a, b, t.Numbers(60_000))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    done = subprocess.run([sys.executable, "-c", code, *files], env=env, capture_output=True, text=True, check=True)
+    assert int(done.stdout) == 0

@@ -16,10 +16,12 @@ count pairs over all documents, and the counts come back to the block.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,7 @@ class ByteLevel:
     """Tokenizer A: a file of the ``tokenizers`` library with byte-level entries."""
 
     def __init__(self, file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(file)
@@ -76,7 +79,7 @@ class ByteLevel:
         out = []
         for text, place, found in zip(texts, places, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, "int64")
-            coarse = place[np.fromiter((end for _, end in found.offsets), "int64", len(ids))]
+            coarse = place[_flat(found.offsets)[1::2]]
             # of tokens that end in the same character, the last one ends it
             upto = np.cumsum(self.sizes[ids])
             last = np.searchsorted(coarse, coarse, "right") - 1
@@ -101,15 +104,13 @@ class Pieces:
 
     def encode(self, texts: list[str], places: list[np.ndarray]) -> list[Tokens]:
         out = []
-        for text, place, found in zip(texts, places, self.processor.encode(texts, return_type="proto", num_threads=1), strict=True):
-            pieces = found.pieces
-            numbers = [p.id for p in pieces]
-            ids, coarse = np.array(numbers, "int64"), np.fromiter((p.begin for p in pieces), "int64", len(numbers))
+        for text, place, found in zip(texts, places, self.processor.encode(texts, return_type="offset_mapping", num_threads=1), strict=True):
+            ids, coarse = np.array(found["ids"], "int64"), place[_flat(found["offsets"])[::2]]
             # of the bytes of one character, all report its start
             before = np.cumsum(self.sizes[ids]) - self.sizes[ids]
             first = np.searchsorted(coarse, coarse, "left")
             starts = coarse + before - before[first]
-            same = b"".join(map(self.bytes.__getitem__, numbers)) == text.encode()
+            same = b"".join(map(self.bytes.__getitem__, found["ids"])) == text.encode()
             out.append(Tokens(ids, np.append(starts[1:], place[-1])[: len(ids)], same))
         return out
 
@@ -127,7 +128,7 @@ def stretches(text: str) -> Iterator[list[str]]:
 @dataclass
 class Aligned:
     """What is known of each of many stretches: numbers of tokens of A, of B, of groups and of links, its groups
-    written out, whether both tokenizers kept its bytes, and its linked pairs, one stretch after the other."""
+    written out, whether both tokenizers kept its bytes, and its linked pairs (or their numbers), one stretch after the other."""
 
     counts: np.ndarray
     groups: list[str]
@@ -174,7 +175,11 @@ def align(parts: list[str], a: ByteLevel, b: Pieces, numbers: Numbers) -> Aligne
         groups[i] = text
     first = np.zeros(len(parts), "int64")
     first[order] = np.cumsum(counts[3, order]) - counts[3, order]
-    return Aligned(counts, groups, same, pairs[ragged(first, counts[3])])
+    return Aligned(counts.astype("int32"), groups, same, pairs[ragged(first, counts[3])])
+
+
+def _flat(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(spans), "int64", 2 * len(spans))
 
 
 def _places(text: str) -> np.ndarray:
@@ -232,10 +237,11 @@ class Block:
         parts = list(self.index)
         self.index.clear()
         some = [align(parts[i: i + ALIGNED], a, b, numbers) for i in range(0, len(parts), ALIGNED)] or [align([], a, b, numbers)]
+        del parts
+        pair = np.unique(np.concatenate([np.unique(s.pairs) for s in some]))
         known = Aligned(np.concatenate([s.counts for s in some], axis=1), [g for s in some for g in s.groups],
-                        np.concatenate([s.same for s in some]), np.concatenate([s.pairs for s in some]))
-        del parts, some
-        pair, at = np.unique(known.pairs, return_inverse=True)
+                        np.concatenate([s.same for s in some]), np.concatenate([np.searchsorted(pair, s.pairs).astype("int32") for s in some]))
+        del some
         first = np.append(0, np.cumsum(known.counts[3]))
         documents = np.zeros(len(pair), "int64")
         out: list[tuple] = []
@@ -244,14 +250,14 @@ class Block:
                 text = text[:0]
             digest = hashlib.sha256("".join(map(known.groups.__getitem__, text.tolist()))[:-1].encode()).hexdigest() if len(text) else ""
             different = _distinct(text)
-            documents[_distinct(at[ragged(first[different], known.counts[3, different])])] += 1
+            documents[_distinct(known.pairs[ragged(first[different], known.counts[3, different])])] += 1
             out.append((self.number, row_id, *known.counts[:, text].sum(axis=1).tolist(), digest, text.tobytes(), None, None, None, None))
             if len(out) == 1000:
                 yield _batch(out, schema)
                 out = []
         used = documents > 0  # stretches of documents without tokens have pairs too
-        place = np.where(used, np.cumsum(used) - 1, -1)
-        out.append((self.number, *[None] * 7, place[at].astype("<i4").tobytes(), first.astype("<i8").tobytes(), pair[used], documents[used]))
+        place = np.where(used, np.cumsum(used) - 1, -1).astype("<i4")
+        out.append((self.number, *[None] * 7, place[known.pairs].tobytes(), first.astype("<i8").tobytes(), pair[used], documents[used]))
         yield _batch(out, schema)
 
 
