@@ -317,6 +317,21 @@ def test_words_have_the_ids_of_whole_texts(vocabulary):
         assert np.frombuffer(words.ids(text.encode()), "<u4").tolist() == ids
 
 
+def test_accented_words_are_encoded_without_normalising(vocabulary, monkeypatch):
+    """Words of Latin letters go straight to the vocabulary, and words met again are not encoded again."""
+    with open(vocabulary, encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    texts = ["Garçon, déjà été; Straße? über1 ÿ", "<|endoftext|> fooB Été naïveTé."]
+    expected = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(words.ids(t.encode()), "<u4").tolist() for t in texts] == expected
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 2)
+    assert [np.frombuffer(words.ids(t.encode()), "<u4").tolist() for t in texts * 3] == expected * 3
+    whole = []
+    monkeypatch.setattr(words.known, "encode", lambda word, **options: whole.append(word) or words.tokenizer.encode(word, **options))
+    words.ids("çà et là, où l'été señor größer!".encode())
+    assert {w for w in whole if w[0].isalpha()} == {"l'été"}
+
+
 def test_best_fit_takes_the_tightest_sequence():
     pick = np.random.default_rng(2).integers(1, 33, 400)
     sequence, offset = packing.best_fit_decreasing(pick, 32)

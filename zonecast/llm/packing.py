@@ -15,7 +15,9 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -24,64 +26,90 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.frames import quoted
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Documents behind each packing group, or bytes of text where documents are long.
 GROUP_DOCS, GROUP_BYTES = 8192, 64 << 20
-#: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
-#: A word of plain letters with what follows them.
-LETTERS_FIRST = re.compile(rb"([a-z]+)([^a-z'\x80-\xff]*)")
+#: Distinct words whose ids a task remembers; those not met for long are forgotten.
+REMEMBERED_WORDS = 500_000
+#: Small letters that are common in Latin script, and a word of them with what follows them.
+LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+LETTERS_FIRST = re.compile(rb"((?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++)([^A-Za-z'\x80-\xff]*)")
 #: Bytes of a text that are tokenised at a time.
 CHUNK = 4 << 20
 
 
+@lru_cache(maxsize=1)
+def read_tokenizer(vocabulary: str) -> Tokenizer:
+    """The tokenizer of a file's text, kept for a worker's next task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
+class KnownWords(dict[bytes, bytes]):
+    """Token ids of words, found when a word is first asked for.
+
+    If the tokenizer ignores case and splits letters from punctuation, spellings
+    such as ``word`` and ``word,`` share the ids of ``word``, which need no
+    normalising.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.older: dict[bytes, bytes] = {}
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
+        normal, split = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.simple = bool(normal and split and normal.normalize_str(string.ascii_uppercase + LETTERS) == string.ascii_lowercase + LETTERS)
+        if self.simple:
+            #: How the vocabulary writes each letter.
+            self.written = {ord(x): "".join(part for part, _ in split.pre_tokenize_str(x)) for x in LETTERS}
+            word = LETTERS.translate(self.written)
+            self.simple = [x for x, _ in split.pre_tokenize_str(f"{LETTERS},{LETTERS}1")] == [word, ",", word, "1"]
+
+    def forget(self) -> None:
+        """Let go of words not met since this was last called."""
+        self.older = dict(self)
+        self.clear()
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.pop(word, None)
+        if ids is None:
+            ids = self.find(word)
+        self[word] = ids
+        return ids
+
+    def find(self, word: bytes) -> bytes:
+        found = LETTERS_FIRST.fullmatch(word) if self.simple else None
+        if not found:
+            return b"".join([i.to_bytes(4, "little") for i in self.encode(word.decode(), add_special_tokens=False).ids])
+        if found[2]:
+            return self[found[1]] + self[found[2]]
+        return b"".join([x.id.to_bytes(4, "little") for x in self.tokenize(word.decode().translate(self.written))])
+
+
 class WordTokenizer:
     """Token ids of whole texts for tokenizers that never join words across white space.
 
     The ids of a text are then those of its words in a row, so a word is
-    encoded once and remembered. If the tokenizer ignores case and splits
-    letters from punctuation, spellings such as ``Word`` and ``word,`` share
-    the ids of ``word``, which need no normalising.
+    encoded once and remembered.
     """
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
-        from tokenizers import Tokenizer
-
-        self.tokenizer = t = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
-        self.special = [x.content.lower().encode() for x in t.get_added_tokens_decoder().values()]
-        letters = string.ascii_lowercase
-        self.simple = bool(t.normalizer and t.pre_tokenizer and t.normalizer.normalize_str(letters.upper()) == letters
-                           and [x for x, _ in t.pre_tokenizer.pre_tokenize_str(f"{letters},{letters}1")] == [letters, ",", letters, "1"])
-
-    def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of new words."""
-        rest, parts = [], {}
-        for w in words:
-            found = LETTERS_FIRST.fullmatch(w) if self.simple else None
-            if found:
-                parts[w] = found.groups()
-            else:
-                rest.append(w)
-        tokenize = self.tokenizer.model.tokenize
-        for head in {h for h, _ in parts.values()}.difference(self.known):
-            self.known[head] = b"".join([x.id.to_bytes(4, "little") for x in tokenize(head.decode())])
-        rest += {t for _, t in parts.values() if t}.difference(self.known, rest)
-        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        self.known.update((w, np.asarray(c.ids, "<u4").tobytes()) for w, c in zip(rest, coded, strict=True))
-        self.known.update((w, self.known[h] + self.known[t]) for w, (h, t) in parts.items() if t)
+        self.tokenizer = read_tokenizer(vocabulary)
+        self.known = KnownWords(self.tokenizer)
+        self.special = [x.content.lower().encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(self, text: bytes) -> bytes:
         """Little-endian unsigned 32-bit ids of a UTF-8 text."""
-        folded = text.lower() if self.simple else text
+        folded = text.lower() if self.known.simple else text
         if any(s in folded for s in self.special):  # these are case-sensitive
             folded = text
         words = folded.split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set(words).difference(self.known)
-        if new:
-            self.learn(new)
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.known.forget()
         return b"".join(map(self.known.__getitem__, words))
 
     def chunks(self, text: bytes) -> Iterator[bytes]:
